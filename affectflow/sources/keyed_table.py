@@ -1,0 +1,71 @@
+"""A parquet table holding the latest version of each key, merged batch by batch.
+
+Rows are hash-bucketed by key (``bucket = pmod(xxhash64(key), buckets)``) and the
+table is partitioned by bucket, so a merge reads and rewrites only the buckets a
+batch touches.  A merge is idempotent: the higher version wins, and re-applying
+a batch changes nothing.
+
+Crash safety: the merged content of the touched buckets is first written to a
+staging folder named after the batch id; only then are those bucket partitions
+replaced (dynamic partition overwrite).  If the replacement is interrupted, a
+replay of the same batch id finds the complete staging copy and repeats the
+replacement from it instead of recomputing from a half-written table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+class LatestByKeyTable:
+    def __init__(self, spark: SparkSession, path: str, key: str, version: str,
+                 buckets: int = 64):
+        self.spark, self.path, self.key, self.version, self.buckets = (
+            spark, path.rstrip("/"), key, version, buckets)
+
+    @property
+    def data_path(self) -> str:
+        return os.path.join(self.path, "data")
+
+    def _staging(self, batch_id: str) -> str:
+        return os.path.join(self.path, "_staging", f"batch={batch_id}")
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf).exists(p)
+
+    def bucket_of(self, col: str | None = None) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame | None:
+        if not self._exists(self.data_path):
+            return None
+        return self.spark.read.parquet(self.data_path)
+
+    def latest(self, df: DataFrame) -> DataFrame:
+        w = Window.partitionBy(self.key).orderBy(F.col(self.version).desc())
+        return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+
+    def merge(self, updates: DataFrame, batch_id: str) -> DataFrame:
+        """Merge ``updates`` (any number of rows per key) and return, per touched key,
+        the row it holds now.  ``batch_id`` must identify the batch across replays."""
+        staging = self._staging(batch_id)
+        if not self._exists(os.path.join(staging, "_SUCCESS")):
+            upd = self.latest(updates).withColumn("bucket", self.bucket_of())
+            current = self.read()
+            if current is not None:
+                touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
+                old = current.where(F.col("bucket").isin(touched))
+                merged = self.latest(old.unionByName(upd, allowMissingColumns=False))
+            else:
+                merged = upd
+            merged.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket").parquet(self.data_path))
+        return staged
