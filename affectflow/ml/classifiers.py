@@ -199,9 +199,12 @@ def fit_kernel_svm(train: DataFrame, features_col: str, label_col: str, key: str
     try:
         n = fit_lifted.count()
         svm = LinearSVC(featuresCol="__rff", labelCol=LABEL_INDEX, regParam=1.0 / (C * n),
-                        standardization=False, maxIter=200)
+                        standardization=False, maxIter=100, tol=1e-4)
+        # One binary fit per class, submitted concurrently: each fit is a sequence
+        # of small distributed iterations, so running them side by side keeps the
+        # cluster busy instead of paying per-iteration latency nine times over.
         ovr = OneVsRest(classifier=svm, featuresCol="__rff", labelCol=LABEL_INDEX,
-                        predictionCol="__svm_prediction")
+                        predictionCol="__svm_prediction", parallelism=len(labels))
         ovr_model = ovr.fit(fit_lifted)
     finally:
         fit_lifted.unpersist()

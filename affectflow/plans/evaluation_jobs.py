@@ -16,6 +16,7 @@ from affectflow.constants import PLUTCHIK9
 from affectflow.operators import metrics as mx
 from affectflow.session import job_dir
 from affectflow.sources import tables
+from affectflow.plans import sql_parts as sq
 
 G = mx.GROUPS
 
@@ -114,3 +115,69 @@ def write_evaluation_json(spark: SparkSession, folder: str, out_dir: str | None
     bundle.write.mode("overwrite").json(os.path.join(out_dir, "metrics"))
     rows.drop("logits").write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
     return bundle
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_G = "run_id, model, epoch, fold"
+ACCURACY_SQL = (
+    "WITH " + sq.EVAL_ROWS_CTE + " SELECT " + _G + ", sum(n)::BIGINT AS rows, "
+    "sum(CASE WHEN label = prediction THEN n ELSE 0 END)::BIGINT AS correct, "
+    "sum(CASE WHEN label = prediction THEN n ELSE 0 END) / sum(n) AS accuracy FROM cells GROUP BY ALL"
+)
+PER_CLASS_METRICS_SQL = (
+    "WITH " + sq.EVAL_ROWS_CTE + ", " + sq.PER_CLASS_CTE + " SELECT " + _G
+    + ", class, support, predicted, true_positives, precision, recall, f1 FROM pc"
+)
+AVERAGED_METRICS_SQL = (
+    "WITH " + sq.EVAL_ROWS_CTE + ", " + sq.PER_CLASS_CTE + ", " + sq.AVERAGED_CTE
+    + " SELECT * FROM avgm"
+)
+PER_CLASS_ACCURACY_SQL = (
+    "WITH " + sq.EVAL_ROWS_CTE + " SELECT " + _G + ", label AS class, sum(n)::BIGINT AS rows, "
+    "sum(CASE WHEN label = prediction THEN n ELSE 0 END)::BIGINT AS correct, "
+    "sum(CASE WHEN label = prediction THEN n ELSE 0 END) / sum(n) AS accuracy FROM cells GROUP BY ALL"
+)
+CONFUSION_MATRIX_SQL = (
+    "WITH " + sq.EVAL_ROWS_CTE + ", cls AS (SELECT DISTINCT " + _G + ", label AS c FROM cells "
+    "UNION SELECT DISTINCT " + _G + ", prediction FROM cells) "
+    "SELECT a.run_id, a.model, a.epoch, a.fold, a.c AS actual, b.c AS predicted, "
+    "coalesce(x.n, 0)::BIGINT AS n FROM cls a JOIN cls b ON a.run_id = b.run_id AND a.model = b.model "
+    "AND a.epoch IS NOT DISTINCT FROM b.epoch AND a.fold IS NOT DISTINCT FROM b.fold "
+    "LEFT JOIN cells x ON x.run_id = a.run_id AND x.model = a.model "
+    "AND x.epoch IS NOT DISTINCT FROM a.epoch AND x.fold IS NOT DISTINCT FROM a.fold "
+    "AND x.label = a.c AND x.prediction = b.c"
+)
+CONFUSION_NORMALIZED_SQL = (
+    "WITH m AS (" + CONFUSION_MATRIX_SQL + ") SELECT *, n / nullif(sum(n) OVER "
+    "(PARTITION BY run_id, model, epoch, fold, actual), 0) AS share FROM m"
+)
+FOLD_SCORE_SUMMARY_SQL = (
+    "WITH " + sq.EVAL_ROWS_CTE + ", " + sq.PER_CLASS_CTE + ", " + sq.AVERAGED_CTE
+    + " SELECT run_id, model, fold, f1_macro, count(*) OVER w AS folds, avg(f1_macro) OVER w "
+    "AS mean_f1, stddev_pop(f1_macro) OVER w AS std_f1 FROM avgm WHERE fold IS NOT NULL "
+    "WINDOW w AS (PARTITION BY run_id, model)"
+)
+COMPARE_MODELS_SQL = (
+    "WITH " + sq.EVAL_ROWS_CTE + ", " + sq.PER_CLASS_CTE + ", " + sq.AVERAGED_CTE
+    + ", acc AS (SELECT " + _G + ", sum(CASE WHEN label = prediction THEN n ELSE 0 END) / sum(n) "
+    "AS accuracy FROM cells GROUP BY ALL) SELECT a.run_id, a.model, c.accuracy, a.precision_macro, "
+    "a.recall_macro, a.f1_macro, a.f1_weighted, (row_number() OVER (PARTITION BY a.run_id "
+    "ORDER BY a.f1_macro DESC, a.model))::INT AS rank FROM avgm a JOIN acc c ON a.run_id = c.run_id "
+    "AND a.model = c.model AND c.epoch IS NULL AND c.fold IS NULL "
+    "WHERE a.epoch IS NULL AND a.fold IS NULL"
+)
+BEST_CHECKPOINT_SQL = (
+    "WITH ev AS (SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY pred_id) = 1), "
+    "rows_ AS (SELECT * FROM ev WHERE label IS NOT NULL AND prediction IS NOT NULL "
+    "AND split = 'test' AND epoch IS NOT NULL), cells AS (SELECT " + _G + ", label, prediction, "
+    "count(*) AS n FROM rows_ GROUP BY ALL), " + sq.PER_CLASS_CTE + ", " + sq.AVERAGED_CTE
+    + " SELECT run_id, model, arg_min(epoch, (-f1_macro, epoch)) AS best_epoch, "
+    "max(f1_macro) AS best_f1_macro, count(*) AS epochs FROM avgm GROUP BY run_id, model"
+)
+LOGITS_TO_LABEL_SQL = (
+    "WITH ev AS (SELECT * FROM predictions WHERE logits IS NOT NULL AND len(logits) > 0 "
+    "QUALIFY row_number() OVER (PARTITION BY pred_id) = 1) SELECT pred_id, "
+    "(list_position(logits, list_max(logits)) - 1)::INT AS predicted_index, "
+    "['anger', 'anticipation', 'disgust', 'fear', 'joy', 'neutral', 'sadness', 'surprise', "
+    "'trust'][list_position(logits, list_max(logits))] AS predicted_class FROM ev"
+)

@@ -14,6 +14,7 @@ from affectflow.operators.posts import clean_platform, quarantine_invalid_posts
 from affectflow.session import job_dir
 from affectflow.sources import lexical, tables
 from affectflow.sources.keyed_table import LatestByKeyTable
+from affectflow.plans import sql_parts as sq
 
 
 def load_lexical_resources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -76,3 +77,21 @@ def late_post_report(spark: SparkSession, folder: str, lateness_hours: int = 2)
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("__d") > lateness_hours * 3600).alias("late_rows"),
         F.floor(F.max("__d")).cast("bigint").alias("max_delay_seconds"))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+QUARANTINE_INVALID_POSTS_SQL = (
+    "SELECT post_id, revision, any_value(ingested_at) AS ingested_at, any_value(CASE WHEN text IS NULL "
+    "THEN 'missing_text' ELSE 'blank_text' END) AS reason FROM posts WHERE text IS NULL OR "
+    "length(trim(text, " + sq.PY_WHITESPACE_SQL + ")) = 0 GROUP BY post_id, revision"
+)
+LATE_POST_REPORT_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (post_id, revision) * FROM posts) SELECT "
+    "CAST(ingested_at AS DATE) AS ingest_date, lower(trim(platform, " + sq.PY_WHITESPACE_SQL
+    + ")) AS platform, count(*) AS rows, count(*) FILTER (WHERE epoch(ingested_at) - "
+    "epoch(posted_at) > 7200) AS late_rows, floor(max(epoch(ingested_at) - epoch(posted_at)))"
+    "::BIGINT AS max_delay_seconds FROM d GROUP BY 1, 2"
+)
+LOAD_LEXICAL_RESOURCES_SQL = (
+    "SELECT DISTINCT word, category FROM emotion_lexicon WHERE association = 1"
+)

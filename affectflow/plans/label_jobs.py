@@ -12,6 +12,7 @@ from affectflow.operators.splits import stratified_split
 from affectflow.plans.common import latest_posts, weak_labelled_posts
 from affectflow.session import job_dir
 from affectflow.sources import tables
+from affectflow.plans import sql_parts as sq
 
 
 def comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,3 +118,57 @@ def ingest_coded_text_splits(spark: SparkSession, folder: str, out_dir: str | No
 
 
 PLUTCHIK_ORDER = PLUTCHIK9
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_COMMENTS = "c AS (SELECT * FROM rated_comments QUALIFY row_number() OVER (PARTITION BY comment_id) = 1)"
+_CODED = "ct AS (SELECT * FROM coded_texts QUALIFY row_number() OVER (PARTITION BY item_id) = 1)"
+MAP_LABELS_PLUTCHIK9_SQL = (
+    "WITH " + sq.LATEST_POSTS_CTE + " SELECT p.post_id, p.sentiment, m.class_id, m.class_name "
+    "FROM latest p LEFT JOIN (SELECT * FROM label_maps WHERE scheme = 'plutchik9_words') m "
+    "ON lower(trim(p.sentiment, " + sq.PY_WHITESPACE_SQL + ")) = m.source_label"
+)
+FILTER_SINGLE_LABEL_SQL = (
+    "WITH " + _COMMENTS + " SELECT comment_id, split, text, label_ids[1] AS label_id "
+    "FROM c WHERE len(label_ids) = 1"
+)
+MAP_NAMES_EKMAN7_SQL = (
+    "WITH " + _COMMENTS + " SELECT c.comment_id, c.split, c.text, e.class_id, e.class_name "
+    "FROM c JOIN label_maps n ON n.scheme = 'source28_names' AND n.source_id = c.label_ids[1] "
+    "JOIN label_maps e ON e.scheme = 'ekman7_names' AND e.source_label = n.class_name "
+    "WHERE len(c.label_ids) = 1"
+)
+MAP_IDS_EKMAN7_SQL = (
+    "WITH " + _CODED + " SELECT ct.item_id, ct.split, ct.label, coalesce(m.class_id, 6) AS class_id, "
+    "coalesce(m.class_name, 'Neutral') AS class_name FROM ct LEFT JOIN label_maps m "
+    "ON m.scheme = 'ekman7_ids' AND m.source_id = ct.label"
+)
+SENTIMENT_LABEL_DISTRIBUTION_SQL = (
+    "WITH m AS (" + MAP_LABELS_PLUTCHIK9_SQL + ") SELECT class_name, count(*) AS posts, "
+    "100.0 * count(*) / sum(count(*)) OVER () AS percentage FROM m GROUP BY 1"
+)
+SPLIT_SUMMARY_SQL = (
+    "WITH " + _CODED + " SELECT split, count(*) AS rows, min(label) AS min_label, "
+    "max(label) AS max_label, count(*) FILTER (WHERE label IS NULL) AS null_labels, "
+    "count(*) FILTER (WHERE label < 0 OR label > 27) AS out_of_range FROM ct GROUP BY 1"
+)
+COMMENT_LABEL_DISTRIBUTION_SQL = (
+    "WITH " + _COMMENTS + ", tot AS (SELECT split, count(*) AS n FROM c GROUP BY 1), "
+    "ids AS (SELECT split, comment_id, unnest(list_distinct(label_ids)) AS label_id FROM c) "
+    "SELECT i.split, i.label_id, m.class_name AS label_name, count(*) AS comments, "
+    "count(*) / any_value(t.n) AS share FROM ids i JOIN tot t USING (split) "
+    "LEFT JOIN label_maps m ON m.scheme = 'source28_names' AND m.source_id = i.label_id "
+    "GROUP BY i.split, i.label_id, m.class_name"
+)
+INGEST_RATED_COMMENTS_SQL = (
+    "WITH " + _COMMENTS + ", e AS (SELECT comment_id, generate_subscripts(label_ids, 1) AS pos, "
+    "unnest(label_ids) AS id FROM c), n AS (SELECT e.comment_id, list(m.class_name ORDER BY e.pos) "
+    "AS names FROM e LEFT JOIN label_maps m ON m.scheme = 'source28_names' AND m.source_id = e.id "
+    "GROUP BY e.comment_id) SELECT c.comment_id, c.split, c.text, c.label_ids, "
+    "coalesce(n.names, []::VARCHAR[]) AS label_names FROM c LEFT JOIN n USING (comment_id)"
+)
+INGEST_CODED_TEXT_SPLITS_SQL = "WITH " + _CODED + " SELECT item_id, split, text, label FROM ct"
+ENCODE_LABELS_SQL = (
+    "WITH " + sq.WEAK_LABEL_CTES + ", l AS (SELECT DISTINCT dominant_emotion AS label FROM dom) "
+    "SELECT label, (row_number() OVER (ORDER BY label) - 1)::INT AS label_index FROM l"
+)

@@ -14,6 +14,7 @@ from affectflow.operators.posts import latest_revision, preview_posts as _previe
 from affectflow.plans.common import latest_posts, latest_posts_normalized
 from affectflow.session import job_dir
 from affectflow.sources import tables
+from affectflow.plans import sql_parts as sq
 
 
 def lemma_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +123,14 @@ def preprocess_posts_to_folder(spark: SparkSession, folder: str,
     back = spark.read.parquet(out_dir)
     return back.select("post_id", "text", "sentiment",
                        F.from_json("processed", "array<string>").alias("processed"))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+PREPARE_POST_TEXT_SQL = (
+    "WITH " + sq.LATEST_POSTS_CTE + " SELECT post_id, trim(coalesce(text, ''), "
+    + sq.PY_WHITESPACE_SQL + ") AS text_prepared FROM latest"
+)
+PREVIEW_POSTS_SQL = (
+    "WITH " + sq.LATEST_POSTS_CTE + " SELECT post_id, sentiment, substring(trim(coalesce(text, ''), "
+    + sq.PY_WHITESPACE_SQL + "), 1, 60) AS preview FROM latest ORDER BY post_id LIMIT 5"
+)
