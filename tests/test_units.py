@@ -212,3 +212,16 @@ def test_preprocess_tokens_lemmas_and_stop_words(spark):
         docs, lemmas, stops, keep_stop_col="keep").collect()}
     assert out[1] == (["cat", "run", "run"], ["the", "cat", "run", "run", "the", "end"])
     assert out[2] == ([], [])
+
+
+def test_csv_round_trip(spark, tmp_path):
+    from affectflow.sources.csv_io import read_corpus_csv, write_processed_csv
+    # Made-up rows: quotes, a newline inside a field and padding.
+    rows = [(1, '  say "hi"\nthen go  ', ["say", "hi"]), (2, "", []), (3, "plain", ["plain"])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, processed array<string>")
+    path = str(tmp_path / "csv")
+    write_processed_csv(df, path)
+    back = read_corpus_csv(spark, path, "doc_id long, text string, processed string")
+    got = {r["doc_id"]: (r["text"], r["processed"]) for r in back.collect()}
+    assert got[1] == ('  say "hi"\nthen go  ', '["say","hi"]')
+    assert got[3] == ("plain", '["plain"]')
