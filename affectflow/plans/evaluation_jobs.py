@@ -17,6 +17,7 @@ from affectflow.operators import metrics as mx
 from affectflow.session import job_dir
 from affectflow.sources import tables
 from affectflow.plans import sql_parts as sq
+from affectflow.session import write_mode
 
 G = mx.GROUPS
 
@@ -112,8 +113,8 @@ def write_evaluation_json(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or job_dir(spark, "evaluation")
     rows = evaluation_rows(spark, folder)
     bundle = mx.evaluation_bundle(mx.confusion_cells(rows, G), G)
-    bundle.write.mode("overwrite").json(os.path.join(out_dir, "metrics"))
-    rows.drop("logits").write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+    bundle.write.mode(write_mode(spark, out_dir)).json(os.path.join(out_dir, "metrics"))
+    rows.drop("logits").write.mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "predictions"))
     return bundle
 
 

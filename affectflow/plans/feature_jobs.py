@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from affectflow.functions import text as tx
 from affectflow.operators import features as fx
 from affectflow.operators.lexicon import emotion_counts, emotion_vector_col, scores_from_counts
-from affectflow.plans.common import lexicon
+from affectflow.plans.common import lexicon, stage_table
 from affectflow.plans.label_jobs import map_names_ekman7
 from affectflow.plans.text_jobs import post_tokens
 from affectflow.sources import tables
@@ -28,8 +28,11 @@ def ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _post_vocabulary(spark: SparkSession, folder: str, max_features: int = 5000):
-    docs = processed_posts(spark, folder)
-    return fx.fit_vocabulary(docs, "processed_text", max_features, 5, 0.85)
+    docs = processed_posts(spark, folder).persist()
+    try:
+        return fx.fit_vocabulary(docs, "processed_text", max_features, 5, 0.85)
+    finally:
+        docs.unpersist()
 
 
 def tfidf_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +46,9 @@ def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tfidf_sublinear(spark: SparkSession, folder: str) -> DataFrame:
-    docs = processed_posts(spark, folder)
+    # The cleaned corpus feeds the vocabulary statistics, the document count and
+    # the weights; it is computed once and kept for the three passes.
+    docs = stage_table(spark, processed_posts(spark, folder), "processed_posts")
     vocab, _ = fx.fit_vocabulary(docs, "processed_text", 5000, 5, 0.85)
     counts = fx.ngram_counts(docs, "post_id", "processed_text")
     return fx.tfidf_long(counts, fx.vocabulary_frame(spark, vocab), "post_id", sublinear=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectflow.operators.posts import clean_platform, quarantine_invalid_posts as _quarantine
-from affectflow.session import job_dir
+from affectflow.session import job_dir, write_mode
 from affectflow.sources import lexical, tables
 from affectflow.sources.keyed_table import LatestByKeyTable
 from affectflow.plans import sql_parts as sq
@@ -21,11 +21,11 @@ def load_lexical_resources(spark: SparkSession, folder: str, out_dir: str | None
     """Write the lexicon pairs, distinct stop words and checked lemma pairs; return the pairs."""
     out_dir = out_dir or job_dir(spark, "lexical")
     pairs = lexical.lexicon_pairs(tables.read_lexicon(spark, folder))
-    pairs.write.mode("overwrite").parquet(os.path.join(out_dir, "lexicon"))
-    lexical.distinct_stop_words(tables.read_stop_words(spark, folder)).write.mode("overwrite") \
+    pairs.write.mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "lexicon"))
+    lexical.distinct_stop_words(tables.read_stop_words(spark, folder)).write.mode(write_mode(spark, out_dir)) \
         .parquet(os.path.join(out_dir, "stop_words"))
     lexical.lemma_pairs(tables.read_lemma_forms(spark, folder), check=True).write \
-        .mode("overwrite").parquet(os.path.join(out_dir, "lemmas"))
+        .mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "lemmas"))
     return spark.read.parquet(os.path.join(out_dir, "lexicon")).select("word", "category")
 
 
@@ -33,14 +33,14 @@ def load_word_vectors(spark: SparkSession, folder: str, out_dir: str | None = No
     """Write clean vectors (shared width, no NULL/NaN, word once) and quarantine the rest."""
     out_dir = out_dir or job_dir(spark, "word_vectors")
     clean, bad, _ = lexical.split_word_vectors(tables.read_word_vectors(spark, folder))
-    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    clean.write.mode("overwrite").parquet(os.path.join(out_dir, "clean"))
+    bad.write.mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "quarantine"))
+    clean.write.mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "clean"))
     return spark.read.parquet(os.path.join(out_dir, "clean")).select("word", "vector", "dim")
 
 
 def quarantine_invalid_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, "quarantine")
-    _quarantine(tables.read_posts(spark, folder)).write.mode("overwrite").parquet(out_dir)
+    _quarantine(tables.read_posts(spark, folder)).write.mode(write_mode(spark, out_dir)).parquet(out_dir)
     return spark.read.parquet(out_dir).select("post_id", "revision", "ingested_at", "reason")
 
 
@@ -53,12 +53,10 @@ def upsert_post_revisions(spark: SparkSession, folder: str,
     posts = tables.read_posts(spark, folder)
     cut = F.to_timestamp(F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")))
     table = LatestByKeyTable(spark, base, "post_id", "revision")
-    table.merge(posts.where(F.col("ingested_at") < cut), "initial")
-    before = table.read().select("post_id", F.col("revision").alias("old_revision"))
-    before.write.mode("overwrite").parquet(os.path.join(base, "_before"))
-    before = spark.read.parquet(os.path.join(base, "_before"))
+    initial = table.merge(posts.where(F.col("ingested_at") < cut), 0)
+    before = initial.select("post_id", F.col("revision").alias("old_revision"))
     batch = posts.where(F.col("ingested_at") >= cut)
-    merged = table.merge(batch, "cutoff-batch")
+    merged = table.merge(batch, 1)
     touched = batch.select("post_id").distinct()
     now = merged.select("post_id", F.col("revision").alias("new_revision"))
     out = touched.join(now, "post_id").join(before, "post_id", "left")

@@ -13,6 +13,7 @@ from affectflow.plans.common import latest_posts, weak_labelled_posts
 from affectflow.session import job_dir
 from affectflow.sources import tables
 from affectflow.plans import sql_parts as sq
+from affectflow.session import write_mode
 
 
 def comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,7 @@ def ingest_rated_comments(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or job_dir(spark, "rated_comments")
     result = lb.resolve_label_names(comments(spark, folder), label_maps(spark, folder)).select(
         "comment_id", "split", "text", "label_ids", "label_names")
-    result.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    result.write.mode(write_mode(spark, out_dir)).partitionBy("split").parquet(out_dir)
     return spark.read.parquet(out_dir).select(
         "comment_id", "split", "text", "label_ids", "label_names")
 
@@ -113,7 +114,7 @@ def ingest_coded_text_splits(spark: SparkSession, folder: str, out_dir: str | No
     rest = raw.where(~F.col("split").isin("train", "test") | F.col("split").isNull())
     union = parts[0].unionByName(parts[1]).unionByName(rest)
     result = union.dropDuplicates(["item_id"]).select("item_id", "split", "text", "label")
-    result.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    result.write.mode(write_mode(spark, out_dir)).partitionBy("split").parquet(out_dir)
     return spark.read.parquet(out_dir).select("item_id", "split", "text", "label")
 
 

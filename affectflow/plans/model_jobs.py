@@ -26,15 +26,19 @@ from affectflow.plans.feature_jobs import combined_features_frame
 from affectflow.plans.label_jobs import label_maps
 from affectflow.plans.text_jobs import lemma_table, stop_table
 from affectflow.operators.lexicon import emotion_counts, emotion_vector_col, scores_from_counts
-from affectflow.session import job_dir
+from affectflow.session import job_dir, save_model, write_mode
 
 
 def weak_label_corpus(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """post_id, text, dominant_emotion, split: written by split and read back."""
     out_dir = out_dir or job_dir(spark, "weak_label_corpus")
-    corpus = sp.stratified_split(weak_labelled_posts(spark, folder), "dominant_emotion", "post_id")
-    corpus.select("post_id", "text", "dominant_emotion", "split").write.mode("overwrite") \
-        .partitionBy("split").parquet(out_dir)
+    labelled = weak_labelled_posts(spark, folder).persist()
+    try:
+        corpus = sp.stratified_split(labelled, "dominant_emotion", "post_id")
+        corpus.select("post_id", "text", "dominant_emotion", "split").write.mode(write_mode(spark, out_dir)) \
+            .partitionBy("split").parquet(out_dir)
+    finally:
+        labelled.unpersist()
     return spark.read.parquet(out_dir).select("post_id", "text", "dominant_emotion", "split")
 
 
@@ -72,7 +76,7 @@ def train_tfidf_logistic(spark: SparkSession, folder: str, model_dir: str | None
     corpus = weak_label_corpus(spark, folder)
     train, test = _split_parts(corpus)
     model = fit_tfidf_logistic(spark, folder, train)
-    model.write().overwrite().save(model_dir or job_dir(spark, "models", "tfidf_logreg"))
+    save_model(spark, model, model_dir or job_dir(spark, "models", "tfidf_logreg"))
     return _score(model, test)
 
 
@@ -95,15 +99,14 @@ def _train_on_features(spark: SparkSession, folder: str, kind: str, fit) -> Data
     try:
         train, test = _split_parts(data)
         stages, _ = fit(train)
-        return _score(PipelineModel(stages), test).localCheckpoint(eager=False) if False else \
-            _materialize(spark, _score(PipelineModel(stages), test), f"scored_{kind}_{fit.__name__}")
+        return _materialize(spark, _score(PipelineModel(stages), test), f"scored_{kind}_{fit.__name__}")
     finally:
         data.unpersist()
 
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = job_dir(spark, "scored", name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(write_mode(spark, path)).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -180,14 +183,20 @@ def plutchik_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _class_weighted(spark: SparkSession, folder: str, weights_dir: str | None = None):
-    corpus = plutchik_corpus(spark, folder)
     path = job_dir(spark, "plutchik_corpus")
-    corpus.select("post_id", "text", "class_id", "class_name", "split").write.mode("overwrite") \
-        .parquet(path)
+    posts = latest_posts(spark, folder).select("post_id", "text", "sentiment")
+    mapped = map_labels_plutchik9(posts, label_maps(spark, folder)).where(
+        F.col("class_id").isNotNull()).persist()
+    try:
+        sp.stratified_split(mapped, "class_name", "post_id").select(
+            "post_id", "text", "class_id", "class_name", "split").write.mode(write_mode(spark, path)).parquet(path)
+    finally:
+        mapped.unpersist()
     corpus = spark.read.parquet(path)
     train, test = _split_parts(corpus)
     weights = balanced_class_weights(train, ["class_id", "class_name"])
-    weights.write.mode("overwrite").parquet(weights_dir or job_dir(spark, "class_weights"))
+    weights_dir = weights_dir or job_dir(spark, "class_weights")
+    weights.write.mode(write_mode(spark, weights_dir)).parquet(weights_dir)
     weighted = train.join(F.broadcast(weights.select("class_name", "weight")), "class_name")
     model = fit_tfidf_logistic(spark, folder, weighted, label_col="class_name", C=1.0,
                                labels=PLUTCHIK9, weight_col="weight")
@@ -196,7 +205,7 @@ def _class_weighted(spark: SparkSession, folder: str, weights_dir: str | None =
 
 def train_class_weighted(spark: SparkSession, folder: str) -> DataFrame:
     model, test = _class_weighted(spark, folder)
-    model.write().overwrite().save(job_dir(spark, "models", "class_weighted"))
+    save_model(spark, model, job_dir(spark, "models", "class_weighted"))
     return _score(model, test, label_col="class_name")
 
 
@@ -232,7 +241,7 @@ def cross_validate(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     train = _split_parts(weak_label_corpus(spark, folder))[0]
     folded = sp.stratified_kfold(train, "dominant_emotion", "post_id", k)
     path = job_dir(spark, "cv_folds")
-    folded.write.mode("overwrite").parquet(path)
+    folded.write.mode(write_mode(spark, path)).parquet(path)
     folded = spark.read.parquet(path)
     scores = []
     for f in range(k):
@@ -253,7 +262,7 @@ def model_save_load(spark: SparkSession, folder: str, model_dir: str | None = No
     corpus = weak_label_corpus(spark, folder)
     train, test = _split_parts(corpus)
     model = fit_tfidf_logistic(spark, folder, train)
-    model.write().overwrite().save(model_dir)
+    save_model(spark, model, model_dir)
     before = model.transform(test.select("post_id", "text")).select(
         "post_id", F.col("predicted_label").alias("prediction"))
     fresh = spark.newSession()

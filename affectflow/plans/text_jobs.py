@@ -12,7 +12,7 @@ from affectflow.functions import text as tx
 from affectflow.operators import cleaning as cl
 from affectflow.operators.posts import latest_revision, preview_posts as _preview
 from affectflow.plans.common import latest_posts, latest_posts_normalized
-from affectflow.session import job_dir
+from affectflow.session import job_dir, write_mode
 from affectflow.sources import tables
 from affectflow.plans import sql_parts as sq
 
@@ -119,7 +119,7 @@ def preprocess_posts_to_folder(spark: SparkSession, folder: str,
     result = post_tokens(spark, folder, "text", "sentiment", out_col="processed").select(
         "post_id", "text", "sentiment", "processed")
     (result.withColumn("processed", F.to_json("processed"))
-        .write.mode("overwrite").parquet(out_dir))
+        .write.mode(write_mode(spark, out_dir)).parquet(out_dir))
     back = spark.read.parquet(out_dir)
     return back.select("post_id", "text", "sentiment",
                        F.from_json("processed", "array<string>").alias("processed"))

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Every process writes its job outputs below its own run folder, so one run never
+# replaces what another run made.
+RUN_ID = uuid.uuid4().hex[:16]
+
 
 def local_session(cores: int = 8, app: str = "affectflow") -> SparkSession:
     """Build (or reuse) a local session with settings suited to this library.
@@ -57,9 +62,28 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's outputs below the shared folder."""
+def run_root(spark: SparkSession) -> str:
     base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, "affectflow", *parts)
+    return os.path.join(base, "affectflow", f"run-{RUN_ID}")
+
+
+def job_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for one job's outputs below this run's folder in the shared folder."""
+    return os.path.join(run_root(spark), *parts)
+
+
+def write_mode(spark: SparkSession, path: str) -> str:
+    """'overwrite' for folders of this run (a rerun within the run replaces its own
+    output); 'errorifexists' for any other path, which is never replaced."""
+    root = run_root(spark)
+    return "overwrite" if os.path.abspath(path).startswith(root + os.sep) else "errorifexists"
+
+
+def save_model(spark: SparkSession, model, path: str) -> None:
+    """Save a fitted pipeline; only this run's own folders are ever replaced."""
+    writer = model.write()
+    if write_mode(spark, path) == "overwrite":
+        writer = writer.overwrite()
+    writer.save(path)

@@ -1,0 +1,71 @@
+"""Write-once folders with commit markers, so reruns and replays never delete data.
+
+A unit of output (a micro-batch, a table version) is written to a new folder
+``{name}-{attempt}``; it counts as committed once Spark's ``_SUCCESS`` marker is
+there.  A replay that finds a committed folder for the same name reuses it, and
+a crashed attempt's partial folder is simply never read.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def committed(spark: SparkSession, base: str, name: str) -> str | None:
+    """The committed folder for ``name`` below ``base``, if any."""
+    for d in list_dirs(spark, base):
+        if d.startswith(f"{name}-") and exists(spark, os.path.join(base, d, "_SUCCESS")):
+            return os.path.join(base, d)
+    return None
+
+
+def committed_all(spark: SparkSession, base: str) -> dict[str, str]:
+    """name -> committed folder for every committed unit below ``base``."""
+    out: dict[str, str] = {}
+    for d in list_dirs(spark, base):
+        name = d.rsplit("-", 1)[0]
+        if name not in out and exists(spark, os.path.join(base, d, "_SUCCESS")):
+            out[name] = os.path.join(base, d)
+    return out
+
+
+def write_once(spark: SparkSession, base: str, name: str, write) -> str:
+    """Run ``write(path)`` into a fresh attempt folder unless ``name`` is committed."""
+    done = committed(spark, base, name)
+    if done is not None:
+        return done
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    write(path)
+    return path
+
+
+def read_committed(spark: SparkSession, base: str, below: int | None = None):
+    """Union of the committed units below ``base`` (names are zero-padded sequence
+    numbers); ``below`` keeps units with a smaller number.  None when empty."""
+    units = committed_all(spark, base)
+    paths = [p for n, p in sorted(units.items()) if below is None or int(n) < below]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)

@@ -23,10 +23,12 @@ def read_corpus_csv(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.csv(path)
 
 
-def write_processed_csv(df: DataFrame, path: str, tokens_col: str = "processed") -> None:
+def write_processed_csv(df: DataFrame, path: str, tokens_col: str = "processed",
+                        mode: str = "errorifexists") -> None:
     """Write the columns with the token array as JSON text; leading and trailing
-    spaces are kept, embedded quotes and newlines are quoted."""
+    spaces are kept, embedded quotes and newlines are quoted.  An existing folder
+    is an error unless the caller asks for another ``mode``."""
     out = df.withColumn(tokens_col, F.to_json(tokens_col))
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+    (out.write.mode(mode).option("header", True).option("escape", '"')
         .option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -1,15 +1,13 @@
-"""A parquet table holding the latest version of each key, merged batch by batch.
+"""A table holding the latest version of each key, merged batch by batch.
 
-Rows are hash-bucketed by key (``bucket = pmod(xxhash64(key), buckets)``) and the
-table is partitioned by bucket, so a merge reads and rewrites only the buckets a
-batch touches.  A merge is idempotent: the higher version wins, and re-applying
-a batch changes nothing.
-
-Crash safety: the merged content of the touched buckets is first written to a
-staging folder named after the batch id; only then are those bucket partitions
-replaced (dynamic partition overwrite).  If the replacement is interrupted, a
-replay of the same batch id finds the complete staging copy and repeats the
-replacement from it instead of recomputing from a half-written table.
+Rows are hash-bucketed by key (``bucket = pmod(xxhash64(key), buckets)``).  A
+merge reads only the buckets the batch touches, merges them with the batch
+(higher version wins) and writes their complete new content as a new table
+version, partitioned by bucket.  The current table is, per bucket, the newest
+committed version holding that bucket.  Nothing is ever deleted or overwritten:
+a crashed merge leaves an uncommitted folder that is never read, and replaying
+a batch id that already committed changes nothing.  A merge is idempotent, so
+replaying a batch whose version did not commit gives the same table.
 """
 
 from __future__ import annotations
@@ -19,6 +17,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from affectflow.sources import committed as cm
+
 
 class LatestByKeyTable:
     def __init__(self, spark: SparkSession, path: str, key: str, version: str,
@@ -27,45 +27,55 @@ class LatestByKeyTable:
             spark, path.rstrip("/"), key, version, buckets)
 
     @property
-    def data_path(self) -> str:
-        return os.path.join(self.path, "data")
-
-    def _staging(self, batch_id: str) -> str:
-        return os.path.join(self.path, "_staging", f"batch={batch_id}")
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+    def versions_path(self) -> str:
+        return os.path.join(self.path, "versions")
 
     def bucket_of(self, col: str | None = None) -> F.Column:
         return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
 
-    def read(self) -> DataFrame | None:
-        if not self._exists(self.data_path):
+    def _current_buckets(self) -> dict[int, str]:
+        """bucket -> folder of the newest committed version holding it."""
+        newest: dict[int, str] = {}
+        for name, folder in sorted(cm.committed_all(self.spark, self.versions_path).items()):
+            for d in cm.list_dirs(self.spark, folder):
+                if d.startswith("bucket="):
+                    newest[int(d.split("=", 1)[1])] = folder
+        return newest
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        current = self._current_buckets()
+        if buckets is not None:
+            current = {b: v for b, v in current.items() if b in set(buckets)}
+        if not current:
             return None
-        return self.spark.read.parquet(self.data_path)
+        by_version: dict[str, list[int]] = {}
+        for b, v in current.items():
+            by_version.setdefault(v, []).append(b)
+        parts = [self.spark.read.option("basePath", v).parquet(
+            *[os.path.join(v, f"bucket={b}") for b in sorted(bs)])
+            for v, bs in sorted(by_version.items())]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def latest(self, df: DataFrame) -> DataFrame:
         w = Window.partitionBy(self.key).orderBy(F.col(self.version).desc())
         return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
-    def merge(self, updates: DataFrame, batch_id: str) -> DataFrame:
-        """Merge ``updates`` (any number of rows per key) and return, per touched key,
-        the row it holds now.  ``batch_id`` must identify the batch across replays."""
-        staging = self._staging(batch_id)
-        if not self._exists(os.path.join(staging, "_SUCCESS")):
+    def merge(self, updates: DataFrame, seq: int) -> DataFrame:
+        """Merge ``updates`` as version ``seq`` (increasing, stable across replays) and
+        return the new content of the touched buckets."""
+        name = f"{seq:020d}"
+        done = cm.committed(self.spark, self.versions_path, name)
+        if done is None:
             upd = self.latest(updates).withColumn("bucket", self.bucket_of())
-            current = self.read()
-            if current is not None:
-                touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-                old = current.where(F.col("bucket").isin(touched))
-                merged = self.latest(old.unionByName(upd, allowMissingColumns=False))
-            else:
-                merged = upd
-            merged.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(self.data_path))
-        return staged
+            touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
+            old = self.read(touched)
+            merged = self.latest(old.unionByName(upd)) if old is not None else upd
+
+            def write(path: str) -> None:
+                merged.write.partitionBy("bucket").parquet(path)
+
+            done = cm.write_once(self.spark, self.versions_path, name, write)
+        return self.spark.read.parquet(done)

@@ -10,9 +10,10 @@ order, which bounds the state a batch reads.  Finished windows (those whose end
 plus the lateness limit lies before the newest ingestion time seen) are appended
 to the output table.
 
-Every write is keyed by the micro-batch id and overwritten on replay, and a
-batch only deduplicates against batches with a smaller id, so a restart from the
-checkpoint neither loses nor double-counts posts.
+Every write is a write-once folder named by the micro-batch id: a replay of a
+committed batch reuses it, and a batch only deduplicates against batches with a
+smaller id, so a restart from the checkpoint neither loses nor double-counts
+posts, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -23,15 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectflow.operators import lexicon as lx
+from affectflow.sources import committed as cm
 from affectflow.streaming.posts_stream import read_posts_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, base: str,
                           lateness_hours: int = 2, files_per_trigger: int = 1) -> DataFrame:
     seen_dir = os.path.join(base, "posts")
@@ -39,39 +35,38 @@ def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, ba
     late = F.expr(f"INTERVAL {lateness_hours} HOURS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        on_time = batch.where((F.col("revision") == 1)
-                              & (F.col("ingested_at") - F.col("posted_at") <= late))
-        first = on_time.dropDuplicates(["post_id"]).select(
-            "post_id", "posted_at", "ingested_at", "text",
-            F.date_trunc("hour", "posted_at").alias("window_start"))
-        if _exists(spark, seen_dir):
-            earlier = spark.read.parquet(seen_dir).where(F.col("batch_id") < batch_id)
-            hours = first.select("window_start").distinct()
-            earlier = earlier.join(F.broadcast(hours), "window_start", "left_semi")
-            first = first.join(earlier.select("post_id"), "post_id", "left_anti")
-        scored = lx.with_dominant_emotion(first, pairs, "post_id", "text")
-        (scored.select("window_start", "post_id", "dominant_emotion", "ingested_at",
-                       F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(seen_dir))
-        seen = spark.read.parquet(seen_dir).where(F.col("batch_id") <= batch_id)
-        newest = seen.agg(F.max("ingested_at")).first()[0]
-        if newest is not None:
-            closed = seen.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") + late <= F.lit(newest))
-            done = closed.groupBy("window_start", "dominant_emotion").agg(
-                F.count(F.lit(1)).alias("posts"))
-            if _exists(spark, finished_dir):
-                already = spark.read.parquet(finished_dir).where(F.col("batch_id") < batch_id) \
-                    .select("window_start").distinct()
-                done = done.join(already, "window_start", "left_anti")
-            (done.withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(finished_dir))
+        name = f"{batch_id:020d}"
+        if cm.committed(spark, seen_dir, name) is None:
+            on_time = batch.where((F.col("revision") == 1)
+                                  & (F.col("ingested_at") - F.col("posted_at") <= late))
+            first = on_time.dropDuplicates(["post_id"]).select(
+                "post_id", "posted_at", "ingested_at", "text",
+                F.date_trunc("hour", "posted_at").alias("window_start"))
+            earlier = cm.read_committed(spark, seen_dir, below=batch_id)
+            if earlier is not None:
+                hours = first.select("window_start").distinct()
+                earlier = earlier.join(F.broadcast(hours), "window_start", "left_semi")
+                first = first.join(earlier.select("post_id"), "post_id", "left_anti")
+            scored = lx.with_dominant_emotion(first, pairs, "post_id", "text").select(
+                "window_start", "post_id", "dominant_emotion", "ingested_at")
+            cm.write_once(spark, seen_dir, name, lambda p: scored.write.parquet(p))
+        seen = cm.read_committed(spark, seen_dir, below=batch_id + 1)
+        newest = seen.agg(F.max("ingested_at")).first()[0] if seen is not None else None
+        if newest is None or cm.committed(spark, finished_dir, name) is not None:
+            return
+        closed = seen.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") + late <= F.lit(newest))
+        done = closed.groupBy("window_start", "dominant_emotion").agg(F.count(F.lit(1)).alias("posts"))
+        already = cm.read_committed(spark, finished_dir, below=batch_id)
+        if already is not None:
+            done = done.join(already.select("window_start").distinct(), "window_start", "left_anti")
+        cm.write_once(spark, finished_dir, name, lambda p: done.write.parquet(p))
 
     q = (read_posts_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle)
          .option("checkpointLocation", os.path.join(base, "_checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
     # The final result covers every window, finished or still open.
-    return spark.read.parquet(seen_dir).groupBy("window_start", "dominant_emotion").agg(
-        F.count(F.lit(1)).alias("posts"))
+    seen = cm.read_committed(spark, seen_dir)
+    if seen is None:
+        return spark.createDataFrame([], "window_start timestamp, dominant_emotion string, posts bigint")
+    return seen.groupBy("window_start", "dominant_emotion").agg(F.count(F.lit(1)).alias("posts"))

@@ -115,7 +115,7 @@ def test_ingest_stream_matches_batch_and_survives_restart(spark, sf001):
     cols = got.columns
     assert sorted(map(tuple, got.select(cols).collect())) == \
         sorted(map(tuple, want.select(cols).collect()))
-    quarantined = spark.read.parquet(os.path.join(base, "quarantine")).dropDuplicates(
+    quarantined = ps.read_quarantine(spark, base).dropDuplicates(
         ["post_id", "revision"]).count()
     assert quarantined == ingest_jobs.quarantine_invalid_posts(spark, sf001).count()
 
