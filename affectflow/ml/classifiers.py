@@ -96,18 +96,28 @@ def _hold_out(df: DataFrame, key: str, share: float, seed: int):
     return staged.where(F.col("__u") >= share).drop("__u"), staged.where(F.col("__u") < share).drop("__u")
 
 
+def holdout_log_loss(model, rows: DataFrame) -> float:
+    """Mean cross-entropy of a fitted classifier on labelled rows (lower is better)."""
+    probs = model.transform(rows).select(
+        F.get(vector_to_array("probability"), F.col(LABEL_INDEX).cast("int")).alias("p"))
+    value = probs.agg(F.avg(-F.log(F.greatest(F.col("p"), F.lit(1e-15))))).first()[0]
+    return float(value) if value is not None else math.inf
+
+
 def fit_mlp_early_stopping(train: DataFrame, features_col: str, label_col: str, key: str,
                            hidden: list[int], max_epochs: int = 500, patience: int = 10,
                            min_delta: float = 1e-4, holdout_share: float = 0.1,
-                           epochs_per_round: int = 5, seed: int = 42,
+                           epochs_per_round: int = 10, seed: int = 42,
                            labels: list[str] | None = None, n_features: int | None = None):
     """Train a network with early stopping on a hash-chosen hold-out of the train rows.
 
     Training proceeds in rounds of ``epochs_per_round`` optimiser iterations, each
-    resumed from the previous weights; after every round the hold-out accuracy is
-    measured.  Training stops once ``patience`` epochs pass without an improvement
-    of ``min_delta``, or at ``max_epochs``; the best round's model is kept.
-    Returns (stages, labels, epochs_run, curve) with curve = [(epoch, loss)].
+    resumed from the previous weights.  After every round the hold-out score (the
+    negative hold-out cross-entropy, which keeps improving while accuracy is still
+    flat in the first epochs) is measured.  Training stops once ``patience`` epochs
+    pass without an improvement of ``min_delta``, or at ``max_epochs``; the best
+    round's model is kept.  Returns (stages, labels, epochs_run, curve) with
+    curve = [(epoch, training loss)].
     """
     labels = labels or class_labels(train, label_col)
     if n_features is None:
@@ -127,15 +137,13 @@ def fit_mlp_early_stopping(train: DataFrame, features_col: str, label_col: str,
                 mlp.setInitialWeights(weights)
             model = mlp.fit(fit_rows)
             history = list(model.summary().objectiveHistory)
-            done = max(1, min(step, len(history) - 1 if len(history) > 1 else 1))
-            losses = history[1:1 + done] if len(history) > 1 else history[:1]
-            for i, loss in enumerate(losses):
+            losses = history[1:] if len(history) > 1 else history
+            done = max(1, min(step, len(losses)))
+            for i, loss in enumerate(losses[:done]):
                 curve.append((epoch + i + 1, float(loss)))
             epoch += done
             weights = model.weights
-            hit = model.transform(hold_rows).agg(
-                F.avg((F.col("prediction") == F.col(LABEL_INDEX)).cast("double"))).first()[0]
-            score = float(hit) if hit is not None else 0.0
+            score = -holdout_log_loss(model, hold_rows)
             if score > best_score + min_delta:
                 best_score, best_model, since = score, model, 0
             else:
