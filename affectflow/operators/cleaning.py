@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from affectflow.functions import text as tx
 from affectflow.operators.sizing import broadcast_if_small, collect_small
+from affectflow.sources.lexical import one_lemma_per_word
 
 # A stop list is a small closed word class; larger inputs are almost certainly
 # the wrong table.
@@ -39,7 +40,8 @@ def replace_by_lemma(df: DataFrame, lemmas: DataFrame, key: str, tokens_col: str
     through the aggregate; when ``df`` is hash-partitioned by ``key`` the regroup
     needs no shuffle.  Documents without tokens get an empty array.
     """
-    lem = broadcast_if_small(lemmas.select(F.col("word").alias("__w"), F.col("lemma").alias("__l")))
+    lem = broadcast_if_small(one_lemma_per_word(lemmas).select(
+        F.col("word").alias("__w"), F.col("lemma").alias("__l")))
     carry = [c for c in df.columns if c != key]
     exploded = df.select(*df.columns, F.posexplode_outer(tokens_col).alias("__pos", "__tok"))
     joined = exploded.join(lem, exploded["__tok"] == lem["__w"], "left")

@@ -41,22 +41,25 @@ def id_names(label_maps: DataFrame) -> DataFrame:
         "source_id", F.col("class_name").alias("name"))
 
 
-def resolve_label_names(df: DataFrame, label_maps: DataFrame, ids_col: str = "label_ids",
-                        out_col: str = "label_names") -> DataFrame:
+def resolve_label_names(df: DataFrame, label_maps: DataFrame, key: str = "comment_id",
+                        ids_col: str = "label_ids", out_col: str = "label_names") -> DataFrame:
     """Map each id of an array to its emotion name, position by position (NULL if unknown).
 
-    The id list is tiny and fixed, so it is applied as a literal map inside a
-    higher-order function: no explode, no regroup.
+    Ids are exploded with their positions, joined to the (size-checked, broadcast)
+    id list and regrouped by ``key``; other columns ride through the aggregate.
+    When ``df`` is hash-partitioned by ``key`` (as after deduplication on it) the
+    regroup adds no shuffle.
     """
-    rows = id_names(label_maps).collect()  # one row per emotion id: bounded by the taxonomy
-    if len(rows) > 10_000:
-        raise ValueError("emotion id list is unexpectedly large")
-    pairs = [F.lit(r["source_id"]) for r in rows], [F.lit(r["name"]) for r in rows]
-    lookup = F.map_from_arrays(F.array(*pairs[0]).cast("array<int>"),
-                               F.array(*pairs[1]).cast("array<string>")) if rows else None
-    if lookup is None:
-        return df.withColumn(out_col, F.transform(ids_col, lambda i: F.lit(None).cast("string")))
-    return df.withColumn(out_col, F.transform(ids_col, lambda i: F.try_element_at(lookup, i)))
+    names = broadcast_if_small(id_names(label_maps).select(
+        F.col("source_id").alias("__sid"), F.col("name").alias("__name")))
+    carry = [c for c in df.columns if c != key]
+    exploded = df.select(*df.columns, F.posexplode_outer(ids_col).alias("__pos", "__id"))
+    joined = exploded.join(names, exploded["__id"] == names["__sid"], "left")
+    entry = F.when(F.col("__pos").isNotNull(),
+                   F.struct(F.col("__pos").alias("p"), F.col("__name").alias("n")))
+    out = joined.groupBy(key).agg(*[F.any_value(c).alias(c) for c in carry],
+                                  F.array_sort(F.collect_list(entry)).alias("__e"))
+    return out.withColumn(out_col, F.transform("__e", lambda e: e["n"])).drop("__e")
 
 
 def map_names_ekman7(df: DataFrame, label_maps: DataFrame, id_col: str = "label_id") -> DataFrame:

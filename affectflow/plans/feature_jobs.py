@@ -12,7 +12,7 @@ from affectflow.plans.common import lexicon, stage_table
 from affectflow.plans.label_jobs import map_names_ekman7
 from affectflow.plans.text_jobs import post_tokens
 from affectflow.sources import tables
-from affectflow.sources.lexical import split_word_vectors, word_vector_width
+from affectflow.sources.lexical import one_vector_per_word, split_word_vectors, word_vector_width
 
 
 def processed_posts(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
@@ -69,7 +69,7 @@ def clean_vectors(spark: SparkSession, folder: str):
 
 def word_vector_lookup(spark: SparkSession, folder: str) -> DataFrame:
     words = post_tokens(spark, folder).select(F.explode("tokens").alias("word")).distinct()
-    vectors = tables.read_word_vectors(spark, folder)
+    vectors = one_vector_per_word(tables.read_word_vectors(spark, folder))
     out = words.join(vectors, "word", "left")
     return out.select("word", "vector", F.col("vector").isNotNull().alias("known"))
 

@@ -88,5 +88,24 @@ def __word_window():
 
 
 def scheme(label_maps: DataFrame, name: str) -> DataFrame:
-    """Rows of one label-map scheme."""
-    return label_maps.where(F.col("scheme") == name).drop("scheme")
+    """Rows of one label-map scheme, one row per source (label or id).
+
+    Repeated rows count once; should a source ever carry two classes, the one
+    with the smallest class id is kept, so joins never multiply corpus rows.
+    """
+    rows = label_maps.where(F.col("scheme") == name).drop("scheme")
+    key = "source_id" if name in ("ekman7_ids", "source28_names") else "source_label"
+    best = F.min_by(F.struct("class_id", "class_name", "source_label", "source_id"),
+                    F.struct("class_id", "class_name"))
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("__b")).select(
+        *[F.col("__b")[c].alias(c) for c in ("source_label", "source_id", "class_id", "class_name")])
+
+
+def one_lemma_per_word(lemmas: DataFrame) -> DataFrame:
+    """(word, lemma) with one lemma per word (the smallest, should a word have two)."""
+    return lemmas.groupBy("word").agg(F.min("lemma").alias("lemma"))
+
+
+def one_vector_per_word(vectors: DataFrame) -> DataFrame:
+    """(word, vector) with one vector per word (the smallest, should a word repeat)."""
+    return vectors.where(F.col("word").isNotNull()).groupBy("word").agg(F.min("vector").alias("vector"))

@@ -45,11 +45,23 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the tables as views.  The label maps are promised to hold no row
+    twice; the odd tables break that promise, so the view removes copies."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        body = f"read_parquet('{folder}/{t}.parquet')"
+        select = "SELECT DISTINCT *" if t == "label_maps" else "SELECT *"
+        con.execute(f"CREATE VIEW {t} AS {select} FROM {body}")
     return con
 
 
