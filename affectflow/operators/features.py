@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from affectflow.functions import text as tx
 from affectflow.operators.sizing import broadcast_if_small
 
 # SQL for the TF-IDF terms of a text column: unigrams then bigrams.

@@ -12,7 +12,7 @@ from affectflow.plans.common import lexicon, stage_table
 from affectflow.plans.label_jobs import map_names_ekman7
 from affectflow.plans.text_jobs import post_tokens
 from affectflow.sources import tables
-from affectflow.sources.lexical import one_vector_per_word, split_word_vectors, word_vector_width
+from affectflow.sources.lexical import one_vector_per_word, split_word_vectors
 
 
 def processed_posts(spark: SparkSession, folder: str, *cols: str) -> DataFrame:

@@ -8,8 +8,6 @@ iterative fits.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -21,25 +19,33 @@ from affectflow.ml.stages import TextCleaner, TfidfFeaturizer
 from affectflow.operators import metrics as mx
 from affectflow.operators import splits as sp
 from affectflow.operators.labels import balanced_class_weights, map_labels_plutchik9
-from affectflow.plans.common import latest_posts, lexicon, weak_labelled_posts
-from affectflow.plans.feature_jobs import combined_features_frame
+from affectflow.plans.common import latest_posts, lexicon
+from affectflow.plans.feature_jobs import clean_vectors
 from affectflow.plans.label_jobs import label_maps
-from affectflow.plans.text_jobs import lemma_table, stop_table
-from affectflow.operators.lexicon import emotion_counts, emotion_vector_col, scores_from_counts
+from affectflow.plans.text_jobs import lemma_table, post_tokens, stop_table
+from affectflow.operators import features as fx
+from affectflow.operators.lexicon import emotion_features, emotion_vector_col
 from affectflow.session import job_dir, save_model, write_mode
 
 
 def weak_label_corpus(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """post_id, text, dominant_emotion, split: written by split and read back."""
+    """post_id, text, dominant_emotion, emotion_vector, split: written by split and read back.
+
+    The ten emotion scores are kept beside the weak label, so feature jobs read
+    them instead of scoring the corpus a second time.
+    """
     out_dir = out_dir or job_dir(spark, "weak_label_corpus")
-    labelled = weak_labelled_posts(spark, folder).persist()
+    posts = latest_posts(spark, folder).select("post_id", "text")
+    labelled = emotion_features(posts, lexicon(spark, folder)).select(
+        "post_id", "text", "dominant_emotion", emotion_vector_col().alias("emotion_vector")).persist()
     try:
         corpus = sp.stratified_split(labelled, "dominant_emotion", "post_id")
-        corpus.select("post_id", "text", "dominant_emotion", "split").write.mode(write_mode(spark, out_dir)) \
-            .partitionBy("split").parquet(out_dir)
+        corpus.select("post_id", "text", "dominant_emotion", "emotion_vector", "split").write \
+            .mode(write_mode(spark, out_dir)).partitionBy("split").parquet(out_dir)
     finally:
         labelled.unpersist()
-    return spark.read.parquet(out_dir).select("post_id", "text", "dominant_emotion", "split")
+    return spark.read.parquet(out_dir).select(
+        "post_id", "text", "dominant_emotion", "emotion_vector", "split")
 
 
 def fit_tfidf_logistic(spark: SparkSession, folder: str, train: DataFrame,
@@ -80,18 +86,29 @@ def train_tfidf_logistic(spark: SparkSession, folder: str, model_dir: str | None
     return _score(model, test)
 
 
-def _feature_corpus(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Weak-labelled split corpus with a vector ``features`` column of the given kind."""
-    corpus = weak_label_corpus(spark, folder).select("post_id", "dominant_emotion", "split")
+def feature_corpus(spark: SparkSession, folder: str, corpus: DataFrame, kind: str) -> DataFrame:
+    """The split corpus with a vector ``features`` column.
+
+    ``emotion``: the ten emotion scores.  ``combined``: the mean word vector of the
+    cleaned tokens (emojis removed) followed by the ten scores of the raw text.
+    """
+    corpus = corpus.select("post_id", "dominant_emotion", "emotion_vector", "split")
     if kind == "combined":
-        feats = combined_features_frame(spark, folder).select("post_id", "features")
+        toks = post_tokens(spark, folder, remove_emojis=True)
+        vectors, dim = clean_vectors(spark, folder)
+        emb = fx.mean_vectors(toks, "post_id", "tokens", vectors, dim)
+        data = corpus.join(emb, "post_id").withColumn(
+            "features", F.concat("embedding", "emotion_vector"))
     elif kind == "emotion":
-        posts = latest_posts(spark, folder).select("post_id", "text")
-        feats = scores_from_counts(emotion_counts(posts, lexicon(spark, folder))).select(
-            "post_id", emotion_vector_col().alias("features"))
+        data = corpus.withColumn("features", F.col("emotion_vector"))
     else:
         raise ValueError(kind)
-    return clf.as_vector(corpus.join(feats, "post_id"), "features", "features")
+    return clf.as_vector(data.select("post_id", "dominant_emotion", "split", "features"),
+                         "features", "features")
+
+
+def _feature_corpus(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return feature_corpus(spark, folder, weak_label_corpus(spark, folder), kind)
 
 
 def _train_on_features(spark: SparkSession, folder: str, kind: str, fit) -> DataFrame:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectflow.functions import text as tx
 from affectflow.operators import cleaning as cl
-from affectflow.operators.posts import latest_revision, preview_posts as _preview
+from affectflow.operators.posts import preview_posts as _preview
 from affectflow.plans.common import latest_posts, latest_posts_normalized
 from affectflow.session import job_dir, write_mode
 from affectflow.sources import tables
