@@ -28,6 +28,11 @@ from affectflow.sources import committed as cm
 from affectflow.streaming.posts_stream import read_posts_stream
 
 
+def _hour_key(col: str) -> F.Column:
+    """Whole hours since the epoch: the partition key of the recorded posts."""
+    return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("bigint")
+
+
 def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, base: str,
                           lateness_hours: int = 2, files_per_trigger: int = 1) -> DataFrame:
     seen_dir = os.path.join(base, "posts")
@@ -42,14 +47,19 @@ def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, ba
             first = on_time.dropDuplicates(["post_id"]).select(
                 "post_id", "posted_at", "ingested_at", "text",
                 F.date_trunc("hour", "posted_at").alias("window_start"))
+            first = first.withColumn("hour_key", _hour_key("window_start"))
             earlier = cm.read_committed(spark, seen_dir, below=batch_id)
             if earlier is not None:
-                hours = first.select("window_start").distinct()
-                earlier = earlier.join(F.broadcast(hours), "window_start", "left_semi")
+                # Each batch's posts are stored sorted by posting hour, so the hour
+                # filter skips Parquet row groups of other hours through their
+                # min/max statistics (one row per touched hour reaches the driver).
+                hours = [r[0] for r in first.select("hour_key").distinct().collect()]
+                earlier = earlier.where(F.col("hour_key").isin(hours))
                 first = first.join(earlier.select("post_id"), "post_id", "left_anti")
             scored = lx.with_dominant_emotion(first, pairs, "post_id", "text").select(
-                "window_start", "post_id", "dominant_emotion", "ingested_at")
-            cm.write_once(spark, seen_dir, name, lambda p: scored.write.parquet(p))
+                "window_start", "post_id", "dominant_emotion", "ingested_at", "hour_key")
+            cm.write_once(spark, seen_dir, name,
+                          lambda p: scored.sortWithinPartitions("hour_key").write.parquet(p))
         seen = cm.read_committed(spark, seen_dir, below=batch_id + 1)
         newest = seen.agg(F.max("ingested_at")).first()[0] if seen is not None else None
         if newest is None or cm.committed(spark, finished_dir, name) is not None:
