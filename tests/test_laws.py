@@ -161,3 +161,36 @@ def test_sketch_bounds(spark, sf001):
             assert t not in got
     for t, e in got.items():
         assert abs(e - counts[t]) <= 0.0005 * n
+
+
+def _latest_valid(spark, folder):
+    posts = tables.read_posts(spark, folder)
+    return latest_revision(posts.where(validation_reason().isNull()))
+
+
+def test_stream_emotion_features_match_batch(spark, sf001):
+    from affectflow.constants import LEXICON_CATEGORIES
+    from affectflow.operators.lexicon import emotion_features
+    src = _split_source(spark, sf001)
+    base = tempfile.mkdtemp(prefix="features-")
+    got = ps.stream_emotion_features(spark, os.path.join(src, "part*") + "/*.parquet",
+                                     lexicon(spark, sf001), base)
+    latest = _latest_valid(spark, sf001).select("post_id", "revision", "text")
+    want = emotion_features(latest, lexicon(spark, sf001)).select(
+        "post_id", "revision", *LEXICON_CATEGORIES, "dominant_emotion")
+    from tests.conftest import spark_rows
+    assert spark_rows(got) == spark_rows(want.select(got.columns))
+
+
+def test_stream_predictions_match_the_saved_model(spark, sf001):
+    from pyspark.ml import PipelineModel
+    from affectflow.plans.model_jobs import _split_parts, fit_tfidf_logistic, weak_label_corpus
+    model_dir = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    fit_tfidf_logistic(spark, sf001, _split_parts(weak_label_corpus(spark, sf001))[0]).save(model_dir)
+    src = _split_source(spark, sf001)
+    got = ps.stream_predict_posts(spark, os.path.join(src, "part*") + "/*.parquet", model_dir,
+                                  tempfile.mkdtemp(prefix="predict-"))
+    latest = _latest_valid(spark, sf001).select("post_id", "revision", "text")
+    want = PipelineModel.load(model_dir).transform(latest).select(
+        "post_id", "revision", F.col("predicted_label").alias("prediction"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
