@@ -194,3 +194,34 @@ def test_stream_predictions_match_the_saved_model(spark, sf001):
     want = PipelineModel.load(model_dir).transform(latest).select(
         "post_id", "revision", F.col("predicted_label").alias("prediction"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_quantiles_within_rank_error(spark, sf001):
+    from affectflow.functions import text as tx
+    from affectflow.operators.posts import clean_platform
+    posts = latest_revision(tables.read_posts(spark, sf001)).select(
+        clean_platform("platform").alias("platform"), F.length(tx.prepare_text("text")).alias("n"))
+    lengths = {}
+    for r in posts.collect():
+        lengths.setdefault(r["platform"], []).append(r["n"])
+    for r in analytics_jobs.approx_text_length_quantiles(spark, sf001).collect():
+        xs = lengths[r["platform"]]
+        assert r["rows"] == len(xs)
+        for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            v = r[col]
+            assert sum(x <= v for x in xs) >= (q - 0.01) * len(xs)
+            assert sum(x >= v for x in xs) >= (1 - q - 0.01) * len(xs)
+
+
+def test_probabilities_and_labels_agree(spark, sf001):
+    probs = model_jobs.predict_probabilities(spark, sf001)
+    per_post = probs.groupBy("post_id").agg(F.sum("probability").alias("s"),
+                                            F.count(F.lit(1)).alias("k"),
+                                            F.max_by("class", "probability").alias("top"))
+    rows = per_post.collect()
+    ks = {r["k"] for r in rows}
+    assert len(ks) == 1
+    assert all(abs(r["s"] - 1.0) < 1e-9 for r in rows)
+    labels = {r["post_id"]: r["prediction"] for r in model_jobs.predict_labels(spark, sf001).collect()}
+    assert len(labels) == len(rows)
+    assert sum(labels[r["post_id"]] == r["top"] for r in rows) == len(rows)
