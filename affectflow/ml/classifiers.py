@@ -41,14 +41,24 @@ def decoder(labels: list[str]) -> IndexToString:
     return IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
 
 
+def _training_rows(train: DataFrame, *cols: str) -> DataFrame:
+    """Only the columns a fit needs, persisted: the label scan, the weight sum and
+    the optimiser's first pass then read features computed once."""
+    return train.select(*[c for c in cols if c]).persist()
+
+
 def fit_logistic(train: DataFrame, features_col: str, label_col: str, C: float,
                  labels: list[str] | None = None, weight_col: str = "",
                  max_iter: int = 1000, tol: float = 1e-6):
     """(model stages, labels) for a C-scaled multinomial logistic regression."""
-    labels = labels or class_labels(train, label_col)
-    est = ScaledLogisticRegression(C=C, featuresCol=features_col, labelCol=LABEL_INDEX,
-                                   weightCol=weight_col, maxIter=max_iter, tol=tol)
-    model = est.fit(indexer(labels, label_col).transform(train))
+    data = _training_rows(train, features_col, label_col, weight_col)
+    try:
+        labels = labels or class_labels(data, label_col)
+        est = ScaledLogisticRegression(C=C, featuresCol=features_col, labelCol=LABEL_INDEX,
+                                       weightCol=weight_col, maxIter=max_iter, tol=tol)
+        model = est.fit(indexer(labels, label_col).transform(data))
+    finally:
+        data.unpersist()
     return [model, decoder(labels)], labels
 
 
@@ -66,10 +76,14 @@ def scored(out: DataFrame, key: str, label_col: str) -> DataFrame:
 
 def fit_random_forest(train: DataFrame, features_col: str, label_col: str, num_trees: int = 100,
                       max_depth: int = 10, seed: int = 42, labels: list[str] | None = None):
-    labels = labels or class_labels(train, label_col)
-    rf = RandomForestClassifier(featuresCol=features_col, labelCol=LABEL_INDEX, numTrees=num_trees,
-                                maxDepth=max_depth, seed=seed)
-    model = rf.fit(indexer(labels, label_col).transform(train))
+    data = _training_rows(train, features_col, label_col)
+    try:
+        labels = labels or class_labels(data, label_col)
+        rf = RandomForestClassifier(featuresCol=features_col, labelCol=LABEL_INDEX,
+                                    numTrees=num_trees, maxDepth=max_depth, seed=seed)
+        model = rf.fit(indexer(labels, label_col).transform(data))
+    finally:
+        data.unpersist()
     return [model, decoder(labels)], labels
 
 
@@ -77,13 +91,17 @@ def fit_mlp(train: DataFrame, features_col: str, label_col: str, hidden: list[in
             max_iter: int = 500, seed: int = 42, labels: list[str] | None = None,
             n_features: int | None = None):
     """A feed-forward network (sigmoid hidden layers, softmax output, L-BFGS)."""
-    labels = labels or class_labels(train, label_col)
-    if n_features is None:
-        n_features = len(train.select(features_col).first()[0])
-    mlp = MultilayerPerceptronClassifier(featuresCol=features_col, labelCol=LABEL_INDEX,
-                                         layers=[n_features, *hidden, len(labels)],
-                                         maxIter=max_iter, seed=seed)
-    model = mlp.fit(indexer(labels, label_col).transform(train))
+    data = _training_rows(train, features_col, label_col)
+    try:
+        labels = labels or class_labels(data, label_col)
+        if n_features is None:
+            n_features = len(data.select(features_col).first()[0])
+        mlp = MultilayerPerceptronClassifier(featuresCol=features_col, labelCol=LABEL_INDEX,
+                                             layers=[n_features, *hidden, len(labels)],
+                                             maxIter=max_iter, seed=seed)
+        model = mlp.fit(indexer(labels, label_col).transform(data))
+    finally:
+        data.unpersist()
     return [model, decoder(labels)], labels
 
 

@@ -48,6 +48,26 @@ def weak_label_corpus(spark: SparkSession, folder: str, out_dir: str | None = No
         "post_id", "text", "dominant_emotion", "emotion_vector", "split")
 
 
+def text_cleaner(spark: SparkSession, folder: str, key: str = "post_id") -> TextCleaner:
+    """The cleaning stage (fixed dictionaries, nothing learned) for a folder's tables."""
+    return TextCleaner.from_tables(lemma_table(spark, folder), stop_table(spark, folder),
+                                   inputCol="text", outputCol="processed_text", keyCol=key)
+
+
+def fit_on_cleaned(cleaner: TextCleaner, cleaned: DataFrame, label_col: str = "dominant_emotion",
+                   max_features: int = 5000, C: float = 0.5, min_df: int = 5,
+                   max_df: float = 0.85, labels: list[str] | None = None,
+                   weight_col: str = "") -> PipelineModel:
+    """Fit vocabulary, idf and logistic regression on already cleaned rows and return
+    the whole pipeline from raw text (``cleaner`` first)."""
+    feats_model = TfidfFeaturizer(inputCol="processed_text", outputCol="features",
+                                  maxFeatures=max_features, minDf=min_df, maxDf=max_df,
+                                  sublinear=True).fit(cleaned)
+    stages, _ = clf.fit_logistic(feats_model.transform(cleaned), "features", label_col, C,
+                                 labels, weight_col)
+    return PipelineModel([cleaner, feats_model, *stages])
+
+
 def fit_tfidf_logistic(spark: SparkSession, folder: str, train: DataFrame,
                        label_col: str = "dominant_emotion", key: str = "post_id",
                        max_features: int = 5000, C: float = 0.5, min_df: int = 5,
@@ -55,18 +75,13 @@ def fit_tfidf_logistic(spark: SparkSession, folder: str, train: DataFrame,
                        weight_col: str = "") -> PipelineModel:
     """Whole pipeline from raw text: cleaning, sublinear TF-IDF, logistic regression,
     label decoding.  Fitted on ``train`` only."""
-    cleaner = TextCleaner.from_tables(lemma_table(spark, folder), stop_table(spark, folder),
-                                      inputCol="text", outputCol="processed_text", keyCol=key)
+    cleaner = text_cleaner(spark, folder, key)
     cleaned = cleaner.transform(train).persist()
     try:
-        feats_model = TfidfFeaturizer(inputCol="processed_text", outputCol="features",
-                                      maxFeatures=max_features, minDf=min_df, maxDf=max_df,
-                                      sublinear=True).fit(cleaned)
-        feats = feats_model.transform(cleaned)
-        stages, _ = clf.fit_logistic(feats, "features", label_col, C, labels, weight_col)
+        return fit_on_cleaned(cleaner, cleaned, label_col, max_features, C, min_df, max_df,
+                              labels, weight_col)
     finally:
         cleaned.unpersist()
-    return PipelineModel([cleaner, feats_model, *stages])
 
 
 def _split_parts(corpus: DataFrame):
@@ -254,16 +269,22 @@ def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Refit the whole pipeline (vocabulary, idf, model) on k-1 folds, score the held fold."""
+    """Refit vocabulary, idf and model on k-1 folds and score the held fold.
+
+    Cleaning uses fixed dictionaries and learns nothing, so the training rows are
+    cleaned once and written; each fold then fits only the learned stages.
+    """
     train = _split_parts(weak_label_corpus(spark, folder))[0]
     folded = sp.stratified_kfold(train, "dominant_emotion", "post_id", k)
+    cleaner = text_cleaner(spark, folder)
     path = job_dir(spark, "cv_folds")
-    folded.write.mode(write_mode(spark, path)).parquet(path)
-    folded = spark.read.parquet(path)
+    cleaner.transform(folded).write.mode(write_mode(spark, path)).parquet(path)
+    cleaned = spark.read.parquet(path)
     scores = []
     for f in range(k):
-        model = fit_tfidf_logistic(spark, folder, folded.where(F.col("fold") != f))
-        held = _score(model, folded.where(F.col("fold") == f))
+        model = fit_on_cleaned(cleaner, cleaned.where(F.col("fold") != f))
+        held = clf.scored(PipelineModel(model.stages[1:]).transform(
+            cleaned.where(F.col("fold") == f)), "post_id", "dominant_emotion")
         pc = mx.per_class_metrics(mx.confusion_cells(held, []), [])
         scores.append((f, float(mx.averaged_metrics(pc, []).first()["f1_macro"])))
     df = spark.createDataFrame(scores, "fold int, f1_macro double")
