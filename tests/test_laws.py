@@ -225,3 +225,20 @@ def test_probabilities_and_labels_agree(spark, sf001):
     labels = {r["post_id"]: r["prediction"] for r in model_jobs.predict_labels(spark, sf001).collect()}
     assert len(labels) == len(rows)
     assert sum(labels[r["post_id"]] == r["top"] for r in rows) == len(rows)
+
+
+def test_split_quotas_exact(spark, sf001):
+    """Per-class test counts equal the largest-remainder quotas (ties by class name)."""
+    split = split_jobs.stratified_split(spark, sf001)
+    n_c, tests_c = {}, {}
+    for r in split.groupBy("dominant_emotion", "split").count().collect():
+        n_c[r[0]] = n_c.get(r[0], 0) + r["count"]
+        if r["split"] == "test":
+            tests_c[r[0]] = r["count"]
+    n = sum(n_c.values())
+    t = math.ceil(0.2 * n)
+    base = {c: (t * k) // n for c, k in n_c.items()}
+    extra = t - sum(base.values())
+    order = sorted(n_c, key=lambda c: (-((t * n_c[c]) % n), c))
+    want = {c: base[c] + (1 if i < extra else 0) for i, c in enumerate(order)}
+    assert {c: tests_c.get(c, 0) for c in n_c} == want
