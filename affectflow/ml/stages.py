@@ -16,6 +16,8 @@ and loads with ``PipelineModel.save`` / ``PipelineModel.load``.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark import keyword_only
@@ -25,7 +27,8 @@ from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
+                             DefaultParamsWriter, MLReadable, MLWritable)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +56,8 @@ class TextCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
     def __init__(self, inputCol="text", outputCol="processed_text", keyCol="post_id",
                  lemmaPairs=None, stopWords=None, removeEmojis=False):
         super().__init__()
-        self._setDefault(lemmaPairs=[], stopWords=[], removeEmojis=False)
+        self._setDefault(inputCol="text", outputCol="processed_text", keyCol="post_id",
+                         lemmaPairs=[], stopWords=[], removeEmojis=False)
         self._set(**self._input_kwargs)
 
     @staticmethod
@@ -138,7 +142,8 @@ class TfidfFeaturizer(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadabl
     def __init__(self, inputCol="processed_text", outputCol="features", maxFeatures=5000,
                  minDf=5, maxDf=0.85, sublinear=True):
         super().__init__()
-        self._setDefault(maxFeatures=5000, minDf=5, maxDf=0.85, sublinear=True)
+        self._setDefault(inputCol="processed_text", outputCol="features", maxFeatures=5000,
+                         minDf=5, maxDf=0.85, sublinear=True)
         self._set(**self._input_kwargs)
 
     def vocabulary(self, df: DataFrame):
@@ -193,3 +198,84 @@ class ScaledLogisticRegression(Estimator, DefaultParamsReadable, DefaultParamsWr
         if w:
             lr.setWeightCol(w)
         return lr.fit(df)
+
+
+class EmbeddingFeaturizer(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable):
+    """Raw text -> mean word vector of the cleaned tokens (emojis removed) followed by
+    the ten lexicon emotion scores of the raw text, as one ML vector.
+
+    The word-vector table is saved as Parquet beside the stage's parameters, so a
+    saved pipeline reloads and featurises raw text without the original tables.
+    """
+
+    keyCol = Param(Params._dummy(), "keyCol", "unique document key column",
+                   typeConverter=TypeConverters.toString)
+    lemmaPairs = Param(Params._dummy(), "lemmaPairs", "list of [word, lemma] pairs",
+                       typeConverter=TypeConverters.toList)
+    stopWords = Param(Params._dummy(), "stopWords", "stop words", typeConverter=TypeConverters.toList)
+    lexiconPairs = Param(Params._dummy(), "lexiconPairs", "list of [word, category] pairs",
+                         typeConverter=TypeConverters.toList)
+    dim = Param(Params._dummy(), "dim", "word-vector width", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, inputCol="text", outputCol="features", keyCol="post_id", lemmaPairs=None,
+                 stopWords=None, lexiconPairs=None, dim=100):
+        super().__init__()
+        self._setDefault(inputCol="text", outputCol="features", keyCol="post_id",
+                         lemmaPairs=[], stopWords=[], lexiconPairs=[], dim=100)
+        self._set(**self._input_kwargs)
+        self.vectors: DataFrame | None = None
+
+    @staticmethod
+    def from_tables(lemmas: DataFrame, stop_words: DataFrame, pairs: DataFrame,
+                    vectors: DataFrame, dim: int, **kw) -> "EmbeddingFeaturizer":
+        cleaner = TextCleaner.from_tables(lemmas, stop_words)
+        lex = pairs.select("word", "category").distinct().limit(MAX_DICTIONARY_ENTRIES + 1).collect()
+        if len(lex) > MAX_DICTIONARY_ENTRIES:
+            raise ValueError("lexicon too large to hold in a pipeline stage")
+        stage = EmbeddingFeaturizer(lemmaPairs=cleaner.getOrDefault("lemmaPairs"),
+                                    stopWords=cleaner.getOrDefault("stopWords"),
+                                    lexiconPairs=[[r["word"], r["category"]] for r in lex],
+                                    dim=dim, **kw)
+        stage.vectors = vectors.select("word", "vector")
+        return stage
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import array_to_vector
+        from affectflow.operators import lexicon as lx
+        spark = df.sparkSession
+        key, text, out = self.getOrDefault("keyCol"), self.getInputCol(), self.getOutputCol()
+        lemmas = spark.createDataFrame([tuple(p) for p in self.getOrDefault("lemmaPairs")],
+                                       "word string, lemma string")
+        stops = spark.createDataFrame([(w,) for w in self.getOrDefault("stopWords")], "word string")
+        pairs = spark.createDataFrame([tuple(p) for p in self.getOrDefault("lexiconPairs")],
+                                      "word string, category string")
+        toks = cl.preprocess_tokens(df, lemmas, stops, key=key, text_col=text,
+                                    out_col="__tokens", remove_emojis=True)
+        emb = fx.mean_vectors(toks, key, "__tokens", self.vectors, self.getOrDefault("dim"))
+        scored = lx.scores_from_counts(lx.emotion_counts(
+            toks.drop("__tokens").join(emb.select(key, "embedding"), key), pairs, key, text))
+        feats = F.concat("embedding", lx.emotion_vector_col())
+        return scored.withColumn(out, array_to_vector(feats)).drop(
+            "embedding", *[c for c in lx.LEXICON_CATEGORIES])
+
+    def write(self):
+        return _EmbeddingWriter(self)
+
+    @classmethod
+    def read(cls):
+        return _EmbeddingReader(cls)
+
+
+class _EmbeddingWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.vectors.write.parquet(os.path.join(path, "vectors"))
+
+
+class _EmbeddingReader(DefaultParamsReader):
+    def load(self, path: str):
+        stage = super().load(path)
+        from pyspark.sql import SparkSession
+        stage.vectors = SparkSession.active().read.parquet(os.path.join(path, "vectors"))
+        return stage

@@ -242,3 +242,31 @@ def test_split_quotas_exact(spark, sf001):
     order = sorted(n_c, key=lambda c: (-((t * n_c[c]) % n), c))
     want = {c: base[c] + (1 if i < extra else 0) for i, c in enumerate(order)}
     assert {c: tests_c.get(c, 0) for c in n_c} == want
+
+
+def test_embedding_pipeline_from_raw_text(spark, sf001, tmp_path):
+    """The embedding featurizer equals the relational combined features, and a saved
+    embedding pipeline reloads and predicts the same from raw text."""
+    from pyspark.ml import PipelineModel
+    from affectflow.ml import classifiers as clf
+    from affectflow.ml.stages import EmbeddingFeaturizer
+    from affectflow.plans.feature_jobs import clean_vectors
+    from affectflow.plans.text_jobs import lemma_table, stop_table
+    corpus = model_jobs.weak_label_corpus(spark, sf001)
+    train, test = model_jobs._split_parts(corpus)
+    vectors, dim = clean_vectors(spark, sf001)
+    stage = EmbeddingFeaturizer.from_tables(lemma_table(spark, sf001), stop_table(spark, sf001),
+                                            lexicon(spark, sf001), vectors, dim)
+    got = {r.post_id: r.features.toArray() for r in stage.transform(test).collect()}
+    want = {r.post_id: r.features.toArray() for r in
+            model_jobs.feature_corpus(spark, sf001, corpus, "combined").where("split = 'test'").collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]).max() < 1e-9 for k in got)
+    stages, _ = clf.fit_logistic(stage.transform(train), "features", "dominant_emotion", 1.0)
+    model = PipelineModel([stage, *stages])
+    path = str(tmp_path / "embedding_model")
+    model.save(path)
+    before = sorted(model_jobs._score(model, test).select("post_id", "prediction").collect())
+    after = sorted(model_jobs._score(PipelineModel.load(path), test).select(
+        "post_id", "prediction").collect())
+    assert before == after
