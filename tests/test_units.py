@@ -225,3 +225,18 @@ def test_csv_round_trip(spark, tmp_path):
     got = {r["doc_id"]: (r["text"], r["processed"]) for r in back.collect()}
     assert got[1] == ('  say "hi"\nthen go  ', '["say","hi"]')
     assert got[3] == ("plain", '["plain"]')
+
+
+def test_broadcast_check_counts_bytes_not_only_rows(spark):
+    from affectflow.operators.sizing import broadcast_if_small, estimated_row_bytes
+
+    # 50 rows of 100-float vectors (about 400 bytes each) plus one NULL vector.
+    rows = [(f"w{i}", [float(i)] * 100) for i in range(50)] + [("nil", None)]
+    df = spark.createDataFrame(rows, "word string, vector array<float>")
+    total = df.agg(F.sum(estimated_row_bytes(df))).first()[0]
+    assert 50 * 400 < total < 50 * 500 + 1000
+
+    # The table comes back unchanged when it is too large to broadcast.
+    assert broadcast_if_small(df) is not df
+    assert broadcast_if_small(df, max_bytes=10_000) is df
+    assert broadcast_if_small(df, max_rows=10) is df
