@@ -44,8 +44,15 @@ def with_terms(df: DataFrame, text_col: str, out_col: str = "terms") -> DataFram
 
 
 def ngram_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
-    """(key, term, n, count) for every term occurring in a document."""
-    terms = df.select(key, F.explode(F.expr(terms_sql(text_col))).alias("term"))
+    """(key, term, n, count) for every term occurring in a document.
+
+    Documents are hash-partitioned by ``key`` before their terms are exploded: the
+    one exchange moves text rather than exploded terms, and it already satisfies
+    both the (key, term) count and any later per-document step (the TF-IDF norm),
+    so neither adds a shuffle.
+    """
+    docs = df.select(key, text_col).repartition(key)
+    terms = docs.select(key, F.explode(F.expr(terms_sql(text_col))).alias("term"))
     counts = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
     return counts.withColumn("n", F.when(F.instr("term", " ") > 0, 2).otherwise(1))
 
