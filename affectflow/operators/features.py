@@ -128,8 +128,8 @@ def mean_vectors(df: DataFrame, key: str, tokens_col: str, vectors: DataFrame,
     known tokens (repeats count); zeros when none is known.
 
     Tokens are exploded and joined to the vector table; the table is broadcast only
-    when its row count is under the limit, otherwise Spark shuffles both sides by
-    word (and AQE splits skewed words).
+    when its measured rows and bytes are under the limits, otherwise Spark shuffles
+    both sides by word (and AQE splits skewed words).
     """
     vec = broadcast_if_small(vectors.select(F.col("word").alias("__w"), "vector"))
     toks = df.select(key, F.explode_outer(tokens_col).alias("__t"))
