@@ -68,8 +68,6 @@ def read_committed(spark: SparkSession, base: str, below: int | None = None):
     paths = [p for n, p in sorted(units.items()) if below is None or int(n) < below]
     if not paths:
         return None
-    parts = [spark.read.option("basePath", p).parquet(p) for p in paths]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    # One scan over all unit folders: the plan stays one file scan however many
+    # units have been committed.
+    return spark.read.parquet(*paths)

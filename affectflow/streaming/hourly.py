@@ -8,7 +8,9 @@ earlier batches only reads the hour partitions the batch touches; since late row
 are dropped, hours older than the lateness limit never receive rows in ingestion
 order, which bounds the state a batch reads.  Finished windows (those whose end
 plus the lateness limit lies before the newest ingestion time seen) are appended
-to the output table.
+to the output table.  The newest ingestion time is kept as one small mark row per
+batch, and a batch counts only the hours it touched or that its mark newly closed,
+so its work stays proportional to the batch rather than to the stream's history.
 
 Every write is a write-once folder named by the micro-batch id: a replay of a
 committed batch reuses it, and a batch only deduplicates against batches with a
@@ -33,15 +35,32 @@ def _hour_key(col: str) -> F.Column:
     return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("bigint")
 
 
+def _newest_and_before(spark: SparkSession, mark: str, marks_dir: str, batch_id: int):
+    """(newest ingestion time up to this batch, epoch seconds of the newest before it).
+
+    Marks hold one row per batch, so this reads a table that grows with the number of
+    batches, not with the number of posts."""
+    rows = spark.read.parquet(mark).select("newest", F.lit(False).alias("prior"))
+    prior = cm.read_committed(spark, marks_dir, below=batch_id)
+    if prior is not None:
+        rows = rows.unionByName(prior.select("newest", F.lit(True).alias("prior")))
+    r = rows.agg(F.max("newest").alias("newest"),
+                 F.unix_seconds(F.max(F.when(F.col("prior"), F.col("newest")))).alias("before_s")
+                 ).first()
+    return r["newest"], r["before_s"]
+
+
 def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, base: str,
                           lateness_hours: int = 2, files_per_trigger: int = 1) -> DataFrame:
     seen_dir = os.path.join(base, "posts")
     finished_dir = os.path.join(base, "finished_windows")
+    marks_dir = os.path.join(base, "marks")
     late = F.expr(f"INTERVAL {lateness_hours} HOURS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:020d}"
-        if cm.committed(spark, seen_dir, name) is None:
+        mine = cm.committed(spark, seen_dir, name)
+        if mine is None:
             on_time = batch.where((F.col("revision") == 1)
                                   & (F.col("ingested_at") - F.col("posted_at") <= late))
             first = on_time.dropDuplicates(["post_id"]).select(
@@ -58,13 +77,26 @@ def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, ba
                 first = first.join(earlier.select("post_id"), "post_id", "left_anti")
             scored = lx.with_dominant_emotion(first, pairs, "post_id", "text").select(
                 "window_start", "post_id", "dominant_emotion", "ingested_at", "hour_key")
-            cm.write_once(spark, seen_dir, name,
-                          lambda p: scored.sortWithinPartitions("hour_key").write.parquet(p))
-        seen = cm.read_committed(spark, seen_dir, below=batch_id + 1)
-        newest = seen.agg(F.max("ingested_at")).first()[0] if seen is not None else None
-        if newest is None or cm.committed(spark, finished_dir, name) is not None:
+            mine = cm.write_once(spark, seen_dir, name,
+                                 lambda p: scored.sortWithinPartitions("hour_key").write.parquet(p))
+        if cm.committed(spark, finished_dir, name) is not None:
+            return
+        # This batch's mark: the newest ingestion time among the posts it recorded.
+        mark = cm.write_once(spark, marks_dir, name, lambda p: spark.read.parquet(mine).agg(
+            F.max("ingested_at").alias("newest")).write.parquet(p))
+        newest, before_s = _newest_and_before(spark, mark, marks_dir, batch_id)
+        if newest is None:
             return
-        closed = seen.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") + late <= F.lit(newest))
+        touched = [r[0] for r in spark.read.parquet(mine).select("hour_key").distinct().collect()]
+        seen = cm.read_committed(spark, seen_dir, below=batch_id + 1)
+        # Windows that may finish now: those this batch added posts to, and those the
+        # advance of the newest time since the earlier batches closed.
+        candidate = F.col("hour_key").isin(touched)
+        if before_s is not None:
+            first_open = (before_s - 3600 * (1 + lateness_hours)) // 3600
+            candidate = candidate | (F.col("hour_key") >= F.lit(first_open))
+        closed = seen.where(candidate & (
+            F.col("window_start") + F.expr("INTERVAL 1 HOUR") + late <= F.lit(newest)))
         done = closed.groupBy("window_start", "dominant_emotion").agg(F.count(F.lit(1)).alias("posts"))
         already = cm.read_committed(spark, finished_dir, below=batch_id)
         if already is not None:
