@@ -25,6 +25,8 @@ class LatestByKeyTable:
                  buckets: int = 64):
         self.spark, self.path, self.key, self.version, self.buckets = (
             spark, path.rstrip("/"), key, version, buckets)
+        # Committed version folders never change, so their bucket lists are listed once.
+        self._buckets_in: dict[str, list[int]] = {}
 
     @property
     def versions_path(self) -> str:
@@ -37,9 +39,12 @@ class LatestByKeyTable:
         """bucket -> folder of the newest committed version holding it."""
         newest: dict[int, str] = {}
         for name, folder in sorted(cm.committed_all(self.spark, self.versions_path).items()):
-            for d in cm.list_dirs(self.spark, folder):
-                if d.startswith("bucket="):
-                    newest[int(d.split("=", 1)[1])] = folder
+            if folder not in self._buckets_in:
+                self._buckets_in[folder] = [int(d.split("=", 1)[1])
+                                            for d in cm.list_dirs(self.spark, folder)
+                                            if d.startswith("bucket=")]
+            for b in self._buckets_in[folder]:
+                newest[b] = folder
         return newest
 
     def read(self, buckets: list[int] | None = None) -> DataFrame | None:
