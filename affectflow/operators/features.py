@@ -123,20 +123,24 @@ def tfidf_long(counts: DataFrame, vocab: DataFrame, key: str, sublinear: bool) -
 
 
 def mean_vectors(df: DataFrame, key: str, tokens_col: str, vectors: DataFrame,
-                 dim: int) -> DataFrame:
-    """(key, embedding array<double>, known_tokens): element-wise mean of the vectors of
-    known tokens (repeats count); zeros when none is known.
+                 dim: int, carry: list[str] | None = None) -> DataFrame:
+    """(key, *carry, embedding array<double>, known_tokens): element-wise mean of the
+    vectors of known tokens (repeats count); zeros when none is known.
 
     Tokens are exploded and joined to the vector table; the table is broadcast only
     when its measured rows and bytes are under the limits, otherwise Spark shuffles
-    both sides by word (and AQE splits skewed words).
+    both sides by word (and AQE splits skewed words).  ``carry`` columns (one value
+    per key) ride through the per-key aggregate, so callers need no join back to
+    ``df``, which would read and shuffle it a second time.
     """
+    carry = list(carry or [])
     vec = broadcast_if_small(vectors.select(F.col("word").alias("__w"), "vector"))
-    toks = df.select(key, F.explode_outer(tokens_col).alias("__t"))
+    toks = df.select(key, *carry, F.explode_outer(tokens_col).alias("__t"))
     hits = toks.join(vec, toks["__t"] == vec["__w"], "left")
     sums = hits.groupBy(key).agg(
+        *[F.any_value(c).alias(c) for c in carry],
         F.count("vector").alias("known_tokens"),
         *[F.sum(F.col("vector")[i]).alias(f"__s{i}") for i in range(dim)])
     mean = F.array(*[F.coalesce(F.col(f"__s{i}") / F.col("known_tokens"), F.lit(0.0))
                      .cast("double") for i in range(dim)])
-    return sums.select(key, mean.alias("embedding"), "known_tokens")
+    return sums.select(key, *carry, mean.alias("embedding"), "known_tokens")

@@ -98,8 +98,8 @@ def combined_features_frame(spark: SparkSession, folder: str, *cols: str,
     staged = toks
     if use_embeddings:
         vectors, dim = clean_vectors(spark, folder)
-        emb = fx.mean_vectors(toks, "post_id", "tokens", vectors, dim)
-        staged = staged.join(emb, "post_id")
+        others = [c for c in toks.columns if c not in ("post_id", "tokens")]
+        staged = fx.mean_vectors(toks, "post_id", "tokens", vectors, dim, carry=others)
         parts.append(F.col("embedding"))
     if use_emotions:
         staged = scores_from_counts(emotion_counts(staged, lexicon(spark, folder), "post_id", "text"))
