@@ -132,7 +132,19 @@ def test_hourly_stream_matches_batch(spark, sf001):
     firsts = posts.dropDuplicates(["post_id"]).select("post_id", "posted_at", "text")
     want = with_dominant_emotion(firsts, lexicon(spark, sf001)).groupBy(
         F.date_trunc("hour", "posted_at").alias("window_start"), "dominant_emotion").count()
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    final = sorted(map(tuple, got.collect()))
+    assert final == sorted(map(tuple, want.collect()))
+
+    # Finished windows are written once, by one batch, with counts no larger than the
+    # final ones (posts that arrive after a window finished only reach the final table).
+    from affectflow.sources import committed as cm
+    finished = cm.read_committed(spark, os.path.join(base, "finished_windows")).collect()
+    assert finished, "no window finished"
+    keys = [(r["window_start"], r["dominant_emotion"]) for r in finished]
+    assert len(keys) == len(set(keys))
+    final_counts = {(w, e): n for w, e, n in final}
+    assert all(0 < r["posts"] <= final_counts[(r["window_start"], r["dominant_emotion"])]
+               for r in finished)
 
 
 def test_upsert_law(spark, sf001):

@@ -129,6 +129,12 @@ def test_mean_vectors(spark):
     assert got[1][0] == pytest.approx([2 / 3, 1.0]) and got[1][1] == 3
     assert got[2] == ([0.0, 0.0], 0) and got[3] == ([0.0, 0.0], 0)
 
+    # Columns carried through the per-key mean keep their value, NULL included.
+    labelled = docs.withColumn("label", F.when(F.col("doc") < 3, F.concat(F.lit("c"), "doc")))
+    out = fx.mean_vectors(labelled, "doc", "tokens", vecs, 2, carry=["label"])
+    assert out.columns == ["doc", "label", "embedding", "known_tokens"]
+    assert {r["doc"]: r["label"] for r in out.collect()} == {1: "c1", 2: "c2", 3: None}
+
 
 def test_metrics_fixture(spark):
     pairs = list(zip("aaabbc", "aabbda"))
