@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectflow.constants import PLUTCHIK9
+from affectflow.functions import text as tx
 from affectflow.ml import classifiers as clf
 from affectflow.ml.stages import TextCleaner, TfidfFeaturizer
+from affectflow.operators import cleaning as cl
 from affectflow.operators import metrics as mx
 from affectflow.operators import splits as sp
 from affectflow.operators.labels import balanced_class_weights, map_labels_plutchik9
 from affectflow.plans.common import latest_posts, lexicon
 from affectflow.plans.feature_jobs import clean_vectors
 from affectflow.plans.label_jobs import label_maps
-from affectflow.plans.text_jobs import lemma_table, post_tokens, stop_table
+from affectflow.plans.text_jobs import lemma_table, stop_table
 from affectflow.operators import features as fx
 from affectflow.operators.lexicon import emotion_features, emotion_vector_col
 from affectflow.session import job_dir, save_model, write_mode
@@ -107,12 +109,17 @@ def feature_corpus(spark: SparkSession, folder: str, corpus: DataFrame, kind: st
     ``emotion``: the ten emotion scores.  ``combined``: the mean word vector of the
     cleaned tokens (emojis removed) followed by the ten scores of the raw text.
     """
-    corpus = corpus.select("post_id", "dominant_emotion", "emotion_vector", "split")
     if kind == "combined":
-        toks = post_tokens(spark, folder, remove_emojis=True)
+        # The corpus already holds each post's latest text: its tokens are cleaned
+        # here, and the label, scores and split ride through the per-post mean, so
+        # posts are neither read again nor joined back.
+        docs = corpus.select("post_id", "dominant_emotion", "emotion_vector", "split",
+                             tx.normalize_text("text").alias("normalized"))
+        toks = cl.preprocess_tokens(docs, lemma_table(spark, folder), stop_table(spark, folder),
+                                    text_col="normalized", remove_emojis=True, normalized=True)
         vectors, dim = clean_vectors(spark, folder)
-        emb = fx.mean_vectors(toks, "post_id", "tokens", vectors, dim)
-        data = corpus.join(emb, "post_id").withColumn(
+        data = fx.mean_vectors(toks, "post_id", "tokens", vectors, dim,
+                               carry=["dominant_emotion", "emotion_vector", "split"]).withColumn(
             "features", F.concat("embedding", "emotion_vector"))
     elif kind == "emotion":
         data = corpus.withColumn("features", F.col("emotion_vector"))
