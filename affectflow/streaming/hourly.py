@@ -35,6 +35,14 @@ def _hour_key(col: str) -> F.Column:
     return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("bigint")
 
 
+def _in_hours(hours: list[int]) -> F.Column:
+    """hour_key IN (...) as one SQL expression: the keys are integers, and one parsed
+    expression avoids building thousands of literal columns one call at a time."""
+    if not hours:
+        return F.lit(False)
+    return F.expr("hour_key IN (" + ",".join(str(int(h)) for h in hours) + ")")
+
+
 def _newest_and_before(spark: SparkSession, mark: str, marks_dir: str, batch_id: int):
     """(newest ingestion time up to this batch, epoch seconds of the newest before it).
 
@@ -73,7 +81,7 @@ def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, ba
                 # filter skips Parquet row groups of other hours through their
                 # min/max statistics (one row per touched hour reaches the driver).
                 hours = [r[0] for r in first.select("hour_key").distinct().collect()]
-                earlier = earlier.where(F.col("hour_key").isin(hours))
+                earlier = earlier.where(_in_hours(hours))
                 first = first.join(earlier.select("post_id"), "post_id", "left_anti")
             scored = lx.with_dominant_emotion(first, pairs, "post_id", "text").select(
                 "window_start", "post_id", "dominant_emotion", "ingested_at", "hour_key")
@@ -91,7 +99,7 @@ def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, ba
         seen = cm.read_committed(spark, seen_dir, below=batch_id + 1)
         # Windows that may finish now: those this batch added posts to, and those the
         # advance of the newest time since the earlier batches closed.
-        candidate = F.col("hour_key").isin(touched)
+        candidate = _in_hours(touched)
         if before_s is not None:
             first_open = (before_s - 3600 * (1 + lateness_hours)) // 3600
             candidate = candidate | (F.col("hour_key") >= F.lit(first_open))
