@@ -113,8 +113,8 @@ def write_evaluation_json(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or job_dir(spark, "evaluation")
     rows = evaluation_rows(spark, folder)
     bundle = mx.evaluation_bundle(mx.confusion_cells(rows, G), G)
-    bundle.write.mode(write_mode(spark, out_dir)).json(os.path.join(out_dir, "metrics"))
-    rows.drop("logits").write.mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "predictions"))
+    bundle.write.mode(write_mode(spark, path := os.path.join(out_dir, "metrics"))).json(path)
+    rows.drop("logits").write.mode(write_mode(spark, path := os.path.join(out_dir, "predictions"))).parquet(path)
     return bundle
 
 

@@ -21,11 +21,11 @@ def load_lexical_resources(spark: SparkSession, folder: str, out_dir: str | None
     """Write the lexicon pairs, distinct stop words and checked lemma pairs; return the pairs."""
     out_dir = out_dir or job_dir(spark, "lexical")
     pairs = lexical.lexicon_pairs(tables.read_lexicon(spark, folder))
-    pairs.write.mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "lexicon"))
-    lexical.distinct_stop_words(tables.read_stop_words(spark, folder)).write.mode(write_mode(spark, out_dir)) \
-        .parquet(os.path.join(out_dir, "stop_words"))
+    pairs.write.mode(write_mode(spark, path := os.path.join(out_dir, "lexicon"))).parquet(path)
+    lexical.distinct_stop_words(tables.read_stop_words(spark, folder)).write.mode(write_mode(spark, path := os.path.join(out_dir, "stop_words"))) \
+        .parquet(path)
     lexical.lemma_pairs(tables.read_lemma_forms(spark, folder), check=True).write \
-        .mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "lemmas"))
+        .mode(write_mode(spark, path := os.path.join(out_dir, "lemmas"))).parquet(path)
     return spark.read.parquet(os.path.join(out_dir, "lexicon")).select("word", "category")
 
 
@@ -33,8 +33,8 @@ def load_word_vectors(spark: SparkSession, folder: str, out_dir: str | None = No
     """Write clean vectors (shared width, no NULL/NaN, word once) and quarantine the rest."""
     out_dir = out_dir or job_dir(spark, "word_vectors")
     clean, bad, _ = lexical.split_word_vectors(tables.read_word_vectors(spark, folder))
-    bad.write.mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "quarantine"))
-    clean.write.mode(write_mode(spark, out_dir)).parquet(os.path.join(out_dir, "clean"))
+    bad.write.mode(write_mode(spark, path := os.path.join(out_dir, "quarantine"))).parquet(path)
+    clean.write.mode(write_mode(spark, path := os.path.join(out_dir, "clean"))).parquet(path)
     return spark.read.parquet(os.path.join(out_dir, "clean")).select("word", "vector", "dim")
 
 

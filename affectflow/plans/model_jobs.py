@@ -304,15 +304,15 @@ def cross_validate(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 def model_save_load(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Fit, save, load in a new session and predict again from raw text."""
     model_dir = model_dir or job_dir(spark, "models", "tfidf_logreg_roundtrip")
-    corpus = weak_label_corpus(spark, folder)
-    train, test = _split_parts(corpus)
+    corpus_dir = job_dir(spark, "weak_label_corpus")
+    train, test = _split_parts(weak_label_corpus(spark, folder, corpus_dir))
     model = fit_tfidf_logistic(spark, folder, train)
     save_model(spark, model, model_dir)
     before = model.transform(test.select("post_id", "text")).select(
         "post_id", F.col("predicted_label").alias("prediction"))
     fresh = spark.newSession()
     loaded = PipelineModel.load(model_dir)
-    test_again = fresh.read.parquet(job_dir(spark, "weak_label_corpus")).where(
+    test_again = fresh.read.parquet(corpus_dir).where(
         F.col("split") == "test").select("post_id", "text")
     after = loaded.transform(test_again).select(
         "post_id", F.col("predicted_label").alias("reloaded_prediction"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -10,9 +9,10 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Every process writes its job outputs below its own run folder, so one run never
-# replaces what another run made.
-RUN_ID = uuid.uuid4().hex[:16]
+# Temporary folders of local sessions without a configured one, by application id.
+_LOCAL_DIRS: dict[str, str] = {}
+# Folders named by callers that this process has written; only these may be replaced.
+_WRITTEN: set[str] = set()
 
 
 def local_session(cores: int = 8, app: str = "affectflow") -> SparkSession:
@@ -38,51 +38,51 @@ def local_session(cores: int = 8, app: str = "affectflow") -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, with its scheme.
 
     Jobs write their persisted tables, models and checkpoints below it, so every
     executor sees them.  When the setting is missing on a local master (tests,
-    a laptop) a fresh temporary folder is created and registered; on a cluster a
-    missing setting is an error, because a machine-local folder would not be
-    visible to the executors.
+    a laptop) a fresh temporary folder takes its place; on a cluster a missing
+    setting is an error, because a machine-local folder would not be visible to
+    the executors.
     """
-    conf = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+    conf = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if conf:
         return conf.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"
         )
-    path = tempfile.mkdtemp(prefix="affectflow-")
-    spark.conf.set(_CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
-def run_root(spark: SparkSession) -> str:
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "affectflow", f"run-{RUN_ID}")
+    if context.applicationId not in _LOCAL_DIRS:
+        path = tempfile.mkdtemp(prefix="affectflow-")
+        context.setCheckpointDir(path)
+        _LOCAL_DIRS[context.applicationId] = path
+    return _LOCAL_DIRS[context.applicationId]
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's outputs below this run's folder in the shared folder."""
-    return os.path.join(run_root(spark), *parts)
+    """A new folder for one call's outputs in the shared folder.
+
+    No two calls get the same folder, so a later call never touches the files
+    that an earlier call's DataFrame still reads.
+    """
+    return "/".join([shared_dir(spark), "affectflow", uuid.uuid4().hex, *parts])
 
 
 def write_mode(spark: SparkSession, path: str) -> str:
-    """'overwrite' for folders of this run (a rerun within the run replaces its own
-    output); 'errorifexists' for any other path, which is never replaced."""
-    root = run_root(spark)
-    return "overwrite" if os.path.abspath(path).startswith(root + os.sep) else "errorifexists"
+    """'errorifexists' on the first write to a folder, 'overwrite' on later ones.
+
+    A rerun replaces the output that this process wrote before, and nothing else.
+    """
+    if path in _WRITTEN:
+        return "overwrite"
+    _WRITTEN.add(path)
+    return "errorifexists"
 
 
 def save_model(spark: SparkSession, model, path: str) -> None:
-    """Save a fitted pipeline; only this run's own folders are ever replaced."""
+    """Save a fitted pipeline; only a folder this process has written is replaced."""
     writer = model.write()
     if write_mode(spark, path) == "overwrite":
         writer = writer.overwrite()
