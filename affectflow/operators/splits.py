@@ -51,12 +51,12 @@ def class_quotas(counts: DataFrame, label: str, test_share: float = 0.2) -> Data
     everything = Window.partitionBy()
     n = F.sum("n_c").over(everything)
     t = F.ceil(F.lit(test_share) * n)
-    staged = counts.withColumns({"__n": n, "__t": t})
-    staged = staged.withColumns({
-        "__base": F.floor(F.col("__t") * F.col("n_c") / F.col("__n")),
-        "__rem": F.pmod(F.col("__t") * F.col("n_c"), F.col("__n")),
-    })
-    staged = staged.withColumn("__extra", F.col("__t") - F.sum("__base").over(everything))
+    exact = "decimal(18,0)"
+    staged = counts.withColumns({"__n": n.cast(exact), "__t": t.cast(exact)})
+    # 18 digits each: the product of two counts is exact in 36 digits.
+    staged = staged.withColumn("__product", F.col("__t") * F.col("n_c").cast(exact))
+    staged = staged.withColumns({"__base": F.expr("__product div __n"), "__rem": F.expr("__product % __n")})
+    staged = staged.withColumn("__extra", F.col("__t").cast("bigint") - F.sum("__base").over(everything))
     order = Window.partitionBy().orderBy(F.col("__rem").desc(), F.col(label))
     staged = staged.withColumn("__pos", F.row_number().over(order))
     quota = F.col("__base") + F.when(F.col("__pos") <= F.col("__extra"), 1).otherwise(0)

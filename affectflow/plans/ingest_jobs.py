@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affectflow.functions.times import utc_date, utc_moment
 from affectflow.operators.posts import clean_platform, quarantine_invalid_posts as _quarantine
 from affectflow.session import job_dir, write_mode
 from affectflow.sources import lexical, tables
@@ -51,7 +52,7 @@ def upsert_post_revisions(spark: SparkSession, folder: str,
     built from the rows before it; report what each touched post became."""
     base = base or job_dir(spark, "upsert", uuid.uuid4().hex)
     posts = tables.read_posts(spark, folder)
-    cut = F.to_timestamp(F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")))
+    cut = utc_moment(cutoff)
     table = LatestByKeyTable(spark, base, "post_id", "revision")
     initial = table.merge(posts.where(F.col("ingested_at") < cut), 0)
     before = initial.select("post_id", F.col("revision").alias("old_revision"))
@@ -69,7 +70,7 @@ def upsert_post_revisions(spark: SparkSession, folder: str,
 def late_post_report(spark: SparkSession, folder: str, lateness_hours: int = 2) -> DataFrame:
     posts = tables.read_posts(spark, folder).dropDuplicates(["post_id", "revision"])
     delay = F.col("ingested_at").cast("double") - F.col("posted_at").cast("double")
-    staged = posts.select(F.to_date("ingested_at").alias("ingest_date"),
+    staged = posts.select(utc_date("ingested_at").alias("ingest_date"),
                           clean_platform("platform").alias("platform"), delay.alias("__d"))
     return staged.groupBy("ingest_date", "platform").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -83,4 +83,6 @@ class LatestByKeyTable:
                 merged.write.partitionBy("bucket").parquet(path)
 
             done = cm.write_once(self.spark, self.versions_path, name, write)
-        return self.spark.read.parquet(done)
+        # Declared, because a batch without rows leaves no file to take the schema from.
+        schema = updates.withColumn("bucket", F.lit(0)).schema
+        return self.spark.read.schema(schema).parquet(done)

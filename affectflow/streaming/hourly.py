@@ -25,6 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affectflow.functions.times import utc_hour
 from affectflow.operators import lexicon as lx
 from affectflow.sources import committed as cm
 from affectflow.streaming.posts_stream import read_posts_stream
@@ -73,7 +74,7 @@ def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, ba
                                   & (F.col("ingested_at") - F.col("posted_at") <= late))
             first = on_time.dropDuplicates(["post_id"]).select(
                 "post_id", "posted_at", "ingested_at", "text",
-                F.date_trunc("hour", "posted_at").alias("window_start"))
+                utc_hour("posted_at").alias("window_start"))
             first = first.withColumn("hour_key", _hour_key("window_start"))
             earlier = cm.read_committed(spark, seen_dir, below=batch_id)
             if earlier is not None:
