@@ -32,7 +32,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     docs = _documents(spark, folder).select("doc_id", "text", "lang")
-    net = toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"), "doc_id")
+    net = toxicity.fit_toxicity(docs, labels.where(~held_out))
     return toxicity.toxicity_scores(docs, net).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "flagged")
 
