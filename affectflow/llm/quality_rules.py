@@ -42,9 +42,10 @@ def _repeated_words(words: Column) -> Column:
 def _line_fails(line: Column) -> Column:
     """No sentence mark, navigation separators between the words, symbol noise, or page furniture."""
     n = F.regexp_count(line, F.lit(WORD))
-    return (~line.rlike(SENTENCE_MARKS) | (5 * F.regexp_count(line, F.lit(r"[|»›•]")) > n)
-            | (5 * F.regexp_count(line, F.lit(SYMBOLS + "+")) > n)
-            | (line.rlike(BOILERPLATE) & (n < 40)))
+    # The cheap test of each pair comes first, so clean lines never reach the counts.
+    separated = line.rlike(r"[|»›•]") & (5 * F.regexp_count(line, F.lit(r"[|»›•]")) > n)
+    noisy = line.rlike(SYMBOLS) & (5 * F.regexp_count(line, F.lit(SYMBOLS + "+")) > n)
+    return ~line.rlike(SENTENCE_MARKS) | separated | noisy | ((n < 40) & line.rlike(BOILERPLATE))
 
 
 def quality_verdicts(docs: DataFrame, text_col: str = "text", least_words: int = 50, most_repeated: int = 50,
