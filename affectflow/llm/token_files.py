@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +17,8 @@ from affectflow.llm.id_coder import decode_ids, encode_ids
 from affectflow.llm.textarrays import slices
 
 BLOCK_TOKENS = 1 << 20
+#: Words that byte-level tokenizers cut between the groups, so that each part can be encoded apart.
+_PARTS = re.compile(r"( ?[A-Za-z]+)([.,]?)(\n?)([A-Za-z]*)")
 
 
 class WordwiseTokenizer:
@@ -22,10 +26,11 @@ class WordwiseTokenizer:
 
     Byte-level tokenizers cut a text before every single space between words, so the pieces
     between such spaces can be encoded apart and remembered.  Texts with two spaces in a row
-    are encoded as a whole.
+    are encoded as a whole.  Spark runs a task on every core, so the library's own threads are off.
     """
 
     def __init__(self, definition: str, cache_size: int = 800_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._cache: dict[str, list[int]] = {}
@@ -33,7 +38,7 @@ class WordwiseTokenizer:
         self.vocabulary = self._tokenizer.get_vocab_size()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[list[int]]:
         """The ids of every text; null has none."""
@@ -43,7 +48,12 @@ class WordwiseTokenizer:
             self._cache.clear()
         cache = self._cache
         new = list({w for text in words for w in text} - cache.keys())
-        cache.update(zip(new, self._encode(new)))
+        parts = {w: [p for p in m.groups() if p] if (m := _PARTS.fullmatch(w)) else [w] for w in new}
+        unknown = list({p for x in parts.values() for p in x} - cache.keys())
+        cache.update(zip(unknown, self._encode(unknown)))
+        for word, x in parts.items():
+            if len(x) > 1:
+                cache[word] = [i for p in x for i in cache[p]]
         for text in words:
             ids: list[int] = []
             for word in text:
