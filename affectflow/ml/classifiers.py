@@ -19,16 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affectflow.ml.stages import ScaledLogisticRegression
-from affectflow.operators.sizing import collect_small
 
 LABEL_INDEX = "__label_idx"
-MAX_CLASSES = 10_000
 
 
 def class_labels(df: DataFrame, label_col: str) -> list[str]:
-    """Distinct labels in code-point order (bounded by the number of classes)."""
-    rows = collect_small(df.select(label_col).where(F.col(label_col).isNotNull()).distinct(),
-                         MAX_CLASSES, "label set")
+    """Distinct labels in code-point order; the fitted model holds them all, too."""
+    rows = df.select(label_col).where(F.col(label_col).isNotNull()).distinct().collect()
     return sorted(r[label_col] for r in rows)
 
 

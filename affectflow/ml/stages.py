@@ -162,13 +162,26 @@ class TfidfFeaturizer(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadabl
 def featurizer_model(terms: list[str], idf: list[float], input_col: str, output_col: str,
                      sublinear: bool) -> PipelineModel:
     terms_stage = SQLTransformer(
-        statement=f"SELECT *, {fx.terms_sql('`' + input_col + '`')} AS __terms FROM __THIS__")
+        statement=f"SELECT *, {fx.TERMS_SQL} AS __terms FROM "
+                  f"(SELECT *, {fx.term_tokens_sql('`' + input_col + '`')} AS __toks FROM __THIS__)")
     counts = CountVectorizerModel.from_vocabulary(terms, inputCol="__terms", outputCol="__tf")
     weigh = TfidfWeighting(inputCol="__tf", outputCol=output_col, idf=idf, sublinear=sublinear,
-                           dropCols=["__terms", "__tf"])
+                           dropCols=["__toks", "__terms", "__tf"])
     return PipelineModel([terms_stage, counts, weigh])
 
 
+def named_weights(features: str, terms: list[str]) -> F.Column:
+    """The non-zero entries of a TF-IDF vector: struct of terms in vocabulary order and weights."""
+    names = np.array(terms, dtype=object)
+
+    @F.pandas_udf("terms array<string>, weights array<double>")
+    def named(vectors: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"terms": [names[np.asarray(i, dtype=np.int64)].tolist() for i in vectors["indices"]],
+                             "weights": vectors["values"]})
+
+    return named(F.col(features))
+
+
 class ScaledLogisticRegression(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Multinomial L2 logistic regression with the C-scaled objective."""
 

@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affectflow.functions import text as tx
-from affectflow.operators.sizing import broadcast_if_small, collect_small
+from affectflow.operators.regroup import carried, exploded
+from affectflow.operators.sizing import broadcast_if_small
 from affectflow.sources.lexical import one_lemma_per_word
 
-# A stop list is a small closed word class; larger inputs are almost certainly
-# the wrong table.
-MAX_STOP_WORDS = 100_000
-
 
 def cleaned_tokens(text_col: str = "text", remove_emojis: bool = False,
                    normalized: bool = False) -> F.Column:
@@ -43,22 +40,21 @@ def replace_by_lemma(df: DataFrame, lemmas: DataFrame, key: str, tokens_col: str
     lem = broadcast_if_small(one_lemma_per_word(lemmas).select(
         F.col("word").alias("__w"), F.col("lemma").alias("__l")))
     carry = [c for c in df.columns if c != key]
-    exploded = df.select(*df.columns, F.posexplode_outer(tokens_col).alias("__pos", "__tok"))
-    joined = exploded.join(lem, exploded["__tok"] == lem["__w"], "left")
+    tokens = exploded(df, key, tokens_col, "__tok", carry)
+    joined = tokens.join(lem, tokens["__tok"] == lem["__w"], "left")
     entry = F.when(F.col("__pos").isNotNull(),
                    F.struct(F.col("__pos").alias("p"),
                             F.coalesce(F.col("__l"), F.col("__tok")).alias("t")))
     out = joined.groupBy(key).agg(
-        *[F.any_value(c).alias(c) for c in carry],
+        *carried(carry),
         F.array_sort(F.collect_list(entry)).alias("__entries"),
     )
     return out.withColumn(out_col, F.transform("__entries", lambda e: e["t"])).drop("__entries")
 
 
 def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """Distinct stop words collected for a JVM-side hash-set filter (size-checked)."""
-    rows = collect_small(stop_words.select("word").where(F.col("word").isNotNull()).distinct(),
-                         MAX_STOP_WORDS, "stop list")
+    """Distinct stop words for a JVM-side hash-set filter: a closed word class, whatever the corpus."""
+    rows = stop_words.select("word").where(F.col("word").isNotNull()).distinct().collect()
     return sorted(r["word"] for r in rows)
 
 

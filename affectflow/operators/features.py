@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from affectflow.operators.regroup import carried, exploded
 from affectflow.operators.sizing import broadcast_if_small
 
-# SQL for the TF-IDF terms of a text column: unigrams then bigrams.
+# SQL for the TF-IDF terms, unigrams then bigrams, of a __toks column with the tokens of a text.
+# As a column of its own, the tokens are extracted once.
 TERMS_SQL = (
     "concat(__toks, zip_with("
     "slice(__toks, 1, greatest(size(__toks) - 1, 0)), "
@@ -34,13 +36,9 @@ def term_tokens_sql(text_col: str) -> str:
     return f"regexp_extract_all(lower(coalesce({text_col}, '')), '[\\\\p{{L}}\\\\p{{N}}_]{{2,}}', 0)"
 
 
-def terms_sql(text_col: str) -> str:
-    """SQL expression: unigram and bigram terms of ``text_col``."""
-    return TERMS_SQL.replace("__toks", term_tokens_sql(text_col))
-
-
 def with_terms(df: DataFrame, text_col: str, out_col: str = "terms") -> DataFrame:
-    return df.withColumn(out_col, F.expr(terms_sql(text_col)))
+    return df.withColumn("__toks", F.expr(term_tokens_sql(text_col))).withColumn(
+        out_col, F.expr(TERMS_SQL)).drop("__toks")
 
 
 def ngram_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
@@ -52,7 +50,7 @@ def ngram_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
     so neither adds a shuffle.
     """
     docs = df.select(key, text_col).repartition(key)
-    terms = docs.select(key, F.explode(F.expr(terms_sql(text_col))).alias("term"))
+    terms = with_terms(docs, text_col).select(key, F.explode("terms").alias("term"))
     counts = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
     return counts.withColumn("n", F.when(F.instr("term", " ") > 0, 2).otherwise(1))
 
@@ -135,10 +133,10 @@ def mean_vectors(df: DataFrame, key: str, tokens_col: str, vectors: DataFrame,
     """
     carry = list(carry or [])
     vec = broadcast_if_small(vectors.select(F.col("word").alias("__w"), "vector"))
-    toks = df.select(key, *carry, F.explode_outer(tokens_col).alias("__t"))
+    toks = exploded(df, key, tokens_col, "__t", carry)
     hits = toks.join(vec, toks["__t"] == vec["__w"], "left")
     sums = hits.groupBy(key).agg(
-        *[F.any_value(c).alias(c) for c in carry],
+        *carried(carry),
         F.count("vector").alias("known_tokens"),
         *[F.sum(F.col("vector")[i]).alias(f"__s{i}") for i in range(dim)])
     mean = F.array(*[F.coalesce(F.col(f"__s{i}") / F.col("known_tokens"), F.lit(0.0))

@@ -13,6 +13,7 @@ from affectflow.constants import (EKMAN_NEUTRAL_ID, EKMAN7, SCHEME_EKMAN7_IDS,
                                   SCHEME_EKMAN7_NAMES, SCHEME_PLUTCHIK9_WORDS,
                                   SCHEME_SOURCE28_NAMES)
 from affectflow.functions import text as tx
+from affectflow.operators.regroup import carried, exploded
 from affectflow.operators.sizing import broadcast_if_small
 from affectflow.sources.lexical import scheme
 
@@ -53,11 +54,11 @@ def resolve_label_names(df: DataFrame, label_maps: DataFrame, key: str = "commen
     names = broadcast_if_small(id_names(label_maps).select(
         F.col("source_id").alias("__sid"), F.col("name").alias("__name")))
     carry = [c for c in df.columns if c != key]
-    exploded = df.select(*df.columns, F.posexplode_outer(ids_col).alias("__pos", "__id"))
-    joined = exploded.join(names, exploded["__id"] == names["__sid"], "left")
+    ids = exploded(df, key, ids_col, "__id", carry)
+    joined = ids.join(names, ids["__id"] == names["__sid"], "left")
     entry = F.when(F.col("__pos").isNotNull(),
                    F.struct(F.col("__pos").alias("p"), F.col("__name").alias("n")))
-    out = joined.groupBy(key).agg(*[F.any_value(c).alias(c) for c in carry],
+    out = joined.groupBy(key).agg(*carried(carry),
                                   F.array_sort(F.collect_list(entry)).alias("__e"))
     return out.withColumn(out_col, F.transform("__e", lambda e: e["n"])).drop("__e")
 
@@ -119,7 +120,7 @@ def label_id_distribution(df: DataFrame, label_maps: DataFrame, split_col: str =
     counts = ids.groupBy(split_col, "label_id").agg(F.count(F.lit(1)).alias("comments"))
     names = broadcast_if_small(id_names(label_maps).select(
         F.col("source_id").alias("__sid"), F.col("name").alias("label_name")))
-    out = counts.join(F.broadcast(per_split), split_col).join(
+    out = counts.join(per_split, split_col).join(
         names, F.col("label_id") == F.col("__sid"), "left")
     return out.select(split_col, "label_id", "label_name", "comments",
                       (F.col("comments") / F.col("__split_rows")).alias("share"))

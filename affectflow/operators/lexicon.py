@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from affectflow.constants import EMOTIONS, LEXICON_CATEGORIES, NEUTRAL
 from affectflow.functions import text as tx
+from affectflow.operators.regroup import carried, exploded
 from affectflow.operators.sizing import broadcast_if_small
 from affectflow.sources.lexical import lexicon_flags
 
@@ -31,10 +32,10 @@ def emotion_counts(df: DataFrame, pairs: DataFrame, key: str = "post_id",
     flags = broadcast_if_small(lexicon_flags(pairs))
     toks = F.col(tokens_col) if tokens_col else tx.letter_runs(tx.prepare_text(text_col))
     carry = [c for c in df.columns if c != key]
-    exploded = df.select(*df.columns, F.explode_outer(toks).alias("__word"))
-    joined = exploded.join(flags, exploded["__word"] == flags["word"], "left")
+    words = exploded(df, key, toks, "__word", carry)
+    joined = words.join(flags, words["__word"] == flags["word"], "left")
     return joined.groupBy(key).agg(
-        *[F.any_value(c).alias(c) for c in carry],
+        *carried(carry),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in LEXICON_CATEGORIES],
     )
 

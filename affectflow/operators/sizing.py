@@ -58,11 +58,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                    F.sum(estimated_row_bytes(df)).alias("b")).first()
     n, b = stats["n"], stats["b"] or 0
     return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
-
-
-def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a table to the driver after checking it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
-    return rows

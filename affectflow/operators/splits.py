@@ -14,11 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affectflow.constants import DEFAULT_SEED
-from affectflow.operators.sizing import broadcast_if_small, collect_small
-
-# Stratification needs the per-class table on the driver; more classes than this
-# means the label column is not a class label.
-MAX_CLASSES = 100_000
+from affectflow.operators.sizing import broadcast_if_small
+from affectflow.session import job_dir
 
 # 16^3 hash buckets per stratum keeps each ranking window at a small slice of a class.
 _BUCKET_HEX = 3
@@ -67,17 +64,15 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
                      seed: int = DEFAULT_SEED, split_col: str = "split") -> DataFrame:
     """Exact stratified train/test split; a class with a single row is an error."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
-    # One row per class: small by construction, and collected once so the final
-    # plan does not recompute the class counts.
-    quota_rows = collect_small(class_quotas(counts, label, test_share), MAX_CLASSES, "class table")
-    singles = [r for r in quota_rows if r["n_c"] < 2]
-    if singles:
-        raise ValueError(f"class {singles[0][label]!r} has a single row; cannot stratify")
-    label_type = df.schema[label].dataType.simpleString()
-    quotas = df.sparkSession.createDataFrame(
-        [(r[label], int(r["test_quota"])) for r in quota_rows], f"{label} {label_type}, test_quota bigint")
+    # Written once, so that the final plan does not count the classes again.
+    path = job_dir(df.sparkSession, "class_quotas")
+    class_quotas(counts, label, test_share).write.parquet(path)
+    quotas = df.sparkSession.read.parquet(path)
+    single = quotas.where("n_c < 2").first()
+    if single:
+        raise ValueError(f"class {single[label]!r} has a single row; cannot stratify")
     ranked = rank_by_hash(df, [label], key, seed)
-    out = ranked.join(F.broadcast(quotas), label)
+    out = ranked.join(quotas.select(label, "test_quota"), label)
     return out.withColumn(
         split_col, F.when(F.col("__rank") <= F.col("test_quota"), "test").otherwise("train")
     ).drop("__rank", "__h", "test_quota")

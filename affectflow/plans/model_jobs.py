@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from affectflow.constants import PLUTCHIK9
 from affectflow.functions import text as tx
 from affectflow.ml import classifiers as clf
-from affectflow.ml.stages import TextCleaner, TfidfFeaturizer
+from affectflow.ml.stages import TextCleaner, TfidfFeaturizer, named_weights
 from affectflow.operators import cleaning as cl
 from affectflow.operators import metrics as mx
 from affectflow.operators import splits as sp
@@ -103,6 +103,19 @@ def train_tfidf_logistic(spark: SparkSession, folder: str, model_dir: str | None
     return _score(model, test)
 
 
+def model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms and weights that the TF-IDF classifier receives for every post.
+
+    Vocabulary and idf are those of ``train_tfidf_logistic``: learned from the train rows only.
+    """
+    cleaned = _materialize(spark, text_cleaner(spark, folder).transform(
+        weak_label_corpus(spark, folder).select("post_id", "text", "split")), "cleaned_posts")
+    model = TfidfFeaturizer().fit(cleaned.where("split = 'train'"))
+    terms = model.stages[1].vocabulary
+    rows = model.transform(cleaned).select("post_id", "split", named_weights("features", terms).alias("f"))
+    return rows.select("post_id", "split", "f.terms", "f.weights", F.lit(len(terms)).alias("vocabulary_size"))
+
+
 def feature_corpus(spark: SparkSession, folder: str, corpus: DataFrame, kind: str) -> DataFrame:
     """The split corpus with a vector ``features`` column.
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from affectflow.functions import text as tx
 from affectflow.operators import cleaning as cl
 from affectflow.operators.posts import preview_posts as _preview
 from affectflow.plans.common import latest_posts, latest_posts_normalized
 from affectflow.session import job_dir, write_mode
-from affectflow.sources import tables
+from affectflow.sources import schemas, tables
+from affectflow.sources.csv_io import read_corpus_csv
+from affectflow.sources.csv_io import write_processed_csv as _write_csv
 from affectflow.plans import sql_parts as sq
 
 
@@ -122,6 +125,23 @@ def preprocess_posts_to_folder(spark: SparkSession, folder: str,
                        F.from_json("processed", "array<string>").alias("processed"))
 
 
+def write_processed_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All rows of posts with the cleaned tokens of their own text, written as CSV and read back.
+
+    Each distinct text is cleaned once and joined back to the rows that hold it.
+    """
+    out_dir = out_dir or job_dir(spark, "processed_csv")
+    posts = tables.read_posts(spark, folder).withColumn("__text", F.coalesce("text", F.lit("")))
+    texts = posts.select("__text").distinct().withColumn("__normalized", tx.normalize_text("__text"))
+    tokens = cl.preprocess_tokens(texts, lemma_table(spark, folder), stop_table(spark, folder), key="__text",
+                                  text_col="__normalized", out_col="processed", normalized=True)
+    rows = posts.join(tokens.select("__text", "processed"), "__text")
+    _write_csv(rows.select(*schemas.POSTS.names, "processed"), out_dir, mode=write_mode(spark, out_dir))
+    columns = T.StructType([*schemas.POSTS.fields, T.StructField("processed", T.StringType())])
+    return read_corpus_csv(spark, out_dir, columns).withColumn(
+        "processed", F.from_json("processed", "array<string>"))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 PREPARE_POST_TEXT_SQL = (
     "WITH " + sq.LATEST_POSTS_CTE + " SELECT post_id, trim(coalesce(text, ''), "

@@ -8,7 +8,8 @@ earlier batches only reads the hour partitions the batch touches; since late row
 are dropped, hours older than the lateness limit never receive rows in ingestion
 order, which bounds the state a batch reads.  Finished windows (those whose end
 plus the lateness limit lies before the newest ingestion time seen) are appended
-to the output table.  The newest ingestion time is kept as one small mark row per
+to the output table.  A post that arrives after its window was written appends the window
+again with its new counts; ``finished_windows`` returns the newest ones.  The newest ingestion time is kept as one small mark row per
 batch, and a batch counts only the hours it touched or that its mark newly closed,
 so its work stays proportional to the batch rather than to the stream's history.
 
@@ -59,6 +60,15 @@ def _newest_and_before(spark: SparkSession, mark: str, marks_dir: str, batch_id:
     return r["newest"], r["before_s"]
 
 
+def finished_windows(spark: SparkSession, base: str) -> DataFrame | None:
+    """window_start, dominant_emotion, posts of every finished window, late arrivals included."""
+    rows = cm.read_committed(spark, os.path.join(base, "finished_windows"))
+    if rows is None:
+        return None
+    newest = rows.groupBy("window_start").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["window_start", "batch"]).select("window_start", "dominant_emotion", "posts")
+
+
 def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, base: str,
                           lateness_hours: int = 2, files_per_trigger: int = 1) -> DataFrame:
     seen_dir = os.path.join(base, "posts")
@@ -106,10 +116,8 @@ def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, ba
             candidate = candidate | (F.col("hour_key") >= F.lit(first_open))
         closed = seen.where(candidate & (
             F.col("window_start") + F.expr("INTERVAL 1 HOUR") + late <= F.lit(newest)))
-        done = closed.groupBy("window_start", "dominant_emotion").agg(F.count(F.lit(1)).alias("posts"))
-        already = cm.read_committed(spark, finished_dir, below=batch_id)
-        if already is not None:
-            done = done.join(already.select("window_start").distinct(), "window_start", "left_anti")
+        done = closed.groupBy("window_start", "dominant_emotion").agg(
+            F.count(F.lit(1)).alias("posts")).withColumn("batch", F.lit(batch_id).cast("bigint"))
         cm.write_once(spark, finished_dir, name, lambda p: done.write.parquet(p))
 
     q = (read_posts_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle)

@@ -135,16 +135,11 @@ def test_hourly_stream_matches_batch(spark, sf001):
     final = sorted(map(tuple, got.collect()))
     assert final == sorted(map(tuple, want.collect()))
 
-    # Finished windows are written once, by one batch, with counts no larger than the
-    # final ones (posts that arrive after a window finished only reach the final table).
-    from affectflow.sources import committed as cm
-    finished = cm.read_committed(spark, os.path.join(base, "finished_windows")).collect()
+    # Finished windows hold their final counts, also where posts arrived after they were written.
+    finished = sorted(map(tuple, hourly.finished_windows(spark, base).collect()))
     assert finished, "no window finished"
-    keys = [(r["window_start"], r["dominant_emotion"]) for r in finished]
-    assert len(keys) == len(set(keys))
-    final_counts = {(w, e): n for w, e, n in final}
-    assert all(0 < r["posts"] <= final_counts[(r["window_start"], r["dominant_emotion"])]
-               for r in finished)
+    windows = {w for w, _, _ in finished}
+    assert finished == [row for row in final if row[0] in windows]
 
 
 def test_upsert_law(spark, sf001):
@@ -282,3 +277,21 @@ def test_embedding_pipeline_from_raw_text(spark, sf001, tmp_path):
     after = sorted(model_jobs._score(PipelineModel.load(path), test).select(
         "post_id", "prediction").collect())
     assert before == after
+
+
+def test_processed_csv_keeps_every_row_and_text(spark, sf001):
+    columns = tables.read_posts(spark, sf001).columns
+    out = text_jobs.write_processed_csv(spark, sf001)
+    assert out.select(columns).exceptAll(tables.read_posts(spark, sf001)).isEmpty()
+    assert tables.read_posts(spark, sf001).exceptAll(out.select(columns)).isEmpty()
+    assert out.where("processed is null").isEmpty()
+    assert out.groupBy("text").agg(F.count_distinct("processed").alias("n")).where("n > 1").isEmpty()
+
+
+def test_model_features_are_unit_vectors_of_known_terms(spark, sf001):
+    from affectflow.plans import model_jobs
+    rows = model_jobs.model_features(spark, sf001).collect()
+    assert len(rows) == len({r["post_id"] for r in rows}) and {r["split"] for r in rows} == {"train", "test"}
+    for r in rows:
+        assert r["terms"] == sorted(set(r["terms"])) and len(r["terms"]) == len(r["weights"])
+        assert not r["weights"] or abs(sum(w * w for w in r["weights"]) - 1) < 1e-9

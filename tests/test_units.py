@@ -222,15 +222,26 @@ def test_preprocess_tokens_lemmas_and_stop_words(spark):
 
 def test_csv_round_trip(spark, tmp_path):
     from affectflow.sources.csv_io import read_corpus_csv, write_processed_csv
-    # Made-up rows: quotes, a newline inside a field and padding.
-    rows = [(1, '  say "hi"\nthen go  ', ["say", "hi"]), (2, "", []), (3, "plain", ["plain"])]
+    # Made-up rows: quotes, line breaks inside a field, padding, an empty text and none at all.
+    rows = [(1, '  say "hi"\nthen go  ', ["say", "hi"]), (2, "", []), (3, "plain", ["plain"]), (4, None, []),
+            (5, "a\r\nb\\", []), (6, '"', []), (7, "nan", []), (8, "x\r", []), (9, "\\\"", []), (10, " ", [])]
     df = spark.createDataFrame(rows, "doc_id long, text string, processed array<string>")
     path = str(tmp_path / "csv")
     write_processed_csv(df, path)
     back = read_corpus_csv(spark, path, "doc_id long, text string, processed string")
     got = {r["doc_id"]: (r["text"], r["processed"]) for r in back.collect()}
-    assert got[1] == ('  say "hi"\nthen go  ', '["say","hi"]')
-    assert got[3] == ("plain", '["plain"]')
+    assert {k: text for k, (text, _) in got.items()} == {k: text for k, text, _ in rows}
+    assert got[1][1] == '["say","hi"]' and got[2][1] == "[]"
+
+
+def test_tokens_carry_other_columns_once(spark):
+    from affectflow.operators.regroup import carried, exploded
+    df = spark.createDataFrame([(1, ["a", "b", "c"], "long text"), (2, [], "other"), (3, None, None)],
+                               "k long, tokens array<string>, text string")
+    rows = exploded(df, "k", "tokens", "token", ["text"])
+    assert rows.where("text is not null").count() == 2 and rows.count() == 5
+    back = rows.groupBy("k").agg(*carried(["text"]), F.count("token").alias("n"))
+    assert sorted(map(tuple, back.collect())) == [(1, "long text", 3), (2, "other", 0), (3, None, 0)]
 
 
 def test_broadcast_check_counts_bytes_not_only_rows(spark):
