@@ -89,10 +89,11 @@ def _forest(batches: Iterator[pa.RecordBatch], links_of: Callable[[pa.Table], li
 def proposed_links(texts: DataFrame, threshold: float, limit: int = 8192) -> DataFrame:
     """Links between texts that share a band and whose signatures look similar enough.
 
-    The estimate may fall 3.5 standard deviations below the threshold.  Only a spanning forest
+    The estimate may fall five standard deviations below the threshold, so that it misses no more
+    pairs than the bands do.  Only a spanning forest
     of each bucket is returned.
     """
-    least = threshold - 3.5 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
+    least = threshold - 5 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
 
     def alike(group: pa.Table) -> list[tuple[int, int]]:
         signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint32).reshape(group.num_rows, -1)
