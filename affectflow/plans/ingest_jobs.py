@@ -54,12 +54,12 @@ def upsert_post_revisions(spark: SparkSession, folder: str,
     posts = tables.read_posts(spark, folder)
     cut = utc_moment(cutoff)
     table = LatestByKeyTable(spark, base, "post_id", "revision")
-    initial = table.merge(posts.where(F.col("ingested_at") < cut), 0)
-    before = initial.select("post_id", F.col("revision").alias("old_revision"))
+    table.merge(posts.where(F.col("ingested_at") < cut), 0)
+    before = table.read(through=0).select("post_id", F.col("revision").alias("old_revision"))
     batch = posts.where(F.col("ingested_at") >= cut)
-    merged = table.merge(batch, 1)
+    table.merge(batch, 1)
     touched = batch.select("post_id").distinct()
-    now = merged.select("post_id", F.col("revision").alias("new_revision"))
+    now = table.read(through=1).select("post_id", F.col("revision").alias("new_revision"))
     out = touched.join(now, "post_id").join(before, "post_id", "left")
     action = (F.when(F.col("old_revision").isNull(), "insert")
               .when(F.col("new_revision") > F.col("old_revision"), "update")

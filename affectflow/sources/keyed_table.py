@@ -1,13 +1,10 @@
 """A table holding the latest version of each key, merged batch by batch.
 
-Rows are hash-bucketed by key (``bucket = pmod(xxhash64(key), buckets)``).  A
-merge reads only the buckets the batch touches, merges them with the batch
-(higher version wins) and writes their complete new content as a new table
-version, partitioned by bucket.  The current table is, per bucket, the newest
-committed version holding that bucket.  Nothing is ever deleted or overwritten:
-a crashed merge leaves an uncommitted folder that is never read, and replaying
-a batch id that already committed changes nothing.  A merge is idempotent, so
-replaying a batch whose version did not commit gives the same table.
+A merge appends the batch's newest row of each key as one unit, so its cost depends on the batch
+alone.  Readers take the highest version of each key over all committed units.  ``compact``
+writes these rows as one unit that stands for all units so far, so that reads stay short.
+Nothing is ever deleted or overwritten: a crashed write leaves an uncommitted folder that is never
+read, and replaying a batch id that already committed changes nothing.
 """
 
 from __future__ import annotations
@@ -21,68 +18,43 @@ from affectflow.sources import committed as cm
 
 
 class LatestByKeyTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, version: str,
-                 buckets: int = 64):
-        self.spark, self.path, self.key, self.version, self.buckets = (
-            spark, path.rstrip("/"), key, version, buckets)
-        # Committed version folders never change, so their bucket lists are listed once.
-        self._buckets_in: dict[str, list[int]] = {}
+    def __init__(self, spark: SparkSession, path: str, key: str, version: str):
+        self.spark, self.path, self.key, self.version = spark, path.rstrip("/"), key, version
 
     @property
     def versions_path(self) -> str:
         return os.path.join(self.path, "versions")
 
-    def bucket_of(self, col: str | None = None) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
-
-    def _current_buckets(self) -> dict[int, str]:
-        """bucket -> folder of the newest committed version holding it."""
-        newest: dict[int, str] = {}
-        for name, folder in sorted(cm.committed_all(self.spark, self.versions_path).items()):
-            if folder not in self._buckets_in:
-                self._buckets_in[folder] = [int(d.split("=", 1)[1])
-                                            for d in cm.list_dirs(self.spark, folder)
-                                            if d.startswith("bucket=")]
-            for b in self._buckets_in[folder]:
-                newest[b] = folder
-        return newest
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
-        current = self._current_buckets()
-        if buckets is not None:
-            current = {b: v for b, v in current.items() if b in set(buckets)}
-        if not current:
-            return None
-        by_version: dict[str, list[int]] = {}
-        for b, v in current.items():
-            by_version.setdefault(v, []).append(b)
-        parts = [self.spark.read.option("basePath", v).parquet(
-            *[os.path.join(v, f"bucket={b}") for b in sorted(bs)])
-            for v, bs in sorted(by_version.items())]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    @property
+    def compacted_path(self) -> str:
+        return os.path.join(self.path, "compacted")
+
+    def _units(self, through: int | None = None) -> tuple[str | None, dict[str, str]]:
+        """The newest compacted folder and the batches (name -> folder) that it does not hold."""
+        compacted, batches = ({n: p for n, p in cm.committed_all(self.spark, path).items()
+                               if through is None or int(n) <= through}
+                              for path in (self.compacted_path, self.versions_path))
+        newest = max(compacted, default="")
+        return compacted.get(newest), {n: p for n, p in batches.items() if n > newest}
+
+    def read(self, through: int | None = None) -> DataFrame | None:
+        """The latest row of each key, as it was after batch ``through``; None before the first merge."""
+        compacted, batches = self._units(through)
+        paths = [p for p in (compacted, *batches.values()) if p]
+        return self.latest(self.spark.read.parquet(*paths)) if paths else None
 
     def latest(self, df: DataFrame) -> DataFrame:
         w = Window.partitionBy(self.key).orderBy(F.col(self.version).desc())
         return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
-    def merge(self, updates: DataFrame, seq: int) -> DataFrame:
-        """Merge ``updates`` as version ``seq`` (increasing, stable across replays) and
-        return the new content of the touched buckets."""
-        name = f"{seq:020d}"
-        done = cm.committed(self.spark, self.versions_path, name)
-        if done is None:
-            upd = self.latest(updates).withColumn("bucket", self.bucket_of())
-            touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-            old = self.read(touched)
-            merged = self.latest(old.unionByName(upd)) if old is not None else upd
-
-            def write(path: str) -> None:
-                merged.write.partitionBy("bucket").parquet(path)
-
-            done = cm.write_once(self.spark, self.versions_path, name, write)
-        # Declared, because a batch without rows leaves no file to take the schema from.
-        schema = updates.withColumn("bucket", F.lit(0)).schema
-        return self.spark.read.schema(schema).parquet(done)
+    def merge(self, updates: DataFrame, seq: int) -> None:
+        """Merge ``updates`` as batch ``seq`` (increasing, stable across replays)."""
+        cm.write_once(self.spark, self.versions_path, f"{seq:020d}",
+                      lambda path: self.latest(updates).write.parquet(path))
+
+    def compact(self, least: int = 64) -> None:
+        """Gather all batches so far in one unit, if at least ``least`` came since the last time."""
+        _, batches = self._units()
+        if batches and len(batches) >= least:
+            cm.write_once(self.spark, self.compacted_path, max(batches),
+                          lambda path: self.read().write.parquet(path))

@@ -5,6 +5,7 @@ import pytest
 from affectflow.operators.splits import class_quotas
 from affectflow.plans import analytics_jobs, ingest_jobs
 from affectflow.session import job_dir, write_mode
+from affectflow.sources.committed import exists
 from affectflow.sources.keyed_table import LatestByKeyTable
 
 
@@ -33,9 +34,29 @@ def test_dates_are_utc_in_every_session(spark, sf0001, job):
 def test_a_batch_without_rows_can_be_merged_and_replayed(spark):
     table = LatestByKeyTable(spark, job_dir(spark, "keyed"), "k", "v")
     empty = spark.createDataFrame([], "k long, v int")
-    assert table.merge(empty, 0).count() == 0
-    assert table.merge(empty, 0).count() == 0
-    assert table.merge(spark.createDataFrame([(1, 1), (1, 2)], "k long, v int"), 1).select("k", "v").collect() == [(1, 2)]
+    for _ in range(2):
+        table.merge(empty, 0)
+        assert table.read().count() == 0
+    table.merge(spark.createDataFrame([(1, 1), (1, 2)], "k long, v int"), 1)
+    assert table.read().collect() == [(1, 2)]
+
+
+def test_the_highest_version_stays_in_any_order_and_after_compaction(spark):
+    table = LatestByKeyTable(spark, job_dir(spark, "keyed"), "k", "v")
+    assert table.read() is None
+    table.compact(least=1)
+    batches = [[(1, 3), (2, 1)], [(1, 2), (3, 1)], [(2, 5)]]
+    for seq, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(rows, "k long, v int"), seq)
+    table.compact(least=4)
+    assert not exists(spark, table.compacted_path)
+    for _ in range(2):
+        assert sorted(table.read().collect()) == [(1, 3), (2, 5), (3, 1)]
+        table.compact(least=3)
+    table.merge(spark.createDataFrame([(2, 9)], "k long, v int"), 2)
+    table.merge(spark.createDataFrame([(1, 1), (3, 2)], "k long, v int"), 3)
+    assert sorted(table.read().collect()) == [(1, 3), (2, 5), (3, 2)]
+    assert sorted(table.read(through=1).collect()) == [(1, 3), (2, 1), (3, 1)]
 
 
 def test_each_call_has_its_own_folder_and_only_own_output_is_replaced(spark):
