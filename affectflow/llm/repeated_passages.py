@@ -130,6 +130,9 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "meeting", "size", SHARD_BYTES):
+            # Meetings of one anchor share blocks; a piece met twice in one table is no repetition.
+            twice = group.select(["anchor", "node"]).to_pandas().duplicated().to_numpy()
+            group = group.filter(pa.array(~twice)).combine_chunks()
             piece, first, last = repeated_windows(group.column("piece").to_pylist(), group.column("copies").to_numpy(), length)
             at = pa.array(piece)
             yield from group.select(["anchor", "node"]).take(at).append_column("from", [pa.array(first)]).append_column(
