@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: A line needs one of these marks somewhere: the ends of sentences and clauses of many scripts.
-SENTENCE_MARKS = r"[.!?…:;。！？؟।]"
+#: The ends of sentences in many scripts.
+STOPS = ".!?…。！？．｡؟۔।॥։።፧፨།༎။។៕"
+#: A paragraph needs one of these somewhere: the end of a sentence or clause, or a letter of Thai or Lao, which write none.
+SENTENCE_MARKS = rf"[{STOPS}:;؛\p{{IsThai}}\p{{IsLao}}]"
+#: A paragraph goes on over line breaks until a blank line or a line that ends a sentence.
+PARAGRAPH_ENDS = rf"\n(?:[\x20\x09-\x0D]*\n|(?<=[{STOPS}][\"'”’»)\]]{{0,3}}[\x20\x09\x0D]{{0,3}}\n))"
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = (r"(?i)all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|"
                r"enable javascript|javascript is (disabled|required)|skip to (main )?content|sign up for our newsletter|"
@@ -40,19 +44,20 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _line_fails(line: Column) -> Column:
-    """No sentence mark, navigation separators between the words, symbol noise, or page furniture."""
+    """Navigation separators between the words, symbol noise, or page furniture."""
     n = F.regexp_count(line, F.lit(WORD))
     # The cheap test of each pair comes first, so clean lines never reach the counts.
     separated = line.rlike(r"[|»›•]") & (5 * F.regexp_count(line, F.lit(r"[|»›•]")) > n)
     noisy = line.rlike(SYMBOLS) & (5 * F.regexp_count(line, F.lit(SYMBOLS + "+")) > n)
-    return ~line.rlike(SENTENCE_MARKS) | separated | noisy | ((n < 40) & line.rlike(BOILERPLATE))
+    return separated | noisy | ((n < 40) & line.rlike(BOILERPLATE))
 
 
 def quality_verdicts(docs: DataFrame, text_col: str = "text", least_words: int = 50, most_repeated: int = 50,
                      most_lost: int = 50) -> DataFrame:
     """``docs`` with counts, ``base_failed``, ``cleaned_text``, ``lost_chars`` and ``kept``.
 
-    ``cleaned_text`` holds the lines that pass the line rules.  ``kept`` is false for documents
+    ``cleaned_text`` holds the lines that pass the line rules and belong to a paragraph with a
+    sentence mark, as a sentence may run over several lines.  ``kept`` is false for documents
     with fewer than ``least_words`` words, with more than ``most_repeated`` percent of them in
     repeated three-word windows, or that lose more than ``most_lost`` percent of their characters
     to the line rules.  A null text counts as empty.  Columns of ``docs`` with the new names are
@@ -62,7 +67,9 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", least_words: int =
     facts = docs.withColumns({
         "_words": F.filter(F.split(text, BLANKS), lambda w: w != ""),
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
-    good = F.filter("_lines", lambda line: ~_line_fails(line))
+    paragraphs = F.filter(F.split(text, PARAGRAPH_ENDS), lambda p: p.rlike("[.!?:;]") | p.rlike(SENTENCE_MARKS))
+    good = F.flatten(F.transform(paragraphs, lambda p: F.filter(
+        F.split(p, "\n"), lambda line: line.rlike(WORD) & ~_line_fails(line))))
     facts = facts.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
