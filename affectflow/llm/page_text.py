@@ -20,12 +20,23 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements that never hold text of the article.
 NEVER = frozenset("script style head title noscript template iframe object svg canvas math nav footer aside form "
                   "button select textarea option dialog menu audio video".split())
-#: Parts of class names and ids that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|notification|alert|popup|modal|"
-    r"sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|commentlist|disqus|respond|replies|social|"
-    r"share|sharing|related|recommend\w*|newsletter|subscribe|subscription|login|signup|search|pagination|pager|"
-    r"toolbar|copyright|masthead)(?:$|[\s_-])", re.I)
+#: Names of places for the texts of others, which may be marked as articles too.
+OTHERS = r"comments?|commentlist|disqus|respond|replies|related|recommend[a-z]*|sponsor[a-z]*|promo[a-z]*|ads?|advert[a-z]*"
+#: Names of other page furniture.
+FITTINGS = (r"banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|sidebar|widget|menu|nav|navbar|navigation|"
+            r"breadcrumbs?|footer|social|share|sharing|newsletter|subscribe|subscription|login|signup|search|pagination|pager|"
+            r"toolbar|copyright|masthead")
+
+
+def _names(words: str) -> re.Pattern[str]:
+    """Whole class names and ids made of ``words`` and of words that say nothing else about the content."""
+    return re.compile(rf"(?:(?:site|main|post|top|primary|secondary)[_-]+)*(?:{words})(?:[_-]+(?:{OTHERS}|{FITTINGS}|box|bar|block|"
+                      r"list|links?|buttons?|icons?|form|section|area|posts|articles|stories|\d+))*", re.I)
+
+
+OTHERS_NAMES, FITTINGS_NAMES = _names(OTHERS), _names(FITTINGS)
+#: How firmly an element is left out: not at all, unless an article is marked inside, or with all it holds.
+INSIDE, UNLESS_MARKED, OUTSIDE = range(3)
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 #: An open element of the first kind ends where one of the second kind begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -50,18 +61,20 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, bool]] = []
+        self.stack: list[tuple[str, int, bool]] = []
         self.blocks: list[Block] = []
         self.fresh = True
 
-    def _furniture(self, tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+    def _furniture(self, tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
         if tag in ("html", "body", "article", "main"):
-            return False
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        return (tag in NEVER or tag == "header" and not in_article or bool(FURNITURE.search(names))
+            return INSIDE
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+        if (tag in NEVER or tag == "header" and not in_article or any(map(OTHERS_NAMES.fullmatch, names))
                 or (attributes.get("role") or "").lower() in ROLES or "hidden" in attributes
                 or attributes.get("aria-hidden") == "true"
-                or "display:none" in (attributes.get("style") or "").replace(" ", "").lower())
+                or "display:none" in (attributes.get("style") or "").replace(" ", "").lower()):
+            return OUTSIDE
+        return UNLESS_MARKED if any(map(FITTINGS_NAMES.fullmatch, names)) else INSIDE
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" or tag == "img":
@@ -76,11 +89,14 @@ class _Blocks(HTMLParser):
                 self._pop(len(open_tags) - 1 - open_tags[::-1].index("p"))
             elif self.stack and self.stack[-1][0] in CLOSES.get(tag, ()):
                 self._pop(len(self.stack) - 1)
-        outside, in_article = (self.stack[-1][1], self.stack[-1][2]) if self.stack else (False, False)
+        outside, in_article = (self.stack[-1][1], self.stack[-1][2]) if self.stack else (INSIDE, False)
         attributes = dict(attrs)
-        article = in_article or tag in ("article", "main") or (attributes.get("role") or "") in ("main", "article") \
+        marked = tag in ("article", "main") or (attributes.get("role") or "") in ("main", "article") \
             or attributes.get("itemprop") == "articleBody"
-        self.stack.append((tag, outside or self._furniture(tag, attributes, in_article), article))
+        own = self._furniture(tag, attributes, in_article)
+        if marked:
+            outside, own = (OUTSIDE if outside == OUTSIDE else INSIDE), (OUTSIDE if own == OUTSIDE else INSIDE)
+        self.stack.append((tag, max(outside, own), in_article or marked))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -94,7 +110,7 @@ class _Blocks(HTMLParser):
         del self.stack[i:]
 
     def _add(self, data: str) -> None:
-        if self.stack and self.stack[-1][1]:
+        if self.stack and self.stack[-1][1] != INSIDE:
             return
         if self.fresh:
             if not data.strip():
@@ -113,8 +129,8 @@ class _Blocks(HTMLParser):
 def main_text(html: str | None, least: float = 0.02) -> str:
     """The blocks of the article, one per line; empty for a page without any.
 
-    Menus, forms, notices, comments and the like are left out by their elements, roles and class
-    names.  Where the page marks an article, only its blocks count.  The text length without
+    Menus, forms, notices, comments and the like are left out by their elements, roles and whole
+    class names; names like "sidebar" around a marked article do not count against it.  Where the page marks an article, only its blocks count.  The text length without
     links and the punctuation marks of a block are averaged over all blocks with its tag path,
     smoothed with those of the neighbouring blocks, and multiplied.  Paths whose mean
     product reaches ``least`` times that of the best path hold the content.
