@@ -41,6 +41,12 @@ ROLES = frozenset("navigation banner contentinfo complementary search dialog ale
 #: An open element of the first kind ends where one of the second kind begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
+#: Elements that structure the text of a section; the path before the first of them is the section's.
+PARTS = re.compile(r"(?:^|/)(?:p|h[1-6]|[uod]l|li|d[td]|table|caption|thead|tbody|tfoot|tr|t[dh]|blockquote|pre|figure|"
+                   r"figcaption|address)(?:/.*)?$")
+LISTS = frozenset("ul ol dl table".split())
+#: What a block counts at most, in characters and marks, so that one very long block does not outweigh all others.
+MOST = (2000, 25)
 MARKS = re.compile(r"[.,;:!?…。，、！？؟]")
 
 
@@ -64,6 +70,7 @@ class _Blocks(HTMLParser):
         self.stack: list[tuple[str, int, bool]] = []
         self.blocks: list[Block] = []
         self.fresh = True
+        self.lists = 0
 
     def _furniture(self, tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
         if tag in ("html", "body", "article", "main"):
@@ -89,6 +96,7 @@ class _Blocks(HTMLParser):
                 self._pop(len(open_tags) - 1 - open_tags[::-1].index("p"))
             elif self.stack and self.stack[-1][0] in CLOSES.get(tag, ()):
                 self._pop(len(self.stack) - 1)
+        self.lists += tag in LISTS and not any(t in LISTS for t, _, _ in self.stack)
         outside, in_article = (self.stack[-1][1], self.stack[-1][2]) if self.stack else (INSIDE, False)
         attributes = dict(attrs)
         marked = tag in ("article", "main") or (attributes.get("role") or "") in ("main", "article") \
@@ -115,7 +123,9 @@ class _Blocks(HTMLParser):
         if self.fresh:
             if not data.strip():
                 return
-            path = "/".join(t for t, _, _ in self.stack if t not in INLINE)
+            tags = [t for t, _, _ in self.stack if t not in INLINE]
+            # Every outermost list or table has paths of its own, so menus do not count with lists of the text.
+            path = "/".join(tags + [str(self.lists)] * (not LISTS.isdisjoint(tags)))
             self.blocks.append(Block(path, bool(self.stack) and self.stack[-1][2]))
             self.fresh = False
         self.blocks[-1].parts.append(data)
@@ -133,7 +143,9 @@ def main_text(html: str | None, least: float = 0.02) -> str:
     class names; names like "sidebar" around a marked article do not count against it.  Where the page marks an article, only its blocks count.  The text length without
     links and the punctuation marks of a block are averaged over all blocks with its tag path,
     smoothed with those of the neighbouring blocks, and multiplied.  Paths whose mean
-    product reaches ``least`` times that of the best path hold the content.
+    product reaches ``least`` times that of the best path hold the content.  Lists, tables, headings
+    and other parts that are not mostly links stay with their section, and all parts of a marked
+    article stay with the article, however short they are.
     """
     if not html:
         return ""
@@ -141,7 +153,8 @@ def main_text(html: str | None, least: float = 0.02) -> str:
     parser.feed(html)
     parser.close()
     blocks = [b for b in parser.blocks if b.text]
-    if any(b.in_article for b in blocks):
+    marked = any(b.in_article for b in blocks)
+    if marked:
         blocks = [b for b in blocks if b.in_article]
     if not blocks:
         return ""
@@ -150,6 +163,7 @@ def main_text(html: str | None, least: float = 0.02) -> str:
         paths[b.path].append(i)
     facts = np.array([(max(0, len(b.text) - b.linked), 1 + len(MARKS.findall(b.text)) * (b.linked < len(b.text) / 2))
                       for b in blocks], float)
+    facts = np.minimum(facts, MOST)
     ratios = np.empty_like(facts)
     for members in paths.values():
         ratios[members] = facts[members].mean(axis=0)
@@ -159,7 +173,14 @@ def main_text(html: str | None, least: float = 0.02) -> str:
     fused = smooth.prod(axis=1)
     scores = {path: fused[members].mean() if ratios[members[0], 0] > 0 else 0.0 for path, members in paths.items()}
     limit = least * max(scores.values())
-    return "\n".join(b.text for b in blocks if scores[b.path] >= limit and scores[b.path] > 0)
+    # Paths of mostly links are judged alone, all others with the best one of their section.
+    sections = {path: "" if marked else PARTS.sub("", path) for path, members in paths.items()
+                if 2 * sum(blocks[i].linked for i in members) < sum(len(blocks[i].text) for i in members)}
+    best = defaultdict(float)
+    for path, section in sections.items():
+        best[section] = max(best[section], scores[path])
+    kept = {path for path, score in scores.items() if score > 0 and max(score, best.get(sections.get(path), 0.0)) >= limit}
+    return "\n".join(b.text for b in blocks if b.path in kept)
 
 
 def page_texts(pages: DataFrame, html_col: str = "html") -> DataFrame:
