@@ -1,4 +1,4 @@
-"""Mixing sources to target weights: Sainte-Lague quotas of equal-token blocks in every shard."""
+"""Mixing sources to target weights: Sainte-Lague quotas of equal-token blocks, dealt over shards."""
 
 from __future__ import annotations
 
@@ -68,7 +68,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Every shard holds a seeded share of all documents.  In it, the words of each source stand in
     a seeded order, in blocks of equal size.  Sainte-Lague quotas say how many blocks the mix
-    takes of each source; the blocks follow one another from a seeded one, round and round.  A
+    takes of each source.  Every shard gives its part of them in whole blocks, and what rounding
+    leaves over goes to the next shard, so small sources meet their targets too.  The blocks follow one another from a seeded one, round and round.  A
     document is thus taken ``copies`` times whole, plus ``cut_size`` words from word ``cut_start``
     on (round the end, if need be); ``taken`` counts all these words.  The same input gives the same
     mix.  A null text has no words and is not taken.  Columns with the new names are replaced.
@@ -88,18 +89,23 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def quotas(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("source", na_position="last")
-        votes = rows["votes"].to_numpy()
-        blocks = apportion(votes, int(round(votes.sum() / BLOCK_WORDS)))
-        return pd.DataFrame({"_shard": rows["_shard"], "_source": rows["source"], "_all": rows["words"],
-                             "_take": np.minimum(blocks * BLOCK_WORDS, (ceiling * rows["words"]).astype("int64")),
+        votes = rows["target"].to_numpy()
+        return rows.assign(blocks=apportion(votes, int(round(votes.sum() / BLOCK_WORDS))))
+
+    def dealt(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_shard")
+        due = rows["blocks"] * BLOCK_WORDS * (rows["words"].cumsum() / rows["source_size"].clip(lower=1))
+        take, taken = [], 0
+        for goal, most in zip(due.tolist(), (ceiling * rows["words"]).astype("int64").tolist()):
+            take.append(max(0, min(int((goal - taken) / BLOCK_WORDS + 0.5) * BLOCK_WORDS, most)))
+            taken += take[-1]
+        return pd.DataFrame({"_shard": rows["_shard"], "_source": rows["source"], "_all": rows["words"], "_take": take,
                              "source_size": rows["source_size"], "target": rows["target"]})
 
     held = counted.groupBy("_shard", F.col("_source").alias("_s")).agg(F.sum("_size").alias("words"))
-    quota = (held.join(targets, F.col("_s").eqNullSafe(F.col("source")))
-             .withColumn("votes", F.when(F.col("source_size") > 0, F.col("words") * F.col("target") / F.col("source_size"))
-                         .otherwise(0.0))
-             .select("_shard", "source", "words", "votes", "source_size", "target").groupBy("_shard")
-             .applyInPandas(quotas, "_shard long, _source string, _all long, _take long, source_size long, target double"))
+    seats = targets.groupBy().applyInPandas(quotas, "source string, source_size long, target double, blocks long")
+    quota = (held.join(seats, F.col("_s").eqNullSafe(F.col("source"))).drop("_s").groupBy("source")
+             .applyInPandas(dealt, "_shard long, _source string, _all long, _take long, source_size long, target double"))
     placed = _places(counted, id_col).alias("d").join(
         quota.alias("q"), (F.col("d._shard") == F.col("q._shard")) & F.col("d._source").eqNullSafe(F.col("q._source")))
     blocks = F.greatest(F.ceil(F.col("_all") / BLOCK_WORDS), F.lit(1))
