@@ -17,15 +17,21 @@ DEGREE, BEAM, SLACK = 32, 96, 1.2
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
     """Vectors with one more component that gives all of them the same length, so that the
-    nearest one to a query is the one with the largest inner product."""
+    nearest one to a query is the one with the largest inner product.
+
+    That component is moved by its median, which changes no distance between the vectors and
+    keeps single precision enough when a few vectors are much longer than the others."""
     squares = (vectors ** 2).sum(axis=1)
-    return np.concatenate((vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]), axis=1).astype(np.float32)
+    height = np.sqrt(np.maximum(squares.max() - squares, 0))
+    return np.concatenate((vectors, (height - np.median(height))[:, None]), axis=1).astype(np.float32)
 
 
 def beam_search(vectors: np.ndarray, links: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int,
-                spread: int = 4) -> tuple[np.ndarray, np.ndarray]:
+                spread: int = 4, inner: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The nodes and squared distances that greedy search reaches from ``entries``, nearest first.
 
+    With ``inner``, the negative inner product takes the place of the distance.
+
     All queries advance together; each step opens the ``spread`` nearest unopened nodes of every
     beam.  A row of ``links`` that is short of neighbours is filled up with -1.
     """
@@ -35,7 +41,8 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, entries: np.ndarray, que
     own = (queries ** 2).sum(axis=1)[:, None]
 
     def distances(nodes: np.ndarray) -> np.ndarray:
-        return norms[nodes] - 2 * np.einsum("qkd,qd->qk", vectors[nodes], queries) + own
+        products = np.einsum("qkd,qd->qk", vectors[nodes], queries)
+        return -products if inner else norms[nodes] - 2 * products + own
 
     nodes = np.full((q, beam), n)
     nodes[:, :len(entries)] = entries
@@ -125,8 +132,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     """``query_id, rank, id_col, score``: the ``k`` nearest rows found for every query, itself excluded.
 
     ``queries`` are rows of the same form.  The score is the inner product in double precision;
-    ties go to smaller ids.  Rows with a null id, and vectors that are null, zero, shorter than the
-    longest, or hold null or infinite components take no part.  Equal vectors share one node of the
+    ties go to smaller ids.  Rows with a null id, and vectors that are null, zero, of another
+    length than most, or hold null or infinite components take no part.  Equal vectors share one node of the
     graph, which carries their ``k + 1`` smallest ids, as no more can be among the nearest.
     """
     def usable(df: DataFrame) -> DataFrame:
@@ -136,16 +143,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
             F.col(id_col).cast("long").alias("id"), vector.alias("v"))
 
     rows = usable(vectors)
-    count, longest = rows.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
+    lengths = rows.groupBy(F.size("v").alias("length")).count()
+    length, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
     shards = max(1, -(-count // SHARD_VECTORS))
     same = Window.partitionBy("v").orderBy("id")
-    nodes = (rows.where(F.size("v") == (longest or 0)).distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
+    nodes = (rows.where(F.size("v") == length).distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
              .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")))
 
     def index(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.assign(first=shard["ids"].str[0]).sort_values("first")
         own = np.stack(shard["v"].to_list())
         links, entries = build_graph(_lifted(own))
+        # The longest vectors lie far from the others but have the largest inner products.
+        entries = np.union1d(entries, np.argsort((own ** 2).sum(axis=1))[-8:])
         return pd.DataFrame({"shard": shard["shard"].iloc[:1], "vectors": [own.tobytes()], "links": [links.astype(np.int32).tobytes()],
                              "entries": [entries.tolist()], "ids": [np.concatenate(shard["ids"].to_list()).tolist()],
                              "sizes": [shard["ids"].str.len().tolist()]})
@@ -159,17 +169,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
                 part = frame.iloc[start:start + query_block]
                 yield pd.DataFrame({"query_ids": [part["id"].tolist()], "queries": [np.stack(part["v"].to_list()).tobytes()]})
 
-    blocks = (usable(queries).where(F.size("v") == (longest or 0)).distinct().mapInPandas(packed, "query_ids array<long>, queries binary")
+    blocks = (usable(queries).where(F.size("v") == length).distinct().mapInPandas(packed, "query_ids array<long>, queries binary")
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                own = np.frombuffer(row.vectors).reshape(-1, longest)
-                wanted = np.frombuffer(row.queries).reshape(-1, longest)
+                own = np.frombuffer(row.vectors).reshape(-1, length)
+                wanted = np.frombuffer(row.queries).reshape(-1, length)
                 links = np.frombuffer(row.links, np.int32).reshape(len(own), -1)
-                lifted = np.concatenate((wanted, np.zeros((len(wanted), 1))), axis=1).astype(np.float32)
-                near, _ = beam_search(_lifted(own), links, np.asarray(row.entries), lifted, BEAM)
+                near, _ = beam_search(own.astype(np.float32), links, np.asarray(row.entries), wanted.astype(np.float32), BEAM,
+                                      inner=True)
                 ends = np.cumsum(row.sizes)
                 for query_id, vector, found in zip(row.query_ids, wanted, near):
                     found = found[found < len(own)]

@@ -65,3 +65,20 @@ def test_vector_search_finds_the_nearest(spark):
     assert nearest_neighbours(frame.where("vec_id < 0"), frame).count() == 0
     few = frame.where(F.col("vec_id") < 3)
     assert nearest_neighbours(few, few).count() == 6
+
+
+def test_odd_vectors_do_not_spoil_the_search(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(3000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 10_000
+    # The last row is made up to be longer than all others.
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000, [1.0] * 17)],
+                                  "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, frame.where("vec_id % 30 = 0")).toPandas()
+    hits = 0
+    for query, part in found.groupby("query_id"):
+        order = [i for i in np.argsort(-(vectors @ vectors[query])) if i != query][:20]
+        assert (7 in order) == (7 in set(part["vec_id"]))
+        hits += len(set(order) & set(part["vec_id"]))
+    assert hits >= 0.95 * 20 * 100
