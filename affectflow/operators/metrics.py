@@ -92,6 +92,28 @@ def per_class_accuracy(cells: DataFrame, groups: list[str]) -> DataFrame:
     return out.withColumn("accuracy", (F.col("correct") / F.col("rows")).cast("double"))
 
 
+def segment_metrics(df: DataFrame, groups: list[str], dimensions: list[str]) -> DataFrame:
+    """Quality per group and value of each dimension: rows, accuracy, f1_macro and accuracy_gap,
+    the distance to the accuracy of the whole group.
+
+    ``df`` has one scored row per line with ``label``, ``prediction`` and the dimension columns.
+    Grouping sets count the cells of all dimensions in one aggregate; ``grouping`` tells a NULL
+    value, which is a value of its own, from a dimension that a set leaves out.
+    """
+    cell = [*groups, "label", "prediction"]
+    counted = df.groupingSets([[*cell, d] for d in dimensions], *cell, *dimensions).agg(
+        F.count(F.lit(1)).alias("n"), *[F.grouping(d).alias(f"__{d}") for d in dimensions])
+    name = F.coalesce(*[F.when(F.col(f"__{d}") == 0, F.lit(d)) for d in dimensions])
+    value = F.coalesce(*[F.when(F.col(f"__{d}") == 0, F.col(d).cast("string")) for d in dimensions])
+    cells = counted.select(*cell, "n", name.alias("dimension"), value.alias("value"))
+    keys = [*groups, "dimension", "value"]
+    acc = accuracy(cells, keys)
+    f1 = averaged_metrics(per_class_metrics(cells, keys), keys).select(*keys, "f1_macro")
+    whole = Window.partitionBy(*groups, "dimension")
+    gap = F.col("accuracy") - F.sum("correct").over(whole) / F.sum("rows").over(whole)
+    return join_groups(acc, f1, keys).withColumn("accuracy_gap", gap).drop("correct")
+
+
 def _group_cells(cells: DataFrame, groups: list[str]) -> DataFrame:
     """One row per group: its cell list, sorted union classes and sorted true classes."""
     return cells.groupBy(*groups).agg(

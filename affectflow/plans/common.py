@@ -28,20 +28,6 @@ def latest_posts_normalized(spark: SparkSession, folder: str, *cols: str) -> Dat
     return latest_revision(posts).drop("revision")
 
 
-def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below the shared folder and read it back.
-
-    Used where several passes read the same expensive intermediate: the passes
-    then read files instead of recomputing, and the lineage is cut, so a lost
-    executor only costs re-reading a file.
-    """
-    import uuid
-    from affectflow.session import job_dir
-    path = job_dir(spark, "stage", name, uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def lexicon(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (word, category) pairs with association 1."""
     return lexicon_pairs(tables.read_lexicon(spark, folder))

@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectflow.constants import PLUTCHIK9
+from affectflow.functions import text as tx
+from affectflow.functions.times import utc_date
 from affectflow.operators import metrics as mx
+from affectflow.operators.posts import clean_platform
+from affectflow.plans.common import latest_posts
 from affectflow.session import job_dir
 from affectflow.sources import tables
 from affectflow.plans import sql_parts as sq
@@ -65,6 +69,19 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
         *G, "row_order", "row_name", "precision", "recall", "f1", "support")
 
 
+def evaluate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every model group's quality by platform, country and month of the scored posts.
+
+    A prediction whose post is missing has a NULL value in all three dimensions.
+    """
+    posts = latest_posts(spark, folder).select(
+        "post_id", clean_platform("platform").alias("platform"), tx.py_strip("country").alias("country"),
+        F.date_format(utc_date("posted_at"), "yyyy-MM").alias("month"))
+    rows = evaluation_rows(spark, folder).select(*G, "label", "prediction", "post_id")
+    return mx.segment_metrics(rows.join(posts, "post_id", "left"), G, ["platform", "country", "month"]).select(
+        *G, "dimension", "value", "rows", "accuracy", "f1_macro", "accuracy_gap")
+
+
 def fold_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     avg = averaged_metrics(spark, folder).where(F.col("fold").isNotNull())
     keys = ["run_id", "model", "fold"]
@@ -182,3 +199,21 @@ LOGITS_TO_LABEL_SQL = (
     "['anger', 'anticipation', 'disgust', 'fear', 'joy', 'neutral', 'sadness', 'surprise', "
     "'trust'][list_position(logits, list_max(logits))] AS predicted_class FROM ev"
 )
+EVALUATE_BY_SEGMENT_SQL = (
+    "WITH " + sq.LATEST_POSTS_CTE + ", ev AS (SELECT * FROM predictions QUALIFY row_number() OVER "
+    "(PARTITION BY pred_id) = 1), seg AS (SELECT " + _G + ", label, prediction, unnest([{'d': 'platform', 'v': "
+    "lower(trim(platform, " + sq.PY_WHITESPACE_SQL + "))}, {'d': 'country', 'v': trim(country, "
+    + sq.PY_WHITESPACE_SQL + ")}, {'d': 'month', 'v': strftime(posted_at, '%Y-%m')}]) AS s FROM ev LEFT JOIN latest "
+    "USING (post_id) WHERE label IS NOT NULL AND prediction IS NOT NULL), "
+    "base AS (SELECT " + _G + ", label, prediction, s.d AS dimension, s.v AS value FROM seg), "
+    "roles AS (SELECT *, label AS class FROM base UNION ALL SELECT *, prediction FROM base WHERE prediction <> label), "
+    "f AS (SELECT " + _G + ", dimension, value, class, 2.0 * count(*) FILTER (WHERE label = prediction) / "
+    "(count(*) FILTER (WHERE label = class) + count(*) FILTER (WHERE prediction = class)) AS f1 FROM roles GROUP BY ALL), "
+    "m AS (SELECT " + _G + ", dimension, value, avg(f1) AS f1_macro FROM f GROUP BY ALL), "
+    "a AS (SELECT " + _G + ", dimension, value, count(*) AS rows, count(*) FILTER (WHERE label = prediction) AS hits "
+    "FROM base GROUP BY ALL) SELECT a.run_id, a.model, a.epoch, a.fold, a.dimension, a.value, a.rows, "
+    "a.hits / a.rows AS accuracy, m.f1_macro, a.hits / a.rows - sum(a.hits) OVER w / sum(a.rows) OVER w AS accuracy_gap "
+    "FROM a JOIN m ON a.run_id = m.run_id AND a.model = m.model AND a.epoch IS NOT DISTINCT FROM m.epoch "
+    "AND a.fold IS NOT DISTINCT FROM m.fold AND a.dimension = m.dimension AND a.value IS NOT DISTINCT FROM m.value "
+    "WINDOW w AS (PARTITION BY a.run_id, a.model, a.epoch, a.fold, a.dimension)"
+)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from affectflow.functions import text as tx
 from affectflow.operators import features as fx
 from affectflow.operators.lexicon import emotion_counts, emotion_vector_col, scores_from_counts
-from affectflow.plans.common import lexicon, stage_table
+from affectflow.plans.common import lexicon
 from affectflow.plans.label_jobs import map_names_ekman7
 from affectflow.plans.text_jobs import post_tokens
+from affectflow.session import stage_table
 from affectflow.sources import tables
 from affectflow.sources.lexical import one_vector_per_word, split_word_vectors
 

@@ -37,5 +37,8 @@ ALL: dict[str, str] = {
     "load_lexical_resources": ingest_jobs.LOAD_LEXICAL_RESOURCES_SQL,
     "author_emotion_profile": analytics_jobs.AUTHOR_EMOTION_PROFILE_SQL,
     "platform_emotion_daily": analytics_jobs.PLATFORM_EMOTION_DAILY_SQL,
+    "author_emotion_transitions": analytics_jobs.AUTHOR_EMOTION_TRANSITIONS_SQL,
+    "emotion_spikes": analytics_jobs.EMOTION_SPIKES_SQL,
+    "evaluate_by_segment": evaluation_jobs.EVALUATE_BY_SEGMENT_SQL,
     "weak_vs_human_labels": analytics_jobs.WEAK_VS_HUMAN_LABELS_SQL,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -70,6 +70,18 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "affectflow", uuid.uuid4().hex, *parts])
 
 
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared folder and read it back.
+
+    Used where several passes read the same expensive intermediate: the passes
+    then read files instead of recomputing, and the lineage is cut, so a lost
+    executor only costs re-reading a file.
+    """
+    path = job_dir(spark, "stage", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_mode(spark: SparkSession, path: str) -> str:
     """'errorifexists' on the first write to a folder, 'overwrite' on later ones.
 
