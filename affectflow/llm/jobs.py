@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectflow.llm import (byte_bpe, licence_scan, near_duplicates, page_text, quality_rules, repeated_passages,
-                            source_mix, token_files, toxicity, vector_graph)
+                            simhash, source_mix, token_files, toxicity, vector_graph)
 from affectflow.session import job_dir
 
 END_OF_DOCUMENT = 2
@@ -86,6 +86,12 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", "kept")
 
 
+def document_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document and its group: doc_id, fingerprint (hexadecimal), component_id."""
+    return simhash.close_documents(_documents(spark, folder)).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and the verdict on every document."""
     return quality_rules.quality_verdicts(_documents(spark, folder).select("doc_id", "text")).select(

@@ -51,3 +51,16 @@ def in_blocks(rows: DataFrame, key: str, weight: str, limit: int, least_rows: in
             .withColumn("_own", own).withColumn("_other", other)
             .withColumn("meeting", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")))
             .drop("_own", "_other", "_blocks"))
+
+
+def joined_lookup(rows: DataFrame, lookup: DataFrame, key: str, count: str, share: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with ``lookup``, one row per ``key``, without gathering frequent keys in one task.
+
+    ``count`` says how many of ``rows`` have the key.  At most ``share`` keys can hold a ``share``-th
+    of all rows each; these are broadcast, the others are shuffled.  Both tables are read twice.
+    """
+    total = lookup.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) * share >= F.lit(total)
+    hot, rest = lookup.where(frequent).drop(count), lookup.where(~frequent).drop(count)
+    return rows.join(F.broadcast(hot), key).unionByName(
+        rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key))
