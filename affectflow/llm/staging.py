@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affectflow.session import job_dir
@@ -22,16 +22,20 @@ def row_key(id_col: str, text_col: str):
 
 
 def numbered(df: DataFrame, column: str, name: str) -> DataFrame:
-    """``df`` with its rows numbered from 0 in the order of ``column``, nulls last.
+    """``df`` with its rows numbered from 0 in the order of ``column``, nulls last."""
+    return numbered_by(df, [F.col(column).asc_nulls_last()], name)
+
+
+def numbered_by(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with its rows numbered from 0 in the given order.
 
     The rows are sorted in ranges, and each range starts after the sizes of those before it, so
     no task sorts them all.
     """
-    ranged = staged(df.repartitionByRange(F.col(column).asc_nulls_last())
-                    .withColumn("_part", F.spark_partition_id()), "ranges")
+    ranged = staged(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    place = F.row_number().over(Window.partitionBy("_part").orderBy(F.col(column).asc_nulls_last())) - 1
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
     return (ranged.withColumn("_place", place).join(starts, "_part")
             .withColumn(name, F.col("_place") + F.col("_start")).drop("_part", "_place", "_start"))
 
