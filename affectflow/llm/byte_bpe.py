@@ -131,7 +131,7 @@ class ByteBpe:
     memory starts anew when it is full.
     """
 
-    def __init__(self, ranks: dict[bytes, int], cache_size: int = 800_000):
+    def __init__(self, ranks: dict[bytes, int], cache_size: int = 150_000):
         self.ranks = ranks
         self.pieces = [b""] * (max(ranks.values(), default=-1) + 1)
         for piece, i in ranks.items():

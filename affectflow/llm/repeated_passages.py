@@ -21,6 +21,8 @@ from affectflow.llm.textarrays import SliceHash, slices, utf8, whole_groups
 
 ANCHOR_BYTES = 32
 SHARD_BYTES = 2_000_000
+# Small groups share a suffix array of about this size; its work arrays take some 150 bytes a byte.
+TABLE_BYTES = 1_000_000
 
 
 def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -129,7 +131,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         cut, "anchor long, node long, copies long, size long, piece binary"), "pieces")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "meeting", "size", SHARD_BYTES):
+        for group in whole_groups(batches, "meeting", "size", min(TABLE_BYTES, SHARD_BYTES)):
             # Meetings of one anchor share blocks; a piece met twice in one table is no repetition.
             twice = group.select(["anchor", "node"]).to_pandas().duplicated().to_numpy()
             group = group.filter(pa.array(~twice)).combine_chunks()

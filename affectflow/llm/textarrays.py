@@ -64,19 +64,25 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class SliceHash:
-    """Hashes of arbitrary slices of one byte array, each in constant time."""
+    """Hashes of arbitrary slices of one byte array, each in constant time.
+
+    The powers of the base are kept for later arrays, but not beyond ``SLICE_BYTES`` of them, so
+    one very long text does not enlarge a worker for good.
+    """
 
     _powers = np.ones(1, np.uint64)
     _inverses = np.ones(1, np.uint64)
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
         n = len(data)
-        if len(SliceHash._powers) <= n:
+        if len(self._powers) <= n:
             steps = np.full(n + 1, _BASE, np.uint64)
             steps[0] = 1
-            SliceHash._powers = np.cumprod(steps)
+            self._powers = np.cumprod(steps)
             steps[1:] = pow(_BASE, -1, 2**64)
-            SliceHash._inverses = np.cumprod(steps)
+            self._inverses = np.cumprod(steps)
+            if n <= SLICE_BYTES:
+                SliceHash._powers, SliceHash._inverses = self._powers, self._inverses
         self._sums = np.zeros(n + 1, np.uint64)
         values = (_LOWER_VALUES if fold_case else _BYTE_VALUES)[data]
         np.cumsum(values * self._powers[:n], out=self._sums[1:])
