@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectflow.llm.byte_bpe import encode_documents
@@ -19,10 +19,18 @@ from affectflow.llm.source_mix import mixed_documents
 from affectflow.llm.staging import staged
 
 
+def _with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with a new text, and with its length where the documents carry one."""
+    docs = docs.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules, unchanged."""
-    keep = quality_verdicts(docs.withColumn("_text", F.col("text")), "_text").where("kept")
-    return keep.select(docs.columns)
+    """Documents that pass the quality rules, without the lines that fail them."""
+    keep = quality_verdicts(docs).where("kept")
+    return _with_text(keep, F.col("cleaned_text")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,14 +47,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     left = without_repeated_passages(docs)
     changed = F.when(F.col("n_removed") > 0, text("kept_bytes")).otherwise(F.col("text"))
-    return left.withColumn("text", changed).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where(
+    return _with_text(left, changed).where(
         (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated, kept or left out so that the sources meet their target weights."""
-    mixed = mixed_documents(docs)
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return _with_text(mixed_documents(docs), F.col("text")).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
