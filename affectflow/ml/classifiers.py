@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affectflow.ml.network import NetworkModel, train_network
 from affectflow.ml.stages import ScaledLogisticRegression
 
 LABEL_INDEX = "__label_idx"
@@ -109,64 +110,18 @@ def _hold_out(df: DataFrame, key: str, share: float, seed: int):
     return staged.where(F.col("__u") >= share).drop("__u"), staged.where(F.col("__u") < share).drop("__u")
 
 
-def holdout_log_loss(model, rows: DataFrame) -> float:
-    """Mean cross-entropy of a fitted classifier on labelled rows (lower is better)."""
-    probs = model.transform(rows).select(
-        F.get(vector_to_array("probability"), F.col(LABEL_INDEX).cast("int")).alias("p"))
-    value = probs.agg(F.avg(-F.log(F.greatest(F.col("p"), F.lit(1e-15))))).first()[0]
-    return float(value) if value is not None else math.inf
-
-
-def fit_mlp_early_stopping(train: DataFrame, features_col: str, label_col: str, key: str,
-                           hidden: list[int], max_epochs: int = 500, patience: int = 10,
-                           min_delta: float = 1e-4, holdout_share: float = 0.1,
-                           epochs_per_round: int = 10, seed: int = 42,
-                           labels: list[str] | None = None, n_features: int | None = None):
-    """Train a network with early stopping on a hash-chosen hold-out of the train rows.
-
-    Training proceeds in rounds of ``epochs_per_round`` optimiser iterations, each
-    resumed from the previous weights.  After every round the hold-out score (the
-    negative hold-out cross-entropy, which keeps improving while accuracy is still
-    flat in the first epochs) is measured.  Training stops once ``patience`` epochs
-    pass without an improvement of ``min_delta``, or at ``max_epochs``; the best
-    round's model is kept.  Returns (stages, labels, epochs_run, curve) with
-    curve = [(epoch, training loss)].
-    """
-    labels = labels or class_labels(train, label_col)
-    if n_features is None:
-        n_features = len(train.select(features_col).first()[0])
-    idx = indexer(labels, label_col)
-    fit_rows, hold_rows = _hold_out(idx.transform(train), key, holdout_share, seed)
-    fit_rows = fit_rows.select(features_col, LABEL_INDEX).persist()
-    hold_rows = hold_rows.select(features_col, LABEL_INDEX).persist()
-    layers = [n_features, *hidden, len(labels)]
-    weights, best_model, best_score, since, epoch, curve = None, None, -math.inf, 0, 0, []
+def fit_mlp_early_stopping(train: DataFrame, features_col: str, label_col: str, key: str, hidden: list[int],
+                           max_epochs: int = 500, seed: int = 42, n_features: int | None = None):
+    """A network trained with early stopping: (stages, labels, epochs run, [(epoch, training loss)])."""
+    data = _training_rows(train, key, features_col, label_col)
     try:
-        while epoch < max_epochs and since < patience:
-            step = min(epochs_per_round, max_epochs - epoch)
-            mlp = MultilayerPerceptronClassifier(featuresCol=features_col, labelCol=LABEL_INDEX,
-                                                 layers=layers, maxIter=step, seed=seed, tol=0.0)
-            if weights is not None:
-                mlp.setInitialWeights(weights)
-            model = mlp.fit(fit_rows)
-            history = list(model.summary().objectiveHistory)
-            losses = history[1:] if len(history) > 1 else history
-            done = max(1, min(step, len(losses)))
-            for i, loss in enumerate(losses[:done]):
-                curve.append((epoch + i + 1, float(loss)))
-            epoch += done
-            weights = model.weights
-            score = -holdout_log_loss(model, hold_rows)
-            if score > best_score + min_delta:
-                best_score, best_model, since = score, model, 0
-            else:
-                since += done
-            if done < step:  # the optimiser converged before using its iterations
-                break
+        labels = class_labels(data, label_col)
+        n_features = n_features or data.select(features_col).first()[0].size
+        layers, losses = train_network(indexer(labels, label_col).transform(data), features_col, LABEL_INDEX, key,
+                                       [n_features, *hidden, len(labels)], max_epochs=max_epochs, seed=seed)
     finally:
-        fit_rows.unpersist()
-        hold_rows.unpersist()
-    return [best_model, decoder(labels)], labels, epoch, curve
+        data.unpersist()
+    return [NetworkModel.of(layers, features_col), decoder(labels)], labels, len(losses), list(enumerate(losses, 1))
 
 
 def rbf_gamma(train: DataFrame, features_col: str) -> float:

@@ -76,8 +76,13 @@ def fit_vocabulary(df: DataFrame, text_col: str, max_features: int = 5000,
     bounds exclude everything or no term survives.
     """
     with_t = with_terms(df.select(text_col), text_col, "__terms")
-    stats = term_statistics(with_t, "__terms")
     n_docs = df.count()
+    top = frequent_terms(term_statistics(with_t, "__terms"), n_docs, max_features, min_df, max_df)
+    return indexed_vocabulary(top, n_docs), n_docs
+
+
+def frequent_terms(stats: DataFrame, n_docs: int, max_features: int, min_df: int | None, max_df: float | None) -> list:
+    """The ``max_features`` most frequent terms within the bounds, most frequent first."""
     if min_df is not None and max_df is not None and max_df * n_docs < min_df:
         raise ValueError(f"max_df={max_df} of {n_docs} documents is below min_df={min_df}")
     kept = stats
@@ -88,12 +93,29 @@ def fit_vocabulary(df: DataFrame, text_col: str, max_features: int = 5000,
     top = kept.orderBy(F.col("total_count").desc(), F.col("term")).limit(max_features).collect()
     if not top:
         raise ValueError("no term survives the document-frequency bounds")
-    terms = sorted(top, key=lambda r: r["term"])
-    out = []
-    for i, r in enumerate(terms):
-        out.append({"term": r["term"], "df": int(r["df"]), "total_count": int(r["total_count"]),
-                     "term_index": i, "idf": math.log((1 + n_docs) / (1 + r["df"])) + 1.0})
-    return out, n_docs
+    return top
+
+
+def indexed_vocabulary(top: list, n_docs: int) -> list[dict]:
+    """Chosen terms in alphabetical order with their index and idf."""
+    return [{"term": r["term"], "df": int(r["df"]), "total_count": int(r["total_count"]), "term_index": i,
+             "idf": math.log((1 + n_docs) / (1 + r["df"])) + 1.0}
+            for i, r in enumerate(sorted(top, key=lambda r: r["term"]))]
+
+
+def fold_term_statistics(df: DataFrame, text_col: str, fold_col: str, k: int) -> DataFrame:
+    """(term, df, total_count, left_out array<struct<df, total_count>>) from one pass over ``df``.
+
+    Entry f of ``left_out`` holds the statistics of the rows outside fold f.
+    """
+    terms = with_terms(df.select(fold_col, text_col), text_col, "__terms")
+    occ = F.transform("__terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc")))
+    docs = F.transform(F.array_distinct("__terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")))
+    rows = terms.select(fold_col, F.inline(F.concat(occ, docs)))
+    outside = lambda c, f: F.sum(F.when(F.col(fold_col) != f, F.col(c)).otherwise(0)).cast("bigint")
+    return rows.groupBy("term").agg(
+        F.sum("doc").cast("bigint").alias("df"), F.sum("occ").cast("bigint").alias("total_count"),
+        F.array(*[F.struct(outside("doc", f).alias("df"), outside("occ", f).alias("total_count")) for f in range(k)]).alias("left_out"))
 
 
 VOCAB_SCHEMA = T.StructType([
