@@ -86,6 +86,14 @@ def map_ids_ekman7(df: DataFrame, label_maps: DataFrame, id_col: str = "label")
     }).drop("__sid", "__cid", "__cname")
 
 
+def map_ids_plutchik9(df: DataFrame, label_maps: DataFrame, id_col: str) -> DataFrame:
+    """Resolve an emotion id to its name and match that as a sentiment word; rows without a class are dropped."""
+    words = scheme(label_maps, SCHEME_PLUTCHIK9_WORDS).select(F.col("source_label").alias("name"), "class_id", "class_name")
+    classes = broadcast_if_small(id_names(label_maps).join(words, "name").select(
+        F.col("source_id").alias("__sid"), "class_id", "class_name"))
+    return df.join(classes, df[id_col] == classes["__sid"]).drop("__sid")
+
+
 def balanced_class_weights(train: DataFrame, label_cols: list[str]) -> DataFrame:
     """``n / (k * n_c)`` for every class present in ``train``.
 

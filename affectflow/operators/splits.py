@@ -2,10 +2,10 @@
 
 Each row gets ``h = md5(seed ':' key)``, independent of partitioning and run.
 Ranks within a stratum are computed without a window over a whole class (which
-would put a third of the data in one task when one class dominates): rows are
-bucketed by a hash prefix, bucket sizes are counted and prefix-summed on that
-small table, and the rank is the bucket's offset plus the row number inside
-its (stratum, bucket) group.
+would put a third of the data in one task when one class dominates): hash values
+are cut into equal ranges, as many as the size of the class asks for, range sizes
+are counted and prefix-summed on that small table, and the rank is the range's
+offset plus the row number inside it.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from affectflow.constants import DEFAULT_SEED
 from affectflow.operators.sizing import broadcast_if_small
 from affectflow.session import job_dir
 
-# 16^3 hash buckets per stratum keeps each ranking window at a small slice of a class.
-_BUCKET_HEX = 3
+# Rows ranked by one window, about, however large a class is.
+RANGE_ROWS = 100_000
 
 
 def keyed_hash(key: str, seed: int = DEFAULT_SEED) -> F.Column:
@@ -26,15 +26,21 @@ def keyed_hash(key: str, seed: int = DEFAULT_SEED) -> F.Column:
 
 
 def rank_by_hash(df: DataFrame, strata: list[str], key: str, seed: int = DEFAULT_SEED,
-                 rank_col: str = "__rank") -> DataFrame:
-    """Append a 1-based rank within each stratum in (hash, key) order, plus ``__h``."""
-    hashed = df.withColumns({"__h": keyed_hash(key, seed),
-                             "__b": F.substring(keyed_hash(key, seed), 1, _BUCKET_HEX)})
+                 rank_col: str = "__rank", counts: DataFrame | None = None) -> DataFrame:
+    """Append a 1-based rank within each stratum in (hash, key) order, plus ``__h``.
+
+    ``counts`` has the rows ``n_c`` of each stratum, where they are known already.
+    """
+    counts = counts if counts is not None else df.groupBy(*strata).agg(F.count(F.lit(1)).alias("n_c"))
+    ranges = counts.select(*strata, F.ceil(F.col("n_c") / RANGE_ROWS).alias("__ranges"))
+    hashed = df.withColumn("__h", keyed_hash(key, seed)).join(broadcast_if_small(ranges), strata)
+    # The first 32 bits of the hash grow with it, so the ranges are in its order.
+    prefix = F.conv(F.substring("__h", 1, 8), 16, 10).cast("long")
+    hashed = hashed.withColumn("__b", F.floor(prefix * F.col("__ranges") / F.lit(2 ** 32))).drop("__ranges")
     sizes = hashed.groupBy(*strata, "__b").agg(F.count(F.lit(1)).alias("__bn"))
     w_off = Window.partitionBy(*strata).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__off", F.coalesce(F.sum("__bn").over(w_off), F.lit(0))).drop("__bn")
-    joined = hashed.join(broadcast_if_small(offsets), [*strata, "__b"], "inner") if strata else \
-        hashed.join(broadcast_if_small(offsets), ["__b"], "inner")
+    joined = hashed.join(broadcast_if_small(offsets), [*strata, "__b"])
     w_in = Window.partitionBy(*strata, "__b").orderBy("__h", key)
     return joined.withColumn(rank_col, F.col("__off") + F.row_number().over(w_in)).drop("__b", "__off")
 
@@ -71,7 +77,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     single = quotas.where("n_c < 2").first()
     if single:
         raise ValueError(f"class {single[label]!r} has a single row; cannot stratify")
-    ranked = rank_by_hash(df, [label], key, seed)
+    ranked = rank_by_hash(df, [label], key, seed, counts=quotas)
     out = ranked.join(quotas.select(label, "test_quota"), label)
     return out.withColumn(
         split_col, F.when(F.col("__rank") <= F.col("test_quota"), "test").otherwise("train")
