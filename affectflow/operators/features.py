@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,13 +156,14 @@ def mean_vectors(df: DataFrame, key: str, tokens_col: str, vectors: DataFrame,
     ``df``, which would read and shuffle it a second time.
     """
     carry = list(carry or [])
-    vec = broadcast_if_small(vectors.select(F.col("word").alias("__w"), "vector"))
+    vec = broadcast_if_small(vectors.select(F.col("word").alias("__w"), array_to_vector("vector").alias("vector")))
     toks = exploded(df, key, tokens_col, "__t", carry)
     hits = toks.join(vec, toks["__t"] == vec["__w"], "left")
+    # An unknown token adds zeros, so that documents without known tokens have a sum, too.
+    known_or_zero = F.coalesce("vector", array_to_vector(F.array_repeat(F.lit(0.0), dim)))
     sums = hits.groupBy(key).agg(
         *carried(carry),
         F.count("vector").alias("known_tokens"),
-        *[F.sum(F.col("vector")[i]).alias(f"__s{i}") for i in range(dim)])
-    mean = F.array(*[F.coalesce(F.col(f"__s{i}") / F.col("known_tokens"), F.lit(0.0))
-                     .cast("double") for i in range(dim)])
+        vector_to_array(Summarizer.metrics("sum").summary(known_or_zero)["sum"]).alias("__sum"))
+    mean = F.transform("__sum", lambda x: F.coalesce(F.try_divide(x, F.col("known_tokens")), F.lit(0.0)))
     return sums.select(key, *carry, mean.alias("embedding"), "known_tokens")

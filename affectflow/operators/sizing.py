@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,8 @@ def _value_bytes(c: Column, t: T.DataType) -> Column:
         else:
             payload = F.size(c).cast("long") * F.lit(_FIXED_WIDTH.get(type(e), 8))
         size = payload + 16
+    elif isinstance(t, VectorUDT):
+        size = F.size(F.unwrap_udt(c)["values"]).cast("long") * 12 + 40
     elif isinstance(t, (T.StructType, T.MapType)):
         size = F.octet_length(F.to_json(c)) + 8
     else:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from affectflow.constants import LEXICON_CATEGORIES
@@ -257,3 +258,10 @@ def test_broadcast_check_counts_bytes_not_only_rows(spark):
     assert broadcast_if_small(df) is not df
     assert broadcast_if_small(df, max_bytes=10_000) is df
     assert broadcast_if_small(df, max_rows=10) is df
+
+
+def test_vectors_count_by_their_length(spark):
+    """A wide vector column must not slip through the size check of a broadcast."""
+    from affectflow.operators.sizing import estimated_row_bytes
+    df = spark.createDataFrame([([1.0] * 300,)], "v array<double>").select(array_to_vector("v").alias("v"))
+    assert df.select(estimated_row_bytes(df)).first()[0] > 2400
