@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; they do not begin a block or lengthen a tag path.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr br img".split())
+                   "strike strong sub sup time tt u var wbr br img "
+                   "math mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover mspace mpadded "
+                   "mstyle menclose mtable mtr mtd semantics annotation annotation-xml".split())
 #: Elements that never hold text of the article.
-NEVER = frozenset("script style head title noscript template iframe object svg canvas math nav footer aside form "
-                  "button select textarea option dialog menu audio video".split())
+NEVER = frozenset("script style head title noscript template iframe object svg canvas nav footer aside "
+                  "button select textarea option dialog menu audio video annotation annotation-xml".split())
+#: Those of them that may stand within a line; neither they nor what they hold begin a block.
+EMBEDDED = frozenset("script style noscript template iframe object svg canvas button select textarea audio video".split())
 #: Names of places for the texts of others, which may be marked as articles too.
 OTHERS = r"comments?|commentlist|disqus|respond|replies|related|recommend[a-z]*|sponsor[a-z]*|promo[a-z]*|ads?|advert[a-z]*"
 #: Names of other page furniture.
@@ -42,8 +47,8 @@ ROLES = frozenset("navigation banner contentinfo complementary search dialog ale
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
 #: Elements that structure the text of a section; the path before the first of them is the section's.
-PARTS = re.compile(r"(?:^|/)(?:p|h[1-6]|[uod]l|li|d[td]|table|caption|thead|tbody|tfoot|tr|t[dh]|blockquote|pre|figure|"
-                   r"figcaption|address)(?:/.*)?$")
+PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl li dt dd table caption thead tbody tfoot tr td th blockquote pre figure "
+                  "figcaption address".split())
 LISTS = frozenset("ul ol dl table".split())
 #: What a block counts at most, in characters and marks, so that one very long block does not outweigh all others.
 MOST = (2000, 25)
@@ -52,8 +57,10 @@ MARKS = re.compile(r"[.,;:!?…。，、！？؟]")
 
 @dataclass
 class Block:
-    path: str
+    path: tuple[int, int]
+    section: int
     in_article: bool
+    form: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -62,15 +69,36 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+class Element(NamedTuple):
+    """An open element: how firmly it is left out, and the numbers of its tag path, section and form."""
+
+    tag: str
+    outside: int
+    in_article: bool
+    path: int
+    section: int
+    in_part: bool
+    form: int
+
+
+ROOT = Element("", INSIDE, False, 0, 0, False, 0)
+
+
 class _Blocks(HTMLParser):
-    """Collects the blocks of text of a page with their root-to-leaf tag paths."""
+    """Collects the blocks of text of a page with their root-to-leaf tag paths.
+
+    Paths are numbered by parent and tag, and open tags are counted, so that each tag costs the
+    same however deep it stands.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, bool]] = []
+        self.stack: list[Element] = []
+        self.open: Counter[str] = Counter()
+        self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[Block] = []
         self.fresh = True
-        self.lists = 0
+        self.lists = self.forms = self.embedded = 0
 
     def _furniture(self, tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
         if tag in ("html", "body", "article", "main"):
@@ -89,47 +117,55 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             self.fresh = self.fresh or tag == "hr"
             return
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in EMBEDDED and not self.embedded:
             self.fresh = True
-            open_tags = [t for t, _, _ in self.stack]
-            if "p" in open_tags and "button" not in open_tags:
-                self._pop(len(open_tags) - 1 - open_tags[::-1].index("p"))
-            elif self.stack and self.stack[-1][0] in CLOSES.get(tag, ()):
-                self._pop(len(self.stack) - 1)
-        self.lists += tag in LISTS and not any(t in LISTS for t, _, _ in self.stack)
-        outside, in_article = (self.stack[-1][1], self.stack[-1][2]) if self.stack else (INSIDE, False)
+            if self.open["p"]:
+                self._pop("p")
+            elif self.stack and self.stack[-1].tag in CLOSES.get(tag, ()):
+                self._pop(self.stack[-1].tag)
+        self.lists += tag in LISTS and not any(self.open[t] for t in LISTS)
+        self.forms += tag == "form"
+        above = self.stack[-1] if self.stack else ROOT
         attributes = dict(attrs)
         marked = tag in ("article", "main") or (attributes.get("role") or "") in ("main", "article") \
             or attributes.get("itemprop") == "articleBody"
-        own = self._furniture(tag, attributes, in_article)
+        outside, own = above.outside, self._furniture(tag, attributes, above.in_article)
         if marked:
             outside, own = (OUTSIDE if outside == OUTSIDE else INSIDE), (OUTSIDE if own == OUTSIDE else INSIDE)
-        self.stack.append((tag, max(outside, own), in_article or marked))
+        path = above.path if tag in INLINE else self.paths.setdefault((above.path, tag), len(self.paths) + 1)
+        in_part = above.in_part or tag in PARTS
+        self.stack.append(Element(tag, max(outside, own), above.in_article or marked, path,
+                                  above.section if in_part else path, in_part, self.forms if tag == "form" else above.form))
+        self.open[tag] += 1
+        self.embedded += tag in EMBEDDED
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in EMBEDDED and not self.embedded:
             self.fresh = True
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                self._pop(i)
-                return
+        if self.open[tag]:
+            self._pop(tag)
 
-    def _pop(self, i: int) -> None:
-        del self.stack[i:]
+    def _pop(self, tag: str) -> None:
+        """Close the innermost open ``tag`` and all it holds."""
+        closed = ""
+        while closed != tag:
+            closed = self.stack.pop().tag
+            self.open[closed] -= 1
+            self.embedded -= closed in EMBEDDED
 
     def _add(self, data: str) -> None:
-        if self.stack and self.stack[-1][1] != INSIDE:
+        inner = self.stack[-1] if self.stack else ROOT
+        if inner.outside != INSIDE:
             return
         if self.fresh:
             if not data.strip():
                 return
-            tags = [t for t, _, _ in self.stack if t not in INLINE]
             # Every outermost list or table has paths of its own, so menus do not count with lists of the text.
-            path = "/".join(tags + [str(self.lists)] * (not LISTS.isdisjoint(tags)))
-            self.blocks.append(Block(path, bool(self.stack) and self.stack[-1][2]))
+            number = self.lists if any(self.open[t] for t in LISTS) else 0
+            self.blocks.append(Block((inner.path, number), inner.section, inner.in_article, inner.form))
             self.fresh = False
         self.blocks[-1].parts.append(data)
-        if any(t == "a" for t, _, _ in self.stack):
+        if self.open["a"]:
             self.blocks[-1].linked += len(data.strip())
 
     def handle_data(self, data: str) -> None:
@@ -153,6 +189,11 @@ def main_text(html: str | None, least: float = 0.02) -> str:
     parser.feed(html)
     parser.close()
     blocks = [b for b in parser.blocks if b.text]
+    # A form around most of the page is no form to fill in.
+    in_forms = Counter()
+    for b in blocks:
+        in_forms[b.form] += len(b.text)
+    blocks = [b for b in blocks if not b.form or 2 * in_forms[b.form] > in_forms.total()]
     marked = any(b.in_article for b in blocks)
     if marked:
         blocks = [b for b in blocks if b.in_article]
@@ -174,7 +215,7 @@ def main_text(html: str | None, least: float = 0.02) -> str:
     scores = {path: fused[members].mean() if ratios[members[0], 0] > 0 else 0.0 for path, members in paths.items()}
     limit = least * max(scores.values())
     # Paths of mostly links are judged alone, all others with the best one of their section.
-    sections = {path: "" if marked else PARTS.sub("", path) for path, members in paths.items()
+    sections = {path: 0 if marked else blocks[members[0]].section for path, members in paths.items()
                 if 2 * sum(blocks[i].linked for i in members) < sum(len(blocks[i].text) for i in members)}
     best = defaultdict(float)
     for path, section in sections.items():
