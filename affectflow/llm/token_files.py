@@ -18,6 +18,8 @@ from affectflow.llm.textarrays import slices
 
 BLOCK_TOKENS = 1 << 20
 #: Words that byte-level tokenizers cut between the groups, so that each part can be encoded apart.
+#: A space inside a run of white space, or at the end of one that ends the text.
+_INNER_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
 _PARTS = re.compile(r"( ?[A-Za-z]+)([.,]?)(\n?)([A-Za-z]*)")
 
 
@@ -25,8 +27,8 @@ class WordwiseTokenizer:
     """A byte-level tokenizer that encodes each distinct word once.
 
     Byte-level tokenizers cut a text before every single space between words, so the pieces
-    between such spaces can be encoded apart and remembered.  Texts with two spaces in a row
-    are encoded as a whole.  Spark runs a task on every core, so the library's own threads are off.
+    between such spaces can be encoded apart and remembered.  Texts with a space inside a run of
+    white space are encoded as a whole, as such runs stay together.  Spark runs a task on every core, so the library's own threads are off.
     """
 
     def __init__(self, definition: str, cache_size: int = 800_000):
@@ -42,7 +44,7 @@ class WordwiseTokenizer:
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[list[int]]:
         """The ids of every text; null has none."""
-        words = [[] if not t else [t] if "  " in t else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t]
+        words = [[] if not t else [t] if _INNER_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t]
                  for t in texts]
         if len(self._cache) > self._cache_size:
             self._cache.clear()
