@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affectflow.llm.textarrays import slices
+from affectflow.llm.textarrays import SLICE_BYTES, slices
 
 # Character classes: letter, number, other, space or white space before a visible character,
 # other white space, apostrophe before one or two letters of a contraction.
@@ -210,7 +210,8 @@ def encode_documents(docs: DataFrame, ranks: str, text_col: str = "text") -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(shared.value)
         digits = [str(i) for i in range(len(bpe.pieces))]
-        for batch in slices(batches, text_col):
+        # The code-point arrays of a slice take about 80 bytes a character.
+        for batch in slices(batches, text_col, SLICE_BYTES // 2):
             rows = []
             for ids in bpe.encode_batch(batch.column(text_col).to_pylist()):
                 written = " ".join([digits[i] for i in ids]).encode()

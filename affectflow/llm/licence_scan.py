@@ -2,29 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affectflow.llm.licence_texts import WORDINGS
 from affectflow.llm.textarrays import PUNCTUATION, SliceHash, mix, slices, utf8, words
 
-#: Notices as licensors ask users to place them.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-}
 BANDS = 24
 _draw = np.random.Generator(np.random.PCG64(23))
 _FACTORS = _draw.integers(0, 2**63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -45,35 +32,42 @@ def _runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray,
     return runs, bounds
 
 
-def find_notices(data: np.ndarray, offsets: np.ndarray, templates: Mapping[str, np.ndarray], size: int,
-                 containment: float) -> list[tuple[int, str, float, int]]:
-    """Document, template name, share of the template's shingles found and word position.
+Template = tuple[str, int]
 
-    A template with m shingles is sought in windows that move on by a quarter of m and always
-    hold a whole occurrence, so that at least half of the window's shingles belong to it.  Every
-    hash function is a band of one row: with 24 of them, an occurrence escapes with a
+
+def find_notices(data: np.ndarray, offsets: np.ndarray, templates: Mapping[Template, np.ndarray], size: int,
+                 containment: float) -> list[tuple[int, Template, float, int]]:
+    """Document, template, share of the template's shingles found and word position.
+
+    A template with m shingles is sought in windows that move on by at most a quarter of m and
+    always hold a whole occurrence, so that at least half of the window's shingles belong to it.
+    Every hash function is a band of one row: with 24 of them, an occurrence escapes with a
     probability of at most 2**-24, and one that holds 80 percent of a template with 5e-6.
     """
     runs, bounds = _runs(data, offsets, size)
-    proposed: dict[str, set[int]] = {name: set() for name in templates}
+    proposed: dict[Template, set[int]] = {name: set() for name in templates}
     layout = {}
     for name, own in templates.items():
-        step = max(1, len(own) // 4)
+        # Steps are powers of two, so that templates of similar length share their windows.
+        step = 1 << max(0, (len(own) // 4).bit_length() - 1)
         layout[name] = step, -(-len(own) // step) + 1
     for factor, term in zip(_FACTORS, _TERMS):
         hashed = np.where(runs > 0, runs * factor + term, np.uint64(2**64 - 1))
-        minima: dict[tuple[int, int], np.ndarray] = {}
-        for name, own in templates.items():
-            step, blocks = layout[name]
-            if (step, blocks) not in minima:
-                padded = np.full((-(-len(hashed) // step) + blocks) * step, 2**64 - 1, np.uint64)
+        parts: dict[int, np.ndarray] = {}
+        for step, blocks in sorted(set(layout.values())):
+            if step not in parts:
+                padded = np.full(-(-len(hashed) // step) * step, 2**64 - 1, np.uint64)
                 padded[:len(hashed)] = hashed
-                parts = padded.reshape(-1, step).min(axis=1)
-                least = parts[:len(parts) - blocks + 1].copy()
-                for k in range(1, blocks):
-                    np.minimum(least, parts[k:len(parts) - blocks + 1 + k], out=least)
-                minima[step, blocks] = least
-            proposed[name].update(np.flatnonzero(minima[step, blocks] == (own * factor + term).min()).tolist())
+                parts[step] = padded.reshape(-1, step).min(axis=1) if step > 1 else padded
+            least = np.concatenate((parts[step], np.full(blocks, 2**64 - 1, np.uint64)))
+            least = np.minimum.reduce([least[k:len(parts[step]) + k] for k in range(blocks)])
+            wanted = {name: int((templates[name] * factor + term).min()) for name in templates if layout[name] == (step, blocks)}
+            # One look at 16 bits of every minimum leaves few of them to compare with each template.
+            likely = np.zeros(1 << 16, bool)
+            likely[[v >> 48 for v in wanted.values()]] = True
+            windows = np.flatnonzero(likely[least >> np.uint64(48)])
+            for name, value in wanted.items():
+                proposed[name].update(windows[least[windows] == np.uint64(value)].tolist())
     found = []
     for name, own in templates.items():
         step, blocks = layout[name]
@@ -90,36 +84,42 @@ def find_notices(data: np.ndarray, offsets: np.ndarray, templates: Mapping[str,
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    notices: Mapping[str, str] | None = None, size: int = 5, containment: float = 0.8) -> DataFrame:
-    """``id_col, licence, containment, first_word`` for every notice found in every whole text.
+                    wordings: Mapping[str, Sequence[str]] | None = None, size: int = 5,
+                    containment: float = 0.8) -> DataFrame:
+    """``id_col, licence, containment, first_word`` for every licence stated in every whole text.
 
-    One row per row of ``docs`` and licence; ``containment`` is the largest share of the notice's
-    shingles of ``size`` words in one place, ``first_word`` the first such place.  Where several
-    notices match at the same word, only the best ones count.  Notices need at
-    least ``size`` words.  Null, blank and short texts give no rows.
+    One row per row of ``docs`` and licence.  A wording matches where one place holds
+    ``containment`` of its shingles of ``size`` words; the wording with the most shingles found
+    speaks for its licence, and ``first_word`` is its place.  Where wordings of several licences
+    match at the same word, only the one with the most shingles counts.  Wordings need at least
+    ``size`` words.  Null, blank and short texts give no rows.
     """
     templates = {}
-    for name, text in (notices or NOTICES).items():
-        runs, _ = _runs(*utf8(pa.array([text])), size)
-        templates[name] = np.unique(runs[runs > 0])
-        if not len(templates[name]):
-            raise ValueError(f"the notice {name!r} has fewer than {size} words")
+    for licence, texts in (wordings or WORDINGS).items():
+        for k, text in enumerate(texts):
+            runs, _ = _runs(*utf8(pa.array([text])), size)
+            templates[licence, k] = np.unique(runs[runs > 0])
+            if not len(templates[licence, k]):
+                raise ValueError(f"the wording {text!r} has fewer than {size} words")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = dict(rows.dtypes)["id"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            best: dict[tuple[int, str], tuple[float, int]] = {}
-            for document, name, share, at in find_notices(*utf8(batch.column("text")), templates, size, containment):
-                old = best.get((document, name), (0.0, 0))
-                best[document, name] = min(old, (share, at), key=lambda x: (-x[0], x[1]))
-            top: dict[tuple[int, int], float] = {}
-            for (document, _), (share, at) in best.items():
-                top[document, at] = max(share, top.get((document, at), 0.0))
-            at = sorted(x for x, (share, place) in best.items() if share == top[x[0], place])
+            matches = [(document, at, round(share * len(templates[name])), name[0], share) for document, name, share, at in
+                       find_notices(*utf8(batch.column("text")), templates, size, containment)]
+            top: dict[tuple[int, int], int] = {}
+            for document, at, found, _, _ in matches:
+                top[document, at] = max(found, top.get((document, at), 0))
+            # By document and licence: minus the shingles found, the first word, the share.
+            best: dict[tuple[int, str], tuple[int, int, float]] = {}
+            for document, at, found, licence, share in matches:
+                if found == top[document, at]:
+                    best[document, licence] = min(best.get((document, licence), (0, 0, 0.0)), (-found, at, share))
+            at = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array([d for d, _ in at], pa.int64())), pa.array([n for _, n in at], pa.string()),
-                 pa.array([best[x][0] for x in at], pa.float64()), pa.array([best[x][1] for x in at], pa.int64())],
+                 pa.array([best[x][2] for x in at], pa.float64()), pa.array([best[x][1] for x in at], pa.int64())],
                 [id_col, "licence", "containment", "first_word"])
 
     return rows.mapInArrow(scan, f"`{id_col}` {kind}, licence string, containment double, first_word long")
