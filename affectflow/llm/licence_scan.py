@@ -51,16 +51,21 @@ def find_notices(data: np.ndarray, offsets: np.ndarray, templates: Mapping[Templ
         # Steps are powers of two, so that templates of similar length share their windows.
         step = 1 << max(0, (len(own) // 4).bit_length() - 1)
         layout[name] = step, -(-len(own) // step) + 1
+    layouts = sorted(set(layout.values()))
+    most = max(blocks for _, blocks in layouts)
     for factor, term in zip(_FACTORS, _TERMS):
         hashed = np.where(runs > 0, runs * factor + term, np.uint64(2**64 - 1))
-        parts: dict[int, np.ndarray] = {}
-        for step, blocks in sorted(set(layout.values())):
-            if step not in parts:
-                padded = np.full(-(-len(hashed) // step) * step, 2**64 - 1, np.uint64)
+        last = 0
+        for step, blocks in layouts:
+            if step != last:
+                padded = np.full((-(-len(hashed) // step) + most) * step, 2**64 - 1, np.uint64)
                 padded[:len(hashed)] = hashed
-                parts[step] = padded.reshape(-1, step).min(axis=1) if step > 1 else padded
-            least = np.concatenate((parts[step], np.full(blocks, 2**64 - 1, np.uint64)))
-            least = np.minimum.reduce([least[k:len(parts[step]) + k] for k in range(blocks)])
+                parts = padded.reshape(-1, step).min(axis=1) if step > 1 else padded
+                least, last, width = parts[:len(parts) - most].copy(), step, 1
+            # Windows of more blocks extend those of fewer ones.
+            for k in range(width, blocks):
+                np.minimum(least, parts[k:k + len(least)], out=least)
+            width = blocks
             wanted = {name: int((templates[name] * factor + term).min()) for name in templates if layout[name] == (step, blocks)}
             # One look at 16 bits of every minimum leaves few of them to compare with each template.
             likely = np.zeros(1 << 16, bool)
