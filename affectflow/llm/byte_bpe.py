@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import heapq
 import itertools
 import sys
 import unicodedata
@@ -34,6 +35,8 @@ _AFTER = np.array([IN_LETTERS, IN_NUMBERS, IN_OTHERS, JOINING, OPEN, IN_BLANKS,
 _JOINS = {(IN_LETTERS, LETTER), (JOINING, LETTER), (IN_NUMBERS, NUMBER), (JOINING, NUMBER), (IN_BLANKS, BLANK),
           *((state, kind) for state in (IN_OTHERS, JOINING) for kind in (OTHER, SHORT, LONG))}
 _ROW = 64
+# Longer words are merged by a heap of pairs instead of a search through all of them.
+_LONG_WORD = 256
 
 
 @functools.cache
@@ -151,6 +154,8 @@ class ByteBpe:
         ranks = self.ranks
         if word in ranks:
             return (ranks[word],)
+        if len(word) > _LONG_WORD:
+            return self._merge_long(word)
         parts = [word[i:i + 1] for i in range(len(word))]
         none = len(ranks) + 256
         pairs = [ranks.get(word[i:i + 2], none) for i in range(len(word) - 1)]
@@ -164,6 +169,32 @@ class ByteBpe:
                 pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
         return tuple(ranks[p] for p in parts)
 
+    def _merge_long(self, word: bytes) -> tuple[int, ...]:
+        """The same joins in n log n time: the pairs wait in a heap, the parts are linked by their ends."""
+        ranks, n = self.ranks, len(word)
+        ends = list(range(1, n + 1))
+        before = list(range(-1, n - 1))
+        pairs = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
+        heapq.heapify(pairs)
+        while pairs:
+            _, start, end = heapq.heappop(pairs)
+            middle = ends[start]
+            # A part that was joined to the one before it has no end; a pair may have grown since.
+            if not middle or middle == n or ends[middle] != end:
+                continue
+            ends[start], ends[middle] = end, 0
+            if end < n:
+                before[end] = start
+                if (rank := ranks.get(word[start:ends[end]])) is not None:
+                    heapq.heappush(pairs, (rank, start, ends[end]))
+            if start and (rank := ranks.get(word[before[start]:end])) is not None:
+                heapq.heappush(pairs, (rank, before[start], end))
+        ids, start = [], 0
+        while start < n:
+            ids.append(ranks[word[start:ends[start]]])
+            start = ends[start]
+        return tuple(ids)
+
     def encode_batch(self, texts: list[str | None]) -> Iterator[list[int]]:
         """The token ids of each text; null has none."""
         texts = [t or "" for t in texts]

@@ -4,6 +4,8 @@ Every window of ``length`` bytes has an anchor: the short run of bytes in it who
 Equal windows have equal anchors, so windows can only be repeated where their anchor is.  The
 stretches of text around repeated anchors are gathered by anchor, each distinct one once, and a
 suffix array over them, with the prefixes that neighbours share, tells which windows occur again.
+Where one anchor stands in too many different surroundings for one task, its windows are gathered by
+the bytes next to the anchor as well.
 """
 
 from __future__ import annotations
@@ -12,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affectflow.llm.staging import in_blocks, row_key, staged
+from affectflow.llm.staging import in_blocks, joined_lookup, row_key, staged
 from affectflow.llm.suffix_arrays import common_prefixes, suffix_array
 from affectflow.llm.textarrays import SliceHash, slices, utf8, whole_groups
 
@@ -26,14 +28,15 @@ TABLE_BYTES = 1_000_000
 
 
 def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Document, first and last window start, anchor hash and content hash of every stretch.
+    """Document, first and last window start, anchor hash, content hash and anchor place of every stretch.
 
-    A stretch is a run of windows of one document with the same anchor.
+    A stretch is a run of windows of one document with the same anchor, whose place is counted
+    from the start of the stretch.
     """
     width = length - ANCHOR_BYTES + 1
     n = len(data) - ANCHOR_BYTES + 1
     if n < width:
-        return tuple(np.empty(0, np.int64) for _ in range(5))
+        return tuple(np.empty(0, np.int64) for _ in range(6))
     hashed = SliceHash(data)
     places = np.arange(n)
     anchors = hashed(places, places + ANCHOR_BYTES)
@@ -57,7 +60,7 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tu
     last = np.flatnonzero(closes & inside)
     document = np.searchsorted(offsets, first, "right") - 1
     return (document, first - offsets[document], last - offsets[document], anchors[at[first]].view(np.int64),
-            hashed(first, last + length).view(np.int64))
+            hashed(first, last + length).view(np.int64), at[first] - first)
 
 
 def repeated_windows(pieces: list[bytes], copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,6 +90,33 @@ def repeated_windows(pieces: list[bytes], copies: np.ndarray, length: int) -> tu
     return piece[first], first - start, last - start
 
 
+def by_surroundings(pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces`` of the anchors marked ``crowded``, cut so that equal windows share a ``context``.
+
+    A window holds at least half of its other bytes whole after the anchor or, failing that,
+    before it.  Each piece is cut into the windows of either kind, and these are gathered by the
+    anchor and those bytes.  ``shift`` says where the part begins in its piece.  Pieces of other
+    anchors stay whole, with the anchor as their context.
+    """
+    half = (length - ANCHOR_BYTES) // 2
+    reach = length - ANCHOR_BYTES - half
+    place, last = F.col("place"), F.col("size") - length
+
+    def part(context: Column, first: Column | int, last: Column) -> Column:
+        first = F.lit(first) if isinstance(first, int) else first
+        size = last - first + length
+        return F.struct(context.alias("context"), first.cast("long").alias("shift"), size.cast("long").alias("size"),
+                        F.substr("piece", (first + 1).cast("int"), size.cast("int")).alias("piece"))
+
+    def beside(side: str, start: Column) -> Column:
+        return F.xxhash64("anchor", F.lit(side), F.substr("piece", start.cast("int") + 1, F.lit(half)))
+
+    after = F.when(last >= place - reach, part(beside("after", place + ANCHOR_BYTES), F.greatest(place - reach, F.lit(0)), last))
+    before = F.when(place > reach, part(beside("before", place - half), 0, F.least(last, place - reach - 1)))
+    parts = F.when(F.col("crowded"), F.array_compact(F.array(after, before))).otherwise(F.array(part(F.col("anchor"), 0, last)))
+    return pieces.select("anchor", "node", "copies", F.explode(parts).alias("part")).select("anchor", "node", "copies", "part.*")
+
+
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               length: int = 400) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes``.
@@ -104,15 +134,15 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for batch in slices(batches, "text"):
             document, *facts = anchored_stretches(*utf8(batch.column("text")), length)
             yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(document)), *map(pa.array, facts)],
-                                             ["row", "first", "last", "anchor", "node"])
+                                             ["row", "first", "last", "anchor", "node", "place"])
 
-    found = staged(texts.mapInArrow(stretches, "row binary, first long, last long, anchor long, node long"), "stretches")
-    common = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = staged(found.join(common, "anchor"), "repeated")
+    found = staged(texts.mapInArrow(stretches, "row binary, first long, last long, anchor long, node long, place long"), "stretches")
+    common = staged(found.groupBy("anchor").count().where("count > 1"), "anchors")
+    found = staged(joined_lookup(found, common, "anchor", "count"), "repeated")
     distinct = found.groupBy("anchor", "node").agg(F.count(F.lit(1)).alias("copies"),
-                                                   F.min(F.struct("row", "first", "last")).alias("at"))
+                                                   F.min(F.struct("row", "first", "last", "place")).alias("at"))
     wanted = distinct.groupBy(F.col("at.row").alias("row")).agg(
-        F.collect_list(F.struct("at.first", "at.last", "anchor", "node", "copies")).alias("cuts"))
+        F.collect_list(F.struct("at.first", "at.last", "at.place", "anchor", "node", "copies")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -123,25 +153,28 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             starts = base + facts.field("first").to_numpy()
             ends = base + facts.field("last").to_numpy() + length
             yield pa.RecordBatch.from_arrays(
-                [facts.field("anchor"), facts.field("node"), facts.field("copies"), pa.array(ends - starts),
+                [facts.field("anchor"), facts.field("node"), facts.field("copies"), facts.field("place"), pa.array(ends - starts),
                  pa.array([data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
-                ["anchor", "node", "copies", "size", "piece"])
+                ["anchor", "node", "copies", "place", "size", "piece"])
 
     pieces = staged(texts.join(wanted, "row").mapInArrow(
-        cut, "anchor long, node long, copies long, size long, piece binary"), "pieces")
+        cut, "anchor long, node long, copies long, place long, size long, piece binary"), "pieces")
+    crowded = staged(pieces.groupBy("anchor").agg(F.sum("size").alias("load")).where(F.col("load") > SHARD_BYTES)
+                     .select("anchor", F.lit(True).alias("crowded")), "crowded")
+    parts = by_surroundings(pieces.join(crowded, "anchor", "left"), length)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "meeting", "size", min(TABLE_BYTES, SHARD_BYTES)):
-            # Meetings of one anchor share blocks; a piece met twice in one table is no repetition.
-            twice = group.select(["anchor", "node"]).to_pandas().duplicated().to_numpy()
+            # Meetings of one context share blocks; a piece met twice in one table is no repetition.
+            twice = group.select(["context", "node"]).to_pandas().duplicated().to_numpy()
             group = group.filter(pa.array(~twice)).combine_chunks()
             piece, first, last = repeated_windows(group.column("piece").to_pylist(), group.column("copies").to_numpy(), length)
-            at = pa.array(piece)
-            yield from group.select(["anchor", "node"]).take(at).append_column("from", [pa.array(first)]).append_column(
-                "to", [pa.array(last)]).combine_chunks().to_batches()
+            shift = group.column("shift").to_numpy()[piece]
+            yield from group.select(["anchor", "node"]).take(pa.array(piece)).append_column(
+                "from", [pa.array(first + shift)]).append_column("to", [pa.array(last + shift)]).combine_chunks().to_batches()
 
-    spans = (in_blocks(pieces, "anchor", "size", SHARD_BYTES, least_rows=1).select(
-        "meeting", "anchor", "node", "copies", "size", "piece").repartition("meeting").sortWithinPartitions("meeting")
+    spans = (in_blocks(parts, "context", "size", SHARD_BYTES, least_rows=1).select(
+        "meeting", "context", "anchor", "node", "copies", "shift", "size", "piece").repartition("meeting").sortWithinPartitions("meeting")
         .mapInArrow(compare, "anchor long, node long, from long, to long"))
     removed = (found.join(spans, ["anchor", "node"])
                .select(F.col("row").alias("_row"), F.struct((F.col("first") + F.col("from")).alias("a"),

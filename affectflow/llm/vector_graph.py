@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from affectflow.llm.staging import staged
 
 SHARD_VECTORS = 8192
+# Queries that one task puts to a shard; the shard's graph travels once for all of them.
+TASK_QUERIES = 16384
 DEGREE, BEAM, SLACK = 32, 96, 1.2
 
 
@@ -169,28 +171,36 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
                 part = frame.iloc[start:start + query_block]
                 yield pd.DataFrame({"query_ids": [part["id"].tolist()], "queries": [np.stack(part["v"].to_list()).tobytes()]})
 
+    rounds = max(1, -(-queries.count() // TASK_QUERIES))
     blocks = (usable(queries).where(F.size("v") == length).distinct().mapInPandas(packed, "query_ids array<long>, queries binary")
+              .withColumn("part", F.pmod(F.xxhash64("queries"), F.lit(rounds)).cast("int"))
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                own = np.frombuffer(row.vectors).reshape(-1, length)
-                wanted = np.frombuffer(row.queries).reshape(-1, length)
-                links = np.frombuffer(row.links, np.int32).reshape(len(own), -1)
-                near, _ = beam_search(own.astype(np.float32), links, np.asarray(row.entries), wanted.astype(np.float32), BEAM,
-                                      inner=True)
-                ends = np.cumsum(row.sizes)
-                for query_id, vector, found in zip(row.query_ids, wanted, near):
+    copies = graphs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))
+
+    def search(asked: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for row in graph.itertuples() if len(asked) else ():
+            own = np.frombuffer(row.vectors).reshape(-1, length)
+            single = own.astype(np.float32)
+            links = np.frombuffer(row.links, np.int32).reshape(len(own), -1)
+            ids, sizes = np.asarray(row.ids), np.asarray(row.sizes)
+            starts = np.cumsum(sizes) - sizes
+            query_ids = np.concatenate(asked["query_ids"].to_list())
+            wanted = np.frombuffer(b"".join(asked["queries"])).reshape(-1, length)
+            for at in range(0, len(wanted), query_block):
+                near, _ = beam_search(single, links, np.asarray(row.entries), wanted[at:at + query_block].astype(np.float32),
+                                      BEAM, inner=True)
+                for query_id, vector, found in zip(query_ids[at:at + query_block], wanted[at:at + query_block], near):
                     found = found[found < len(own)]
-                    scores = np.array([float(np.dot(own[i], vector)) for i in found])
-                    ids = np.concatenate([row.ids[ends[i] - row.sizes[i]:ends[i]] for i in found])
-                    scores = np.repeat(scores, np.asarray(row.sizes)[found])
-                    order = np.lexsort((ids, -scores))
-                    order = order[ids[order] != query_id][:k]
-                    yield pd.DataFrame({"query_id": query_id, "id": ids[order], "score": scores[order]})
-
-    found = blocks.join(graphs, "shard").mapInPandas(search, "query_id long, id long, score double")
+                    scores = np.repeat([float(np.dot(own[i], vector)) for i in found], sizes[found])
+                    named = np.concatenate([ids[starts[i]:starts[i] + sizes[i]] for i in found])
+                    order = np.lexsort((named, -scores))
+                    order = order[named[order] != query_id][:k]
+                    out.append((np.full(len(order), query_id), named[order], scores[order]))
+        return pd.DataFrame(dict(zip(["query_id", "id", "score"], map(np.concatenate, zip(*out)))))
+
+    found = (blocks.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
+             .applyInPandas(search, "query_id long, id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

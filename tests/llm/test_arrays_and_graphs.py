@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from affectflow.llm import vector_graph
 from affectflow.llm.components import connected_components
 from affectflow.llm.id_coder import decode_ids, encode_ids
 from affectflow.llm.suffix_arrays import common_prefixes, suffix_array
@@ -43,7 +44,10 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_vector_search_finds_the_nearest(spark):
+@pytest.mark.parametrize("shard, queries", [(8192, 16384), (300, 20)])
+def test_vector_search_finds_the_nearest(spark, monkeypatch, shard, queries):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", shard)
+    monkeypatch.setattr(vector_graph, "TASK_QUERIES", queries)
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(1500, 16)) * draw.uniform(0.5, 2, (1500, 1))
     vectors[200:260] = vectors[200]
