@@ -1,37 +1,50 @@
-"""Subword encoding of a corpus with a caller's pretrained ``tokenizers`` file.
+"""Subword encoding of a corpus with a pretrained word-level tokenizer.
 
-The tokenizer is loaded once per task (iterator pandas UDF) and encodes whole
-Arrow batches with its batch encoder; ids are cut or padded to a fixed length
-with an attention mask, ready for batch scoring by a transformer.
+Spark finds the distinct words of the corpus, each is encoded once, and the ids are joined back and
+put together by document, so the tokenizer's work grows with the vocabulary and not with the corpus.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ENCODED = "struct<input_ids: array<int>, attention_mask: array<int>>"
+from affectflow.operators.regroup import carried, exploded
 
 
-def encode_subwords(text: Column, tokenizer_file: str, max_length: int = 128,
-                    pad_id: int = 0) -> Column:
-    """struct(input_ids, attention_mask), both exactly ``max_length`` long."""
+def word_ids(words: DataFrame, tokenizer: str) -> DataFrame:
+    """``word, ids`` of every row of ``words``; ``tokenizer`` is the JSON text of its definition."""
+    shared = words.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.pandas_udf(ENCODED)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from tokenizers import Tokenizer
-        tok = Tokenizer.from_file(tokenizer_file)
-        for texts in batches:
-            encs = tok.encode_batch([t if t is not None else "" for t in texts])
-            ids, masks = [], []
-            for e in encs:
-                cut = list(e.ids[:max_length])
-                pad = max_length - len(cut)
-                ids.append(cut + [pad_id] * pad)
-                masks.append([1] * len(cut) + [0] * pad)
-            yield pd.DataFrame({"input_ids": ids, "attention_mask": masks})
-
-    return encode(text)
+        library = Tokenizer.from_str(shared.value)
+        for frame in frames:
+            found = library.encode_batch_fast(frame["word"].to_list(), add_special_tokens=False)
+            yield pd.DataFrame({"word": frame["word"], "ids": [e.ids for e in found]})
+
+    return words.select("word").mapInPandas(encode, "word string, ids array<int>")
+
+
+def encode_subwords(docs: DataFrame, key: str, text_col: str, tokenizer: str, max_length: int = 128,
+                    pad_id: int = 0) -> DataFrame:
+    """``docs`` without the text, with ``input_ids`` and ``attention_mask``, both ``max_length`` long.
+
+    For tokenizers that drop white space, so that no token depends on the words around it.  Every
+    word gives at least one id, so the first ``max_length`` words of a text decide its result.  A
+    null or blank text is all padding.
+    """
+    carry = [c for c in docs.columns if c not in (key, text_col)]
+    words = F.filter(F.split(text_col, r"(?U)\s+"), lambda w: w != "")
+    tokens = exploded(docs, key, F.slice(words, 1, max_length), "word", carry)
+    ids = word_ids(tokens.select("word").where(F.col("word").isNotNull()).distinct(), tokenizer)
+    entry = F.when(F.col("ids").isNotNull(), F.struct("__pos", "ids"))
+    found = tokens.join(ids, "word", "left").groupBy(key).agg(*carried(carry), F.array_sort(F.collect_list(entry)).alias("__ids"))
+    cut = F.slice(F.flatten(F.transform("__ids", lambda e: e["ids"])), 1, max_length)
+    gap = max_length - F.size("__cut")
+    return found.withColumn("__cut", cut).select(
+        key, *carry, F.concat("__cut", F.array_repeat(F.lit(pad_id), gap)).alias("input_ids"),
+        F.concat(F.array_repeat(F.lit(1), F.size("__cut")), F.array_repeat(F.lit(0), gap)).alias("attention_mask"))

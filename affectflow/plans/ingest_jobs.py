@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectflow.functions.times import utc_date, utc_moment
-from affectflow.operators.posts import clean_platform, quarantine_invalid_posts as _quarantine
+from affectflow.operators.posts import clean_platform, latest_revision, quarantine_invalid_posts as _quarantine
 from affectflow.session import job_dir, write_mode
 from affectflow.sources import lexical, tables
-from affectflow.sources.keyed_table import LatestByKeyTable
+from affectflow.sources.batches import append_batch
 from affectflow.plans import sql_parts as sq
 
 
@@ -53,13 +53,13 @@ def upsert_post_revisions(spark: SparkSession, folder: str,
     base = base or job_dir(spark, "upsert", uuid.uuid4().hex)
     posts = tables.read_posts(spark, folder)
     cut = utc_moment(cutoff)
-    table = LatestByKeyTable(spark, base, "post_id", "revision")
-    table.merge(posts.where(F.col("ingested_at") < cut), 0)
-    before = table.read(through=0).select("post_id", F.col("revision").alias("old_revision"))
     batch = posts.where(F.col("ingested_at") >= cut)
-    table.merge(batch, 1)
+    append_batch(latest_revision(posts.where(F.col("ingested_at") < cut)), base, 0)
+    append_batch(latest_revision(batch), base, 1)
+    table = spark.read.parquet(base).select("post_id", "revision", "batch")
+    before = latest_revision(table.where("batch = 0")).select("post_id", F.col("revision").alias("old_revision"))
     touched = batch.select("post_id").distinct()
-    now = table.read(through=1).select("post_id", F.col("revision").alias("new_revision"))
+    now = latest_revision(table).select("post_id", F.col("revision").alias("new_revision"))
     out = touched.join(now, "post_id").join(before, "post_id", "left")
     action = (F.when(F.col("old_revision").isNull(), "insert")
               .when(F.col("new_revision") > F.col("old_revision"), "update")

@@ -1,22 +1,14 @@
 """Streaming hourly counts of first-revision posts by dominant emotion.
 
-Rows delivered more than ``lateness`` after posting are excluded by a per-row
-test, so inclusion does not depend on arrival order.  Each micro-batch scores
-its on-time first revisions with the batch lexicon operators and records every
-post once in a table partitioned by its posting hour.  Deduplication against
-earlier batches only reads the hour partitions the batch touches; since late rows
-are dropped, hours older than the lateness limit never receive rows in ingestion
-order, which bounds the state a batch reads.  Finished windows (those whose end
-plus the lateness limit lies before the newest ingestion time seen) are appended
-to the output table.  A post that arrives after its window was written appends the window
-again with its new counts; ``finished_windows`` returns the newest ones.  The newest ingestion time is kept as one small mark row per
-batch, and a batch counts only the hours it touched or that its mark newly closed,
-so its work stays proportional to the batch rather than to the stream's history.
-
-Every write is a write-once folder named by the micro-batch id: a replay of a
-committed batch reuses it, and a batch only deduplicates against batches with a
-smaller id, so a restart from the checkpoint neither loses nor double-counts
-posts, and nothing is ever deleted.
+Rows delivered more than ``lateness`` after posting are left out by a test on each row, so what is
+counted does not depend on the order of arrival.  Every micro-batch scores its on-time first
+revisions and appends them to a Parquet table partitioned by the day of posting; readers count each
+post once, so a repeated delivery or a batch that runs again after a failure changes nothing.
+
+A window is finished once its end plus the lateness limit lies before the newest ingestion time.
+Finished windows are appended to an output table; a post that arrives after its window was written
+appends the window again, and ``finished_windows`` returns the newest counts.  A batch reads only the
+days of windows that it finishes or adds to, so its work does not grow with the stream's history.
 """
 
 from __future__ import annotations
@@ -26,106 +18,68 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affectflow.functions.times import utc_hour
 from affectflow.operators import lexicon as lx
-from affectflow.sources import committed as cm
+from affectflow.sources.batches import append_batch, run_batches
 from affectflow.streaming.posts_stream import read_posts_stream
 
+# Posts by the hour of posting, in whole hours since 1970; days are whole days since then.
+_POSTS = "post_id long, dominant_emotion string, hour long, batch long, day long"
+_WINDOWS = "hour long, dominant_emotion string, posts long, batch long"
 
-def _hour_key(col: str) -> F.Column:
-    """Whole hours since the epoch: the partition key of the recorded posts."""
-    return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("bigint")
 
+def _counts(posts: DataFrame) -> DataFrame:
+    """Posts per hour and emotion, each post once."""
+    return posts.dropDuplicates(["post_id"]).groupBy("hour", "dominant_emotion").agg(F.count(F.lit(1)).alias("posts"))
 
-def _in_hours(hours: list[int]) -> F.Column:
-    """hour_key IN (...) as one SQL expression: the keys are integers, and one parsed
-    expression avoids building thousands of literal columns one call at a time."""
-    if not hours:
-        return F.lit(False)
-    return F.expr("hour_key IN (" + ",".join(str(int(h)) for h in hours) + ")")
 
+def _window(counts: DataFrame) -> DataFrame:
+    return counts.select(F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "dominant_emotion", "posts")
 
-def _newest_and_before(spark: SparkSession, mark: str, marks_dir: str, batch_id: int):
-    """(newest ingestion time up to this batch, epoch seconds of the newest before it).
 
-    Marks hold one row per batch, so this reads a table that grows with the number of
-    batches, not with the number of posts."""
-    rows = spark.read.parquet(mark).select("newest", F.lit(False).alias("prior"))
-    prior = cm.read_committed(spark, marks_dir, below=batch_id)
-    if prior is not None:
-        rows = rows.unionByName(prior.select("newest", F.lit(True).alias("prior")))
-    r = rows.agg(F.max("newest").alias("newest"),
-                 F.unix_seconds(F.max(F.when(F.col("prior"), F.col("newest")))).alias("before_s")
-                 ).first()
-    return r["newest"], r["before_s"]
-
-
-def finished_windows(spark: SparkSession, base: str) -> DataFrame | None:
+def finished_windows(spark: SparkSession, base: str) -> DataFrame:
     """window_start, dominant_emotion, posts of every finished window, late arrivals included."""
-    rows = cm.read_committed(spark, os.path.join(base, "finished_windows"))
-    if rows is None:
-        return None
-    newest = rows.groupBy("window_start").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["window_start", "batch"]).select("window_start", "dominant_emotion", "posts")
+    rows = spark.read.schema(_WINDOWS).parquet(os.path.join(base, "finished_windows")).distinct()
+    newest = rows.groupBy("hour").agg(F.max("batch").alias("batch"))
+    return _window(rows.join(newest, ["hour", "batch"]))
 
 
 def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, base: str,
                           lateness_hours: int = 2, files_per_trigger: int = 1) -> DataFrame:
-    seen_dir = os.path.join(base, "posts")
-    finished_dir = os.path.join(base, "finished_windows")
-    marks_dir = os.path.join(base, "marks")
+    """window_start, dominant_emotion, posts over all posts that have arrived at ``source``."""
+    posts_path, finished_path = os.path.join(base, "posts"), os.path.join(base, "finished_windows")
+    marks_path = os.path.join(base, "marks")
     late = F.expr(f"INTERVAL {lateness_hours} HOURS")
+    # The newest ingestion time of all earlier batches, in seconds; read once after a start.
+    progress: dict[str, int] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:020d}"
-        mine = cm.committed(spark, seen_dir, name)
-        if mine is None:
-            on_time = batch.where((F.col("revision") == 1)
-                                  & (F.col("ingested_at") - F.col("posted_at") <= late))
-            first = on_time.dropDuplicates(["post_id"]).select(
-                "post_id", "posted_at", "ingested_at", "text",
-                utc_hour("posted_at").alias("window_start"))
-            first = first.withColumn("hour_key", _hour_key("window_start"))
-            earlier = cm.read_committed(spark, seen_dir, below=batch_id)
-            if earlier is not None:
-                # Each batch's posts are stored sorted by posting hour, so the hour
-                # filter skips Parquet row groups of other hours through their
-                # min/max statistics (one row per touched hour reaches the driver).
-                hours = [r[0] for r in first.select("hour_key").distinct().collect()]
-                earlier = earlier.where(_in_hours(hours))
-                first = first.join(earlier.select("post_id"), "post_id", "left_anti")
-            scored = lx.with_dominant_emotion(first, pairs, "post_id", "text").select(
-                "window_start", "post_id", "dominant_emotion", "ingested_at", "hour_key")
-            mine = cm.write_once(spark, seen_dir, name,
-                                 lambda p: scored.sortWithinPartitions("hour_key").write.parquet(p))
-        if cm.committed(spark, finished_dir, name) is not None:
-            return
-        # This batch's mark: the newest ingestion time among the posts it recorded.
-        mark = cm.write_once(spark, marks_dir, name, lambda p: spark.read.parquet(mine).agg(
-            F.max("ingested_at").alias("newest")).write.parquet(p))
-        newest, before_s = _newest_and_before(spark, mark, marks_dir, batch_id)
-        if newest is None:
-            return
-        touched = [r[0] for r in spark.read.parquet(mine).select("hour_key").distinct().collect()]
-        seen = cm.read_committed(spark, seen_dir, below=batch_id + 1)
-        # Windows that may finish now: those this batch added posts to, and those the
-        # advance of the newest time since the earlier batches closed.
-        candidate = _in_hours(touched)
-        if before_s is not None:
-            first_open = (before_s - 3600 * (1 + lateness_hours)) // 3600
-            candidate = candidate | (F.col("hour_key") >= F.lit(first_open))
-        closed = seen.where(candidate & (
-            F.col("window_start") + F.expr("INTERVAL 1 HOUR") + late <= F.lit(newest)))
-        done = closed.groupBy("window_start", "dominant_emotion").agg(
-            F.count(F.lit(1)).alias("posts")).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        cm.write_once(spark, finished_dir, name, lambda p: done.write.parquet(p))
-
-    q = (read_posts_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle)
-         .option("checkpointLocation", os.path.join(base, "_checkpoint"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+        if not progress:
+            append_batch(spark.createDataFrame([], "newest long"), marks_path, batch_id)
+            marks = spark.read.parquet(marks_path).where(F.col("batch") < batch_id)
+            progress["newest"] = marks.agg(F.max("newest")).first()[0] or 0
+        on_time = batch.where((F.col("revision") == 1) & (F.col("ingested_at") - F.col("posted_at") <= late))
+        first = on_time.dropDuplicates(["post_id"]).select(
+            "post_id", "text", F.unix_seconds("ingested_at").alias("ingested"),
+            F.floor(F.unix_seconds("posted_at") / 3600).cast("long").alias("hour"))
+        scored = lx.with_dominant_emotion(first, pairs, "post_id", "text").select(
+            "post_id", "dominant_emotion", "hour", "ingested").persist()
+        try:
+            touched = {r["hour"]: r["newest"] for r in scored.groupBy("hour").agg(F.max("ingested").alias("newest")).collect()}
+            append_batch(scored.drop("ingested").withColumn("day", F.floor(F.col("hour") / 24).cast("long")).repartition("day"),
+                         posts_path, batch_id, "day")
+        finally:
+            scored.unpersist()
+        before, newest = progress["newest"], max([progress["newest"], *touched.values()])
+        # Windows up to this hour are finished now, and were finished before this batch.
+        last, earlier = (t // 3600 - 1 - lateness_hours for t in (newest, before))
+        added = sorted(h for h in touched if h <= earlier)
+        days = F.col("day").between(earlier // 24, last // 24) | F.col("day").isin(sorted({h // 24 for h in added}))
+        hours = F.col("hour").between(earlier + 1, last) | F.col("hour").isin(added)
+        done = _counts(spark.read.schema(_POSTS).parquet(posts_path).where(days & hours))
+        append_batch(done, finished_path, batch_id)
+        append_batch(spark.createDataFrame([(newest,)], "newest long"), marks_path, batch_id)
+        progress["newest"] = newest
+
+    run_batches(read_posts_stream(spark, source, files_per_trigger), handle, os.path.join(base, "_checkpoint"))
     # The final result covers every window, finished or still open.
-    seen = cm.read_committed(spark, seen_dir)
-    if seen is None:
-        return spark.createDataFrame([], "window_start timestamp, dominant_emotion string, posts bigint")
-    return seen.groupBy("window_start", "dominant_emotion").agg(F.count(F.lit(1)).alias("posts"))
+    return _window(_counts(spark.read.schema(_POSTS).parquet(posts_path)))

@@ -1,12 +1,15 @@
 """Quotas of very large classes, and jobs whose dates must not follow the session's time zone."""
 
+import os
+
 import pytest
 
+from affectflow.ml.subwords import encode_subwords
+from affectflow.operators.posts import latest_revision
 from affectflow.operators.splits import class_quotas
 from affectflow.plans import analytics_jobs, ingest_jobs
 from affectflow.session import job_dir, write_mode
-from affectflow.sources.committed import exists
-from affectflow.sources.keyed_table import LatestByKeyTable
+from affectflow.sources.batches import append_batch
 
 
 def test_quotas_stay_exact_for_billions_of_rows(spark):
@@ -31,32 +34,42 @@ def test_dates_are_utc_in_every_session(spark, sf0001, job):
     assert results[0] == results[1]
 
 
-def test_a_batch_without_rows_can_be_merged_and_replayed(spark):
-    table = LatestByKeyTable(spark, job_dir(spark, "keyed"), "k", "v")
+def test_a_batch_without_rows_can_be_appended_and_replayed(spark):
+    path = job_dir(spark, "batches")
     empty = spark.createDataFrame([], "k long, v int")
     for _ in range(2):
-        table.merge(empty, 0)
-        assert table.read().count() == 0
-    table.merge(spark.createDataFrame([(1, 1), (1, 2)], "k long, v int"), 1)
-    assert table.read().collect() == [(1, 2)]
+        append_batch(empty, path, 0)
+        assert latest_revision(spark.read.parquet(path), "k", "v").count() == 0
+    append_batch(spark.createDataFrame([(1, 1), (1, 2)], "k long, v int"), path, 1)
+    assert latest_revision(spark.read.parquet(path), "k", "v").collect() == [(1, 2, 1)]
 
 
-def test_the_highest_version_stays_in_any_order_and_after_compaction(spark):
-    table = LatestByKeyTable(spark, job_dir(spark, "keyed"), "k", "v")
-    assert table.read() is None
-    table.compact(least=1)
-    batches = [[(1, 3), (2, 1)], [(1, 2), (3, 1)], [(2, 5)]]
-    for seq, rows in enumerate(batches):
-        table.merge(spark.createDataFrame(rows, "k long, v int"), seq)
-    table.compact(least=4)
-    assert not exists(spark, table.compacted_path)
-    for _ in range(2):
-        assert sorted(table.read().collect()) == [(1, 3), (2, 5), (3, 1)]
-        table.compact(least=3)
-    table.merge(spark.createDataFrame([(2, 9)], "k long, v int"), 2)
-    table.merge(spark.createDataFrame([(1, 1), (3, 2)], "k long, v int"), 3)
-    assert sorted(table.read().collect()) == [(1, 3), (2, 5), (3, 2)]
-    assert sorted(table.read(through=1).collect()) == [(1, 3), (2, 1), (3, 1)]
+def test_the_highest_version_stays_in_any_order_and_after_replays(spark):
+    path = job_dir(spark, "batches")
+    batches = [[(1, 3), (2, 1)], [(1, 2), (3, 1)], [(2, 5)], [(1, 1), (3, 2)]]
+    for seq in (0, 1, 1, 2, 3, 3):
+        append_batch(spark.createDataFrame(batches[seq], "k long, v int"), path, seq)
+    table = spark.read.parquet(path)
+    assert sorted(latest_revision(table, "k", "v").drop("batch").collect()) == [(1, 3), (2, 5), (3, 2)]
+    assert sorted(latest_revision(table.where("batch <= 1"), "k", "v").drop("batch").collect()) == [(1, 3), (2, 1), (3, 1)]
+
+
+def test_word_by_word_ids_equal_whole_texts(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    # Made-up texts with odd white space, characters and lengths.
+    texts = [None, "", " \n\t", "I'll say it's FINE,  won't it?", "a\xa0b\u3000c\x85d", "Cafe\u0301 \ufb01n 12,5% \U0001f600\U0001f600 ok",
+             "many words " * 300, "x" * 900, "one one two"]
+    found = encode_subwords(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text", definition).collect()
+    library = tokenizers.Tokenizer.from_str(definition)
+    assert len(found) == len(texts)
+    for r in found:
+        ids = library.encode(texts[r.id] or "").ids[:128]
+        assert r.input_ids == ids + [0] * (128 - len(ids))
+        assert r.attention_mask == [1] * len(ids) + [0] * (128 - len(ids))
 
 
 def test_each_call_has_its_own_folder_and_only_own_output_is_replaced(spark):
