@@ -2,13 +2,13 @@
 
 Rows delivered more than ``lateness`` after posting are left out by a test on each row, so what is
 counted does not depend on the order of arrival.  Every micro-batch scores its on-time first
-revisions and appends them to a Parquet table partitioned by the day of posting; readers count each
+revisions and appends them to a Parquet table partitioned by the time of posting; readers count each
 post once, so a repeated delivery or a batch that runs again after a failure changes nothing.
 
 A window is finished once its end plus the lateness limit lies before the newest ingestion time.
 Finished windows are appended to an output table; a post that arrives after its window was written
 appends the window again, and ``finished_windows`` returns the newest counts.  A batch reads only the
-days of windows that it finishes or adds to, so its work does not grow with the stream's history.
+periods of windows that it finishes or adds to, so its work does not grow with the stream's history.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from affectflow.operators import lexicon as lx
 from affectflow.sources.batches import append_batch, run_batches
 from affectflow.streaming.posts_stream import read_posts_stream
 
-# Posts by the hour of posting, in whole hours since 1970; days are whole days since then.
-_POSTS = "post_id long, dominant_emotion string, hour long, batch long, day long"
+# Posts by the hour of posting, in whole hours since 1970, and by periods of so many hours.
+PERIOD_HOURS = 32 * 24
+_POSTS = "post_id long, dominant_emotion string, hour long, batch long, period long"
 _WINDOWS = "hour long, dominant_emotion string, posts long, batch long"
 
 
@@ -65,17 +66,19 @@ def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, ba
             "post_id", "dominant_emotion", "hour", "ingested").persist()
         try:
             touched = {r["hour"]: r["newest"] for r in scored.groupBy("hour").agg(F.max("ingested").alias("newest")).collect()}
-            append_batch(scored.drop("ingested").withColumn("day", F.floor(F.col("hour") / 24).cast("long")).repartition("day"),
-                         posts_path, batch_id, "day")
+            # Ranges of hours give few files for each period, and split busy ones.
+            append_batch(scored.drop("ingested").withColumn("period", F.floor(F.col("hour") / PERIOD_HOURS).cast("long"))
+                         .repartitionByRange("hour").sortWithinPartitions("hour"), posts_path, batch_id, "period")
         finally:
             scored.unpersist()
         before, newest = progress["newest"], max([progress["newest"], *touched.values()])
         # Windows up to this hour are finished now, and were finished before this batch.
         last, earlier = (t // 3600 - 1 - lateness_hours for t in (newest, before))
         added = sorted(h for h in touched if h <= earlier)
-        days = F.col("day").between(earlier // 24, last // 24) | F.col("day").isin(sorted({h // 24 for h in added}))
+        periods = (F.col("period").between((earlier + 1) // PERIOD_HOURS, last // PERIOD_HOURS)
+                   | F.col("period").isin(sorted({h // PERIOD_HOURS for h in added})))
         hours = F.col("hour").between(earlier + 1, last) | F.col("hour").isin(added)
-        done = _counts(spark.read.schema(_POSTS).parquet(posts_path).where(days & hours))
+        done = _counts(spark.read.schema(_POSTS).parquet(posts_path).where(periods & hours))
         append_batch(done, finished_path, batch_id)
         append_batch(spark.createDataFrame([(newest,)], "newest long"), marks_path, batch_id)
         progress["newest"] = newest
