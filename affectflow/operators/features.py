@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from affectflow.operators.lookups import counted_terms, mean_vector
 from affectflow.operators.regroup import carried, exploded
-from affectflow.operators.sizing import broadcast_if_small
+from affectflow.operators.sizing import broadcast_if_small, is_small
 
 # SQL for the TF-IDF terms, unigrams then bigrams, of a __toks column with the tokens of a text.
 # As a column of its own, the tokens are extracted once.
@@ -149,14 +150,16 @@ def mean_vectors(df: DataFrame, key: str, tokens_col: str, vectors: DataFrame,
     """(key, *carry, embedding array<double>, known_tokens): element-wise mean of the
     vectors of known tokens (repeats count); zeros when none is known.
 
-    Tokens are exploded and joined to the vector table; the table is broadcast only
-    when its measured rows and bytes are under the limits, otherwise Spark shuffles
-    both sides by word (and AQE splits skewed words).  ``carry`` columns (one value
-    per key) ride through the per-key aggregate, so callers need no join back to
-    ``df``, which would read and shuffle it a second time.
+    A vector table that every task can hold is looked up inside each row.  With a
+    larger one, tokens are exploded, and Spark shuffles both sides by word (and AQE
+    splits skewed words).  ``carry`` columns (one value per key) are returned, too, so
+    callers need no join back to ``df``, which would read and shuffle it a second time.
     """
     carry = list(carry or [])
-    vec = broadcast_if_small(vectors.select(F.col("word").alias("__w"), array_to_vector("vector").alias("vector")))
+    if is_small(vectors.select("word", "vector")):
+        found = df.select(key, *carry, mean_vector(tokens_col, vectors, dim).alias("__found"))
+        return found.select(key, *carry, F.col("__found.mean").alias("embedding"), F.col("__found.known").alias("known_tokens"))
+    vec = vectors.select(F.col("word").alias("__w"), array_to_vector("vector").alias("vector"))
     toks = exploded(df, key, tokens_col, "__t", carry)
     hits = toks.join(vec, toks["__t"] == vec["__w"], "left")
     # An unknown token adds zeros, so that documents without known tokens have a sum, too.
