@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affectflow.functions import text as tx
+from affectflow.operators.lookups import replaced_tokens
 from affectflow.operators.regroup import carried, exploded
-from affectflow.operators.sizing import broadcast_if_small
+from affectflow.operators.sizing import is_small
 from affectflow.sources.lexical import one_lemma_per_word
 
 
@@ -32,14 +33,15 @@ def replace_by_lemma(df: DataFrame, lemmas: DataFrame, key: str, tokens_col: str
                      out_col: str) -> DataFrame:
     """Replace each token equal to a dictionary word by its lemma, keeping order.
 
-    Tokens are exploded with their positions, joined to the (size-checked,
-    broadcast) dictionary, and regrouped by ``key``.  Other columns of ``df`` ride
-    through the aggregate; when ``df`` is hash-partitioned by ``key`` the regroup
-    needs no shuffle.  Documents without tokens get an empty array.
+    A dictionary that every task can hold is looked up inside each row.  With a
+    larger one, tokens are exploded with their positions, joined to it and
+    regrouped by ``key``, and the other columns of ``df`` ride through the
+    aggregate.  Documents without tokens get an empty array.
     """
-    lem = broadcast_if_small(one_lemma_per_word(lemmas).select(
-        F.col("word").alias("__w"), F.col("lemma").alias("__l")))
+    lem = one_lemma_per_word(lemmas).select(F.col("word").alias("__w"), F.col("lemma").alias("__l"))
     carry = [c for c in df.columns if c != key]
+    if is_small(lem):
+        return df.select(key, *carry, replaced_tokens(tokens_col, lem).alias(out_col))
     tokens = exploded(df, key, tokens_col, "__tok", carry)
     joined = tokens.join(lem, tokens["__tok"] == lem["__w"], "left")
     entry = F.when(F.col("__pos").isNotNull(),
@@ -74,8 +76,7 @@ def preprocess_tokens(df: DataFrame, lemmas: DataFrame, stop_words: DataFrame |
 
     ``keep_stop_col`` additionally keeps the lemmatised tokens before stop-word
     removal under that name.  ``normalized=True`` says ``text_col`` already holds
-    normalised text; computing it before a shuffle on ``key`` keeps the Python
-    step from hiding that partitioning from the lemma regroup.
+    normalised text.
     """
     staged = df.withColumn("__clean", cleaned_tokens(text_col, remove_emojis, normalized))
     lemmatised = replace_by_lemma(staged, lemmas, key, "__clean", "__lemmas").drop("__clean")

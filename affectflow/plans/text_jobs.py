@@ -126,16 +126,13 @@ def preprocess_posts_to_folder(spark: SparkSession, folder: str,
 
 
 def write_processed_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """All rows of posts with the cleaned tokens of their own text, written as CSV and read back.
-
-    Each distinct text is cleaned once and joined back to the rows that hold it.
-    """
+    """All rows of posts with the cleaned tokens of their own text, written as CSV and read back."""
     out_dir = out_dir or job_dir(spark, "processed_csv")
-    posts = tables.read_posts(spark, folder).withColumn("__text", F.coalesce("text", F.lit("")))
-    texts = posts.select("__text").distinct().withColumn("__normalized", tx.normalize_text("__text"))
-    tokens = cl.preprocess_tokens(texts, lemma_table(spark, folder), stop_table(spark, folder), key="__text",
-                                  text_col="__normalized", out_col="processed", normalized=True)
-    rows = posts.join(tokens.select("__text", "processed"), "__text")
+    # Posts come in several revisions and repeats, so every row gets a key of its own.
+    posts = tables.read_posts(spark, folder).withColumns(
+        {"__row": F.monotonically_increasing_id(), "__normalized": tx.normalize_text("text")})
+    rows = cl.preprocess_tokens(posts, lemma_table(spark, folder), stop_table(spark, folder), key="__row",
+                                text_col="__normalized", out_col="processed", normalized=True)
     _write_csv(rows.select(*schemas.POSTS.names, "processed"), out_dir, mode=write_mode(spark, out_dir))
     columns = T.StructType([*schemas.POSTS.fields, T.StructField("processed", T.StringType())])
     return read_corpus_csv(spark, out_dir, columns).withColumn(

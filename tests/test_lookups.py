@@ -29,3 +29,9 @@ def test_mean_vectors(spark, docs, monkeypatch):
     found = both_ways(monkeypatch, features, lambda: features.mean_vectors(docs, "id", "tokens", vectors, 2))
     assert [(r["embedding"], r["known_tokens"]) for r in found] == [
         ([2 / 3, 1.0], 3), ([0.0, 0.0], 0), ([0.0, 0.0], 0), ([0.0, 0.0], 0), ([0.0, 3.0], 1)]
+
+
+def test_lemmas(spark, docs, monkeypatch):
+    lemmas = spark.createDataFrame([("aa", "a"), ("yy", "y"), (None, "n")], "word string, lemma string")
+    found = both_ways(monkeypatch, cleaning, lambda: cleaning.replace_by_lemma(docs, lemmas, "id", "tokens", "lemmas"))
+    assert [r["lemmas"] for r in found] == [["a", "bb", "a", "zz"], [], [], ["zz", None], ["bb"]]
