@@ -35,3 +35,10 @@ def test_lemmas(spark, docs, monkeypatch):
     lemmas = spark.createDataFrame([("aa", "a"), ("yy", "y"), (None, "n")], "word string, lemma string")
     found = both_ways(monkeypatch, cleaning, lambda: cleaning.replace_by_lemma(docs, lemmas, "id", "tokens", "lemmas"))
     assert [r["lemmas"] for r in found] == [["a", "bb", "a", "zz"], [], [], ["zz", None], ["bb"]]
+
+
+def test_emotion_counts(spark, docs, monkeypatch):
+    pairs = spark.createDataFrame([("aa", "joy"), ("aa", "positive"), ("bb", "fear")], "word string, category string")
+    found = both_ways(monkeypatch, lexicon, lambda: lexicon.emotion_counts(docs, pairs, "id", tokens_col="tokens"))
+    assert [(r["joy"], r["positive"], r["fear"], r["anger"]) for r in found] == [
+        (2, 2, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 0)]
