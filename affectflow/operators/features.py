@@ -47,27 +47,17 @@ def with_terms(df: DataFrame, text_col: str, out_col: str = "terms") -> DataFram
 def ngram_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
     """(key, term, n, count) for every term occurring in a document.
 
-    Documents are hash-partitioned by ``key`` before their terms are exploded: the
-    one exchange moves text rather than exploded terms, and it already satisfies
-    both the (key, term) count and any later per-document step (the TF-IDF norm),
-    so neither adds a shuffle.
+    Terms are counted inside each document, so nothing is shuffled.
     """
-    docs = df.select(key, text_col).repartition(key)
-    terms = with_terms(docs, text_col).select(key, F.explode("terms").alias("term"))
-    counts = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
+    counts = with_terms(df.select(key, text_col), text_col).select(key, F.inline(counted_terms("terms")))
     return counts.withColumn("n", F.when(F.instr("term", " ") > 0, 2).otherwise(1))
 
 
 def term_statistics(df: DataFrame, terms_col: str) -> DataFrame:
-    """(term, df, total_count) from one pass: each document contributes its terms
-    (for the total) and its distinct terms (for document frequency)."""
-    occ = F.transform(terms_col, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"),
-                                                    F.lit(0).alias("doc")))
-    docs = F.transform(F.array_distinct(terms_col), lambda t: F.struct(
-        t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")))
-    rows = df.select(F.inline(F.concat(occ, docs)))
-    return rows.groupBy("term").agg(F.sum("occ").cast("bigint").alias("total_count"),
-                                    F.sum("doc").cast("bigint").alias("df"))
+    """(term, df, total_count) from one pass: each document contributes its distinct
+    terms with their counts."""
+    rows = df.select(F.inline(counted_terms(terms_col)))
+    return rows.groupBy("term").agg(F.sum("count").alias("total_count"), F.count(F.lit(1)).alias("df"))
 
 
 def fit_vocabulary(df: DataFrame, text_col: str, max_features: int = 5000,
@@ -112,9 +102,8 @@ def fold_term_statistics(df: DataFrame, text_col: str, fold_col: str, k: int) ->
     Entry f of ``left_out`` holds the statistics of the rows outside fold f.
     """
     terms = with_terms(df.select(fold_col, text_col), text_col, "__terms")
-    occ = F.transform("__terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc")))
-    docs = F.transform(F.array_distinct("__terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")))
-    rows = terms.select(fold_col, F.inline(F.concat(occ, docs)))
+    rows = terms.select(fold_col, F.inline(counted_terms("__terms"))).select(
+        fold_col, "term", F.col("count").alias("occ"), F.lit(1).alias("doc"))
     outside = lambda c, f: F.sum(F.when(F.col(fold_col) != f, F.col(c)).otherwise(0)).cast("bigint")
     return rows.groupBy("term").agg(
         F.sum("doc").cast("bigint").alias("df"), F.sum("occ").cast("bigint").alias("total_count"),

@@ -42,3 +42,11 @@ def test_emotion_counts(spark, docs, monkeypatch):
     found = both_ways(monkeypatch, lexicon, lambda: lexicon.emotion_counts(docs, pairs, "id", tokens_col="tokens"))
     assert [(r["joy"], r["positive"], r["fear"], r["anger"]) for r in found] == [
         (2, 2, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 0)]
+
+
+def test_terms_are_counted_inside_documents(spark):
+    texts = spark.createDataFrame([(1, "aa bb aa bb"), (2, None), (3, "cc")], "id long, text string")
+    counts = features.ngram_counts(texts, "id", "text")
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {(r["id"], r["term"], r["n"], r["count"]) for r in counts.collect()} == {
+        (1, "aa", 1, 2), (1, "bb", 1, 2), (1, "aa bb", 2, 2), (1, "bb aa", 2, 1), (3, "cc", 1, 1)}
