@@ -6,9 +6,10 @@ revisions and appends them to a Parquet table partitioned by the time of posting
 post once, so a repeated delivery or a batch that runs again after a failure changes nothing.
 
 A window is finished once its end plus the lateness limit lies before the newest ingestion time.
-Finished windows are appended to an output table; a post that arrives after its window was written
-appends the window again, and ``finished_windows`` returns the newest counts.  A batch reads only the
-periods of windows that it finishes or adds to, so its work does not grow with the stream's history.
+When everything that has arrived is stored, the windows finished since the last run are appended to
+an output table.  A window that more posts have reached since it was written is appended again, and
+``finished_windows`` returns the newest counts.  A batch only writes its own posts and reads none of
+the stream's history.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from affectflow.streaming.posts_stream import read_posts_stream
 
 # Posts by the hour of posting, in whole hours since 1970, and by periods of so many hours.
 PERIOD_HOURS = 32 * 24
-_POSTS = "post_id long, dominant_emotion string, hour long, batch long, period long"
+_POSTS = "post_id long, dominant_emotion string, hour long, ingested long, batch long, period long"
 _WINDOWS = "hour long, dominant_emotion string, posts long, batch long"
 
 
@@ -44,45 +45,42 @@ def finished_windows(spark: SparkSession, base: str) -> DataFrame:
     return _window(rows.join(newest, ["hour", "batch"]))
 
 
+def _append_finished(spark: SparkSession, base: str, posts: DataFrame, lateness_hours: int) -> None:
+    """Append the windows finished since the last call, and those that posts have reached since."""
+    marks_path = os.path.join(base, "marks")
+    append_batch(spark.createDataFrame([], "newest long"), marks_path, 0)
+    mark = spark.read.schema("newest long, batch long").parquet(marks_path).agg(F.max(F.struct("batch", "newest"))).first()[0]
+    stored = posts.agg(F.max("batch").alias("batch"), F.max("ingested").alias("newest")).first()
+    written, before = mark or (-1, 0)
+    if stored["batch"] is None or stored["batch"] == written:
+        return
+    newest = max(before, stored["newest"])
+    # Windows up to these hours are finished now, and were finished at the last call.
+    last, earlier = (t // 3600 - 1 - lateness_hours for t in (newest, before))
+    reached = posts.where(F.col("batch") > written).select("hour").distinct()
+    again = posts.where(F.col("hour") <= earlier).join(reached, "hour", "left_semi")
+    done = _counts(posts.where(F.col("hour").between(earlier + 1, last)).unionByName(again.select(*posts.columns)))
+    append_batch(done, os.path.join(base, "finished_windows"), stored["batch"])
+    append_batch(spark.createDataFrame([(newest,)], "newest long"), marks_path, stored["batch"])
+
+
 def hourly_emotion_counts(spark: SparkSession, source: str, pairs: DataFrame, base: str,
                           lateness_hours: int = 2, files_per_trigger: int = 1) -> DataFrame:
     """window_start, dominant_emotion, posts over all posts that have arrived at ``source``."""
-    posts_path, finished_path = os.path.join(base, "posts"), os.path.join(base, "finished_windows")
-    marks_path = os.path.join(base, "marks")
+    posts_path = os.path.join(base, "posts")
     late = F.expr(f"INTERVAL {lateness_hours} HOURS")
-    # The newest ingestion time of all earlier batches, in seconds; read once after a start.
-    progress: dict[str, int] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not progress:
-            append_batch(spark.createDataFrame([], "newest long"), marks_path, batch_id)
-            marks = spark.read.parquet(marks_path).where(F.col("batch") < batch_id)
-            progress["newest"] = marks.agg(F.max("newest")).first()[0] or 0
         on_time = batch.where((F.col("revision") == 1) & (F.col("ingested_at") - F.col("posted_at") <= late))
+        hour = F.floor(F.unix_seconds("posted_at") / 3600).cast("long")
         first = on_time.dropDuplicates(["post_id"]).select(
-            "post_id", "text", F.unix_seconds("ingested_at").alias("ingested"),
-            F.floor(F.unix_seconds("posted_at") / 3600).cast("long").alias("hour"))
-        scored = lx.with_dominant_emotion(first, pairs, "post_id", "text").select(
-            "post_id", "dominant_emotion", "hour", "ingested").persist()
-        try:
-            touched = {r["hour"]: r["newest"] for r in scored.groupBy("hour").agg(F.max("ingested").alias("newest")).collect()}
-            # Ranges of hours give few files for each period, and split busy ones.
-            append_batch(scored.drop("ingested").withColumn("period", F.floor(F.col("hour") / PERIOD_HOURS).cast("long"))
-                         .repartitionByRange("hour").sortWithinPartitions("hour"), posts_path, batch_id, "period")
-        finally:
-            scored.unpersist()
-        before, newest = progress["newest"], max([progress["newest"], *touched.values()])
-        # Windows up to this hour are finished now, and were finished before this batch.
-        last, earlier = (t // 3600 - 1 - lateness_hours for t in (newest, before))
-        added = sorted(h for h in touched if h <= earlier)
-        periods = (F.col("period").between((earlier + 1) // PERIOD_HOURS, last // PERIOD_HOURS)
-                   | F.col("period").isin(sorted({h // PERIOD_HOURS for h in added})))
-        hours = F.col("hour").between(earlier + 1, last) | F.col("hour").isin(added)
-        done = _counts(spark.read.schema(_POSTS).parquet(posts_path).where(periods & hours))
-        append_batch(done, finished_path, batch_id)
-        append_batch(spark.createDataFrame([(newest,)], "newest long"), marks_path, batch_id)
-        progress["newest"] = newest
+            "post_id", "text", hour.alias("hour"), F.unix_seconds("ingested_at").alias("ingested"),
+            F.floor(hour / PERIOD_HOURS).cast("long").alias("period"))
+        scored = lx.with_dominant_emotion(first, pairs, "post_id", "text").drop("text")
+        append_batch(scored.repartition("period"), posts_path, batch_id, "period")
 
     run_batches(read_posts_stream(spark, source, files_per_trigger), handle, os.path.join(base, "_checkpoint"))
+    posts = spark.read.schema(_POSTS).parquet(posts_path)
+    _append_finished(spark, base, posts, lateness_hours)
     # The final result covers every window, finished or still open.
-    return _window(_counts(spark.read.schema(_POSTS).parquet(posts_path)))
+    return _window(_counts(posts))
