@@ -66,3 +66,24 @@ def test_many_tasks_sum_like_one(rows):
                                                   F.col("id").alias("order"), F.lit(0).alias("batch"))
     sums = [network.batch_gradient(network._blocks(dealt, "features", k), 0, layers, k) for k in (1, 40)]
     assert np.abs(sums[0]).max() > 1 and np.allclose(*sums, atol=1e-2)
+
+
+def test_rows_with_all_features_count_like_sparse_ones():
+    rng = np.random.default_rng(4)
+    dense, labels = rng.normal(size=(5, 3)).astype(np.float32), np.array([0, 1, 1, 0, 1])
+    layers = Layers.drawn([3, 4, 2], 1)
+    indices, lengths = np.tile(np.arange(3), 5), np.full(5, 3)
+    found = layers.gradient(labels, lengths, indices, dense.ravel()).flat
+    # A row without features keeps the others from being taken as a dense block.
+    more = layers.gradient(np.append(labels, 0), np.append(lengths, 0), indices, dense.ravel()).flat
+    alone = layers.gradient(np.array([0]), np.array([0]), indices[:0], dense.ravel()[:0]).flat
+    assert np.allclose(found, more - alone, atol=1e-5)
+
+
+def test_an_epoch_is_one_pass_over_all_tasks(spark, rows, monkeypatch):
+    passes = []
+    average = network.epoch_average
+    monkeypatch.setattr(network, "epoch_average", lambda *a: passes.append(1) or average(*a))
+    monkeypatch.setattr(network, "TASK_ROWS", 400)
+    _, _, epochs, curve = fit_mlp_early_stopping(rows, "features", "label", "id", [16, 8], max_epochs=15)
+    assert len(passes) == epochs and curve[-1][1] < curve[0][1]
