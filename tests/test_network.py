@@ -87,3 +87,25 @@ def test_an_epoch_is_one_pass_over_all_tasks(spark, rows, monkeypatch):
     monkeypatch.setattr(network, "TASK_ROWS", 400)
     _, _, epochs, curve = fit_mlp_early_stopping(rows, "features", "label", "id", [16, 8], max_epochs=15)
     assert len(passes) == epochs and curve[-1][1] < curve[0][1]
+
+
+def test_entries_are_summed_by_row_and_by_feature():
+    rng = np.random.default_rng(5)
+    lengths = rng.integers(0, 30, 512)
+    indices = np.concatenate([np.sort(rng.choice(5000, n, replace=False)) for n in lengths]).astype(np.int32)
+    values, source = rng.random(len(indices)).astype(np.float32), rng.random((5000, 64)).astype(np.float32)
+    groups = np.repeat(np.arange(512), lengths)
+    filled, sums = network._weighted_sums(groups, source, indices, values)
+    expected = np.zeros((512, 64))
+    np.add.at(expected, groups, source[indices] * values[:, None])
+    assert sorted(filled) == np.flatnonzero(lengths).tolist() and np.allclose(sums, expected[filled], atol=1e-4)
+
+
+def test_weights_beyond_one_update_follow_adam(monkeypatch):
+    monkeypatch.setattr(network, "UPDATED_WEIGHTS", 7)
+    rng = np.random.default_rng(6)
+    flat, mean, squares, gradient = (rng.random(40).astype(np.float32) for _ in range(4))
+    m, s = mean + 0.1 * (gradient - mean), squares + 0.001 * (gradient ** 2 - squares)
+    expected = flat - 0.01 * m / (np.sqrt(s * 1.5) + 1e-8)
+    network._adam_step(flat, mean, squares, gradient, 0.01, 1.5)
+    assert np.allclose(flat, expected, atol=1e-6) and np.allclose(mean, m) and np.allclose(squares, s)
