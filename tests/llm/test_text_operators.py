@@ -324,6 +324,21 @@ def test_toxicity_is_learned_and_ignores_other_columns(spark):
     assert sorted(r.score for r in other) == sorted(r.score for r in found)
 
 
+def test_toxicity_is_learned_from_every_label(spark, monkeypatch):
+    # Invented labels: documents with the word "grumph" count as toxic.
+    monkeypatch.setattr(toxicity, "TASK_ROWS", 6000)
+    learned = []
+    learn = toxicity._epoch
+    monkeypatch.setattr(toxicity, "_epoch", lambda rows, *a: learned.append(rows.count()) or learn(rows, *a))
+    docs = spark.range(12000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.concat(
+        F.lit("plain words stand here and "), F.when(F.col("id") % 3 == 0, F.lit("grumph")).otherwise(F.lit("friend"))).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    net = toxicity.fit_toxicity(docs, labels, epochs=3)
+    assert len(set(learned)) == 1 and 9000 < learned[0] < 10200
+    found = toxicity.toxicity_scores(docs, net).join(labels, "doc_id").where("predicted <> toxic or flagged <> (toxic = 1)")
+    assert found.count() == 0
+
+
 def test_wordwise_ids_equal_the_library_on_mixed_white_space():
     from tokenizers import Tokenizer
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
