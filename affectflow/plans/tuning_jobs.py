@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affectflow.ml import classifiers as clf
+from affectflow.ml import folds as fd
 from affectflow.ml.stages import TfidfFeaturizer, featurizer_model
 from affectflow.operators import features as fx
 from affectflow.operators import labels as lb
@@ -34,8 +35,9 @@ def tune_tfidf_logistic(spark: SparkSession, folder: str, sizes=(1000, 3000, 500
                         min_df: int = 5, max_df: float = 0.85, parallelism: int = 4) -> DataFrame:
     """Choose vocabulary size and regularisation by cross-validation, refit the winner and score the test split.
 
-    Texts are cleaned once, and one pass counts the terms outside every fold.  A fold's vocabularies
-    of all sizes are heads of the same ranking, and both regularisation strengths share the features.
+    Texts are cleaned once, one pass counts the terms outside every fold, and one the chosen terms in
+    each text.  A fold's vocabularies of all sizes are heads of the same ranking, and both
+    regularisation strengths share the features.
     """
     train, test = mj._split_parts(mj.weak_label_corpus(spark, folder))
     cleaner = mj.text_cleaner(spark, folder)
@@ -44,18 +46,16 @@ def tune_tfidf_logistic(spark: SparkSession, folder: str, sizes=(1000, 3000, 500
     rows = {r["fold"]: r["count"] for r in cleaned.groupBy("fold").count().collect()}
     n_docs = sum(rows.values())
 
-    def ranked(fold: int) -> tuple[list, int]:
-        n = n_docs - rows.get(fold, 0)
-        left = stats.select("term", F.col("left_out")[fold].alias("s")).select("term", "s.*").where("df > 0")
-        return fx.frequent_terms(left, n, max(sizes), min_df, max_df), n
-
-    rankings = {f: ranked(f) for f in rows}
+    rankings = fd.fold_rankings(stats, rows, max(sizes), min_df, max_df)
+    terms = fd.ranked_terms(rankings)
+    counted = stage_table(spark, fd.with_counts(cleaned.select("post_id", "dominant_emotion", "fold", "processed_text"),
+                                                "processed_text", terms), "fold_counts")
 
     def fold_scores(point: tuple[int, int]) -> list[tuple]:
         fold, size = point
         top, n = rankings[fold]
-        features = _featurizer(fx.indexed_vocabulary(top[:size], n)).transform(cleaned).select(
-            "post_id", "dominant_emotion", "fold", "features").persist()
+        weights = fd.fold_features("counts", terms, fx.indexed_vocabulary(top[:size], n))
+        features = counted.select("post_id", "dominant_emotion", "fold", weights.alias("features")).persist()
         try:
             found = []
             for c in strengths:
