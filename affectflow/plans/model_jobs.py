@@ -31,7 +31,7 @@ from affectflow.plans.label_jobs import label_maps
 from affectflow.plans.text_jobs import lemma_table, stop_table
 from affectflow.operators import features as fx
 from affectflow.operators.lexicon import emotion_features, emotion_vector_col
-from affectflow.session import job_dir, save_model, stage_table, write_mode
+from affectflow.session import evenly_read, job_dir, save_model, stage_table, write_mode
 
 
 def weak_label_corpus(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def weak_label_corpus(spark: SparkSession, folder: str, out_dir: str | None = No
         "post_id", "text", "dominant_emotion", emotion_vector_col().alias("emotion_vector")).persist()
     try:
         corpus = sp.stratified_split(labelled, "dominant_emotion", "post_id")
-        corpus.select("post_id", "text", "dominant_emotion", "emotion_vector", "split").write \
+        evenly_read(corpus.select("post_id", "text", "dominant_emotion", "emotion_vector", "split").write) \
             .mode(write_mode(spark, out_dir)).partitionBy("split").parquet(out_dir)
     finally:
         labelled.unpersist()
@@ -162,7 +162,7 @@ def _train_on_features(spark: SparkSession, folder: str, kind: str, fit) -> Data
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = job_dir(spark, "scored", name)
-    df.write.mode(write_mode(spark, path)).parquet(path)
+    evenly_read(df.write).mode(write_mode(spark, path)).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -244,8 +244,8 @@ def _class_weighted(spark: SparkSession, folder: str, weights_dir: str | None =
     mapped = map_labels_plutchik9(posts, label_maps(spark, folder)).where(
         F.col("class_id").isNotNull()).persist()
     try:
-        sp.stratified_split(mapped, "class_name", "post_id").select(
-            "post_id", "text", "class_id", "class_name", "split").write.mode(write_mode(spark, path)).parquet(path)
+        evenly_read(sp.stratified_split(mapped, "class_name", "post_id").select(
+            "post_id", "text", "class_id", "class_name", "split").write).mode(write_mode(spark, path)).parquet(path)
     finally:
         mapped.unpersist()
     corpus = spark.read.parquet(path)
