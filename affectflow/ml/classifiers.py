@@ -7,16 +7,13 @@ so probability vectors follow that order.  Fitted pipelines end with
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LinearSVC, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affectflow.ml.kernel_svm import FourierFeatures, fit_machines, margins
 from affectflow.ml.network import NetworkModel, train_network
 from affectflow.ml.stages import ScaledLogisticRegression
 
@@ -123,27 +120,6 @@ def rbf_gamma(train: DataFrame, features_col: str) -> float:
     return 1.0 / (d * v) if d and v > 0 else 1.0
 
 
-def random_fourier_features(df: DataFrame, features_col: str, out_col: str, n_input: int,
-                            gamma: float, n_components: int = 512, seed: int = 42) -> DataFrame:
-    """Map features to ``sqrt(2/D) cos(xW + b)`` so a linear model approximates an RBF
-    kernel ``exp(-gamma ||x - y||^2)`` (random Fourier features).  W and b are drawn
-    once from ``seed`` and travel to tasks inside the function's closure."""
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(n_input, n_components))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=n_components)
-    scale = math.sqrt(2.0 / n_components)
-
-    @F.pandas_udf("array<double>")
-    def project(x: pd.Series) -> pd.Series:
-        if len(x) == 0:
-            return pd.Series([], dtype=object)
-        m = np.vstack(x.to_numpy())
-        z = scale * np.cos(m @ w + b)
-        return pd.Series(list(z))
-
-    return df.withColumn(out_col, array_to_vector(project(vector_to_array(features_col))))
-
-
 def fit_kernel_svm(train: DataFrame, features_col: str, label_col: str, key: str, C: float = 1.0,
                    n_components: int = 512, seed: int = 42, labels: list[str] | None = None):
     """Approximate RBF-kernel SVM (one-vs-rest linear SVMs on random Fourier features)
@@ -154,37 +130,21 @@ def fit_kernel_svm(train: DataFrame, features_col: str, label_col: str, key: str
     """
     labels = labels or class_labels(train, label_col)
     n_input = len(train.select(features_col).first()[0])
-    gamma = rbf_gamma(train, features_col)
-    idx = indexer(labels, label_col)
-    fit_rows, cal_rows = _hold_out(idx.transform(train), key, 0.2, seed)
+    features = FourierFeatures(n_input, rbf_gamma(train, features_col), n_components, seed)
+    fit_rows, cal_rows = _hold_out(indexer(labels, label_col).transform(train), key, 0.2, seed)
+    weights = fit_machines(fit_rows, features_col, LABEL_INDEX, key, features, len(labels), C)
 
-    def lift(df: DataFrame) -> DataFrame:
-        return random_fourier_features(df, features_col, "__rff", n_input, gamma, n_components, seed)
+    def with_margins(df: DataFrame) -> DataFrame:
+        return df.withColumn("__margins", margins(features_col, features, weights))
 
-    fit_lifted = lift(fit_rows).persist()
+    cal = _training_rows(with_margins(cal_rows), "__margins", LABEL_INDEX)
     try:
-        n = fit_lifted.count()
-        svm = LinearSVC(featuresCol="__rff", labelCol=LABEL_INDEX, regParam=1.0 / (C * n),
-                        standardization=False, maxIter=100, tol=1e-4)
-        # One binary fit per class, submitted concurrently: each fit is a sequence
-        # of small distributed iterations, so running them side by side keeps the
-        # cluster busy instead of paying per-iteration latency nine times over.
-        ovr = OneVsRest(classifier=svm, featuresCol="__rff", labelCol=LABEL_INDEX,
-                        predictionCol="__svm_prediction", parallelism=len(labels))
-        ovr_model = ovr.fit(fit_lifted)
+        calib = ScaledLogisticRegression(C=1.0, featuresCol="__margins", labelCol=LABEL_INDEX, maxIter=200).fit(cal)
     finally:
-        fit_lifted.unpersist()
-
-    def margins(df: DataFrame) -> DataFrame:
-        out = ovr_model.transform(lift(df))
-        return out.withColumnRenamed("rawPrediction", "__margins").drop("__svm_prediction", "__rff")
-
-    cal = margins(cal_rows)
-    calib = ScaledLogisticRegression(C=1.0, featuresCol="__margins", labelCol=LABEL_INDEX,
-                                     maxIter=200).fit(cal)
+        cal.unpersist()
     dec = decoder(labels)
 
     def score(df: DataFrame) -> DataFrame:
-        return dec.transform(calib.transform(margins(df)))
+        return dec.transform(calib.transform(with_margins(df)))
 
     return score, labels
