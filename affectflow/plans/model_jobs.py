@@ -151,13 +151,10 @@ def _feature_corpus(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def _train_on_features(spark: SparkSession, folder: str, kind: str, fit) -> DataFrame:
-    data = _feature_corpus(spark, folder, kind).persist()
-    try:
-        train, test = _split_parts(data)
-        stages, _ = fit(train)
-        return _materialize(spark, _score(PipelineModel(stages), test), f"scored_{kind}_{fit.__name__}")
-    finally:
-        data.unpersist()
+    """Scored test rows.  ``fit`` keeps the train rows for its passes; the test rows are read once."""
+    train, test = _split_parts(_feature_corpus(spark, folder, kind))
+    stages, _ = fit(train)
+    return _materialize(spark, _score(PipelineModel(stages), test), f"scored_{kind}_{fit.__name__}")
 
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
